@@ -26,11 +26,12 @@ class Bands:
         return (*self.above, self.lowest)
 
     def label(self, score: Column) -> Column:
-        """The label of a score, null for a null score."""
-        score = stable_score(score)
+        """The label of a score's :func:`stable_score`, null for a null score."""
+        # Moving each bound by half a decimal step decides the same as rounding, which is slow.
+        half_step = 0.5 * 10**-SCORE_DECIMALS
         label = F.when(score.isNull(), F.lit(None).cast("string"))
         for name, bound in self.above.items():
-            label = label.when(score > bound, name)
+            label = label.when(score >= bound + half_step, name)
         return label.otherwise(self.lowest)
 
 

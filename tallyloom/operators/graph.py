@@ -9,11 +9,13 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import cached, materialize
+
+NEIGHBOURS_PER_SHARD = 10_000
 
 
 def _memberships(rows: DataFrame, member: str, shared: str) -> DataFrame:
@@ -108,36 +110,74 @@ def page_rank(
     jump probability, which bounds just that.
 
     The eigenvalues of this walk lie between 0 and 1, so Chebyshev acceleration applies. It needs
-    about a fifth of the rounds of plain power iteration.
+    about a fifth of the rounds of plain power iteration. The neighbour lists are partitioned once
+    and stay where they are; only scores are shuffled.
     """
     pairs = materialize(_memberships(rows, member, shared).distinct())
     state = materialize(
-        pairs.groupBy("member")
+        pairs.groupBy(F.col("member").alias("node"))
         .agg(F.count("*").alias("degree"))
         .withColumns({"score": F.lit(1.0), "step": F.lit(0.0)})
     )
     jump = 1 - damping
-    for momentum, gain in _chebyshev_weights(lowest=jump, highest=1.0):
-        sent = state.select("member", (F.col("score") / F.col("degree")).alias("inflow"))
-        passed_on = pairs.join(sent, "member").groupBy("shared").agg(F.avg("inflow").alias("inflow"))
-        received = join_lookup(pairs, passed_on, ["shared"]).select("member", "inflow")
-        residual = jump + damping * F.sum("inflow") - F.max("score")
-        step = momentum * F.max("step") + gain * residual
-        state = materialize(
-            received.unionByName(state, allowMissingColumns=True)
-            .groupBy("member")
-            .agg(
-                F.max("degree").alias("degree"),
-                (F.max("score") + step).alias("score"),
-                step.alias("step"),
-                residual.alias("residual"),
+    residual = jump + damping * F.sum("inflow") - F.max("score")
+    with (
+        cached(_neighbour_lists(pairs)) as outwards,
+        cached(_neighbour_lists(pairs.select("shared", "member"))) as back,
+    ):
+        for momentum, gain in _chebyshev_weights(lowest=jump, highest=1.0):
+            half_way = (
+                _send(state, outwards)
+                .groupBy("node")
+                .agg(F.count("*").alias("degree"), F.sum("inflow").alias("score"))
             )
-        )
-        if state.where(F.abs("residual") > tolerance * jump).isEmpty():
-            break
+            step = momentum * F.max("step") + gain * residual
+            state = materialize(
+                _send(half_way, back)
+                .unionByName(state, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.max("degree").alias("degree"),
+                    (F.max("score") + step).alias("score"),
+                    step.alias("step"),
+                    residual.alias("residual"),
+                )
+            )
+            if state.where(F.abs("residual") > tolerance * jump).isEmpty():
+                break
     # The bound holds for the scores before the last step, and after one plain step from them.
     score = F.col("score") - F.col("step") + F.col("residual")
-    return state.select(F.col("member").alias(member), "degree", score.alias("score"))
+    return state.select(F.col("node").alias(member), "degree", score.alias("score"))
+
+
+def _shards() -> Column:
+    return F.ceil(F.col("degree") / NEIGHBOURS_PER_SHARD)
+
+
+def _neighbour_lists(edges: DataFrame) -> DataFrame:
+    """Each node's neighbours, salted into as many shards as its degree calls for."""
+    edges = edges.toDF("node", "neighbour")
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    shard = F.coalesce(F.pmod(F.xxhash64("neighbour"), _shards()), F.lit(0))
+    return (
+        join_lookup(edges, degrees.where(_shards() > 1), ["node"], "left")
+        .withColumn("shard", shard)
+        .repartition("node", "shard")
+        .groupBy("node", "shard")
+        .agg(F.collect_list("neighbour").alias("neighbours"))
+        .sortWithinPartitions("node", "shard")
+    )
+
+
+def _send(scores: DataFrame, neighbour_lists: DataFrame) -> DataFrame:
+    """Split every node's score evenly among its neighbours, as their ``inflow``."""
+    per_shard = scores.select(
+        "node",
+        F.explode(F.sequence(F.lit(0), _shards() - 1)).alias("shard"),
+        (F.col("score") / F.col("degree")).alias("inflow"),
+    )
+    sent = neighbour_lists.join(per_shard.hint("merge"), ["node", "shard"])
+    return sent.select(F.explode("neighbours").alias("node"), "inflow")
 
 
 def _chebyshev_weights(lowest: float, highest: float) -> Iterator[tuple[float, float]]:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a lookup that was just grouped by ``keys``.
+    """Join ``rows``, which may have hot keys, to a lookup that has few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. A lookup grouped by the join keys would keep its partitioning and so pin each hot key
-    to one task. Adding the keys' hash to the condition gives it the shuffle it needs. A lookup
-    that turns out small is still broadcast.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    nothing later relies on the join's partitioning. A grouping by the same keys before or after the
+    join would therefore pin each hot key to one task. Adding the keys' hash to the condition gives
+    the join a partitioning of its own. A lookup that turns out small is still broadcast.
     """
     key_hash = F.xxhash64(*keys)
     return (

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import LoadOrderError
 from tallyloom.operators.constraints import any_null
-from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.merge import upsert
 from tallyloom.plans.actors.tables import FILM_CREDITS, REJECTED_CREDITS
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import StoredTable, Warehouse
 
 _KEY = FILM_CREDITS.key
-_KEY_IN_DELIVERY = (*_KEY, "delivery_year")
+_KEY_IN_DELIVERY = [*_KEY, "delivery_year"]
 _SET_ONCE = ("actor", "film", "year")
 _REFRESHED = ("votes", "rating")
 
@@ -26,59 +26,56 @@ def merge_deliveries(warehouse: Warehouse, credits: DataFrame, last_delivery: in
     A new key is inserted whole; a known one takes only the incoming votes and rating. Rejected rows
     go to the quarantine with their reason.
     """
-    quarantine = warehouse.open(REJECTED_CREDITS)
-    if (pending := _pending(quarantine, credits, last_delivery)) is not None:
-        quarantine.append(rejected_credits(pending), progress=last_delivery)
-    table = warehouse.open(FILM_CREDITS)
-    if (pending := _pending(table, credits, last_delivery)) is not None:
-        refreshed = [*_REFRESHED, "last_delivery"]
-        merged = upsert(table.read(), accepted_credits(pending), _KEY, replace=refreshed)
-        table.overwrite(merged, progress=last_delivery)
+    table, quarantine = warehouse.open(FILM_CREDITS), warehouse.open(REJECTED_CREDITS)
+    if quarantine.progress is not None and quarantine.progress > last_delivery:
+        raise LoadOrderError(f"the delivery of {quarantine.progress} has already been taken in")
+    if table.progress == last_delivery:
+        return
+    pending = _unseen(credits.where(F.col("delivery_year") <= last_delivery), table)
+    ambiguous = materialize(ambiguous_keys(pending))
+    rejected = rejected_credits(_unseen(pending, quarantine), ambiguous)
+    quarantine.append(rejected, progress=last_delivery)
+    accepted = accepted_credits(pending, ambiguous)
+    merged = upsert(table.read(), accepted, _KEY, replace=[*_REFRESHED, "last_delivery"])
+    table.overwrite(merged, progress=last_delivery)
 
 
-def accepted_credits(deliveries: DataFrame) -> DataFrame:
-    """One row per key, as applying the deliveries oldest first would leave it."""
-    dated = F.struct("delivery_year", "credit.*")
+def ambiguous_keys(deliveries: DataFrame) -> DataFrame:
+    """The keys whose rows differ within a delivery, with that ``delivery_year``."""
+    credit = F.struct(*_SET_ONCE, *_REFRESHED)
     return (
-        _keys_per_delivery(deliveries)
-        .where(~F.col("ambiguous"))
-        .groupBy(*_KEY)
-        .agg(F.min(dated).alias("oldest"), F.max(dated).alias("newest"))
-        .select(
-            *_KEY,
-            *(f"oldest.{name}" for name in _SET_ONCE),
-            *(f"newest.{name}" for name in _REFRESHED),
-            F.col("oldest.delivery_year").alias("first_delivery"),
-            F.col("newest.delivery_year").alias("last_delivery"),
-        )
+        deliveries.where(~any_null(_KEY))
+        .groupBy(*_KEY_IN_DELIVERY)
+        .agg((F.min(credit) != F.max(credit)).alias("differs"))
+        .where("differs")
+        .drop("differs")
     )
 
 
-def rejected_credits(deliveries: DataFrame) -> DataFrame:
+def rejected_credits(deliveries: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """The distinct rejected rows, with the ``reason`` ``null_key`` or ``ambiguous_key``."""
-    disputed = _keys_per_delivery(deliveries).where("ambiguous")
-    ambiguous = join_lookup(deliveries, disputed, _KEY_IN_DELIVERY, "left_semi")
+    disputed = deliveries.join(ambiguous, _KEY_IN_DELIVERY, "left_semi")
+    rejected = deliveries.where(any_null(_KEY)).unionByName(disputed)
     reason = F.when(any_null(_KEY), "null_key").otherwise("ambiguous_key")
-    rejected = deliveries.where(any_null(_KEY)).unionByName(ambiguous)
     return rejected.distinct().withColumn("reason", reason)
 
 
-def _keys_per_delivery(deliveries: DataFrame) -> DataFrame:
-    credit = F.struct(*_SET_ONCE, *_REFRESHED)
+def accepted_credits(deliveries: DataFrame, ambiguous: DataFrame) -> DataFrame:
+    """One row per key, as applying the deliveries oldest first would leave it."""
     return (
         deliveries.where(~any_null(_KEY))
-        .groupBy(*_KEY_IN_DELIVERY)
-        .agg(F.min(credit).alias("credit"), (F.min(credit) != F.max(credit)).alias("ambiguous"))
+        .join(ambiguous, _KEY_IN_DELIVERY, "left_anti")
+        .groupBy(*_KEY)
+        .agg(
+            *(F.min_by(name, "delivery_year").alias(name) for name in _SET_ONCE),
+            *(F.max_by(name, "delivery_year").alias(name) for name in _REFRESHED),
+            F.min("delivery_year").alias("first_delivery"),
+            F.max("delivery_year").alias("last_delivery"),
+        )
     )
 
 
-def _pending(table: StoredTable, credits: DataFrame, last_delivery: int) -> DataFrame | None:
-    """The credits that ``table`` has yet to see; None if it is up to date."""
-    due = credits.where(F.col("delivery_year") <= last_delivery)
+def _unseen(credits: DataFrame, table: StoredTable) -> DataFrame:
     if table.progress is None:
-        return due
-    if table.progress > last_delivery:
-        raise LoadOrderError(f"{table.table.name} already holds the delivery of {table.progress}")
-    if table.progress == last_delivery:
-        return None
-    return due.where(F.col("delivery_year") > table.progress)
+        return credits
+    return credits.where(F.col("delivery_year") > table.progress)

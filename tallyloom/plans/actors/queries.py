@@ -134,3 +134,27 @@ def actor_costar_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_rating_forecast(spark: SparkSession, data_dir: str, year: int = 1978) -> DataFrame:
     """Each actor's predicted mean rating for ``year``, beside the last and the actual one."""
     return forecast_ratings(_years(spark, data_dir), year)
+
+
+def actor_working_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each actor's working years, with the figures behind the class they held in them."""
+    return model.classified_years(_years(spark, data_dir)).select(
+        *ACTOR,
+        "year",
+        "n_films",
+        "total_votes",
+        model.mean_rating().alias("avg_rating"),
+        "quality_class",
+        "is_debut",
+    )
+
+
+def actor_yearly_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year adds to an actor's snapshot: its films and, if it is rated, its class."""
+    return SNAPSHOTS.increments(_credits(spark, data_dir))
+
+
+def actor_state_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each actor's working years and breaks, numbered by the history version they merge into."""
+    _, latest = model.year_span(_credits(spark, data_dir))
+    return HISTORY.number_versions(model.state_spans(_years(spark, data_dir), latest))

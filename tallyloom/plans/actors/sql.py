@@ -183,3 +183,24 @@ FROM (
 )
 QUALIFY ids_for_name > 1 OR names_for_id > 1
 """
+
+ACTOR_WORKING_YEARS = f"""{_states()}
+SELECT actor, actorid, year, n_films, total_votes, mean AS avg_rating, quality_class,
+       old_active IS NULL AS is_debut
+FROM worked JOIN moves USING (actor, actorid, year)
+"""
+
+ACTOR_YEARLY_FILMS = f"""{_states()}
+SELECT actor, actorid, year, {_FILM_LIST} AS films, earned AS quality_class
+FROM credits JOIN worked USING (actor, actorid, year) GROUP BY ALL
+"""
+
+ACTOR_STATE_SPANS = f"""
+SELECT actor, actorid, quality_class, is_active, began AS start_film_year,
+       if(is_active, began, end_film_year) AS end_film_year, streak_identifier
+FROM (
+    SELECT *, unnest(generate_series(
+        start_film_year, if(is_active, end_film_year, start_film_year)))::INT AS began
+    FROM ({ACTOR_HISTORY_BACKFILL})
+)
+"""

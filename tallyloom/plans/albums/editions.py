@@ -62,27 +62,35 @@ def base_title(name: Column | str) -> Column:
     return stripped(F.regexp_replace(plain, r"[\p{P}\p{Z}\s]+", ""))
 
 
-def track_runs(lengths: Column) -> Column:
-    """A hash of the rounded lengths of every run of neighbouring tracks.
+def track_runs(albums: DataFrame) -> DataFrame:
+    """Repeat each album for every ``run`` of neighbouring ``lengths``, rounded on each ``grid``.
 
-    Bonus tracks anywhere leave the other runs intact. Lengths are rounded on two grids half a step
-    apart, so a remaster that moves a track across one grid's boundary can still match on the other.
-    Runs of mostly equal lengths say nothing about an album and are left out.
+    Bonus tracks anywhere leave the other runs intact. The two grids lie half a step apart, so a
+    remaster that moves a track across a boundary of one can still match on the other. Runs of
+    mostly equal lengths say nothing about an album and are left out.
     """
+    rounded = F.transform("lengths", lambda length: F.floor(length / _STEP_MS + F.col("grid")))
+    starts = inclusive_range(F.lit(1), F.size("lengths") - _RUN_TRACKS + 1)
+    return (
+        albums.withColumn("grid", F.explode(F.lit([0.0, 0.5])))
+        .withColumn("rounded", rounded)
+        .withColumn("start", F.explode(starts))
+        .withColumn("run", F.slice("rounded", F.col("start"), _RUN_TRACKS))
+        .where(F.size(F.array_distinct("run")) >= _RUN_TRACKS - 1)
+    )
 
-    def on_grid(offset: int) -> Column:
-        def run_from(start: Column) -> Column:
-            run = F.slice(lengths, start, _RUN_TRACKS)
-            return F.transform(run, lambda length: F.floor((length + offset) / _STEP_MS))
-
-        starts = inclusive_range(F.lit(1), F.size(lengths) - _RUN_TRACKS + 1)
-        varied = F.filter(
-            F.transform(starts, run_from),
-            lambda run: F.size(F.array_distinct(run)) >= _RUN_TRACKS - 1,
-        )
-        return F.transform(varied, lambda run: F.xxhash64(F.lit(offset), run))
 
-    return F.concat(on_grid(0), on_grid(_STEP_MS // 2))
+def _signatures(albums: DataFrame) -> DataFrame:
+    """Each album's signatures: its artist with its base title, and with each run of tracks."""
+    credited = albums.where(F.col("artist_uri").isNotNull())
+    by_title = credited.where(F.col("title").isNotNull()).select(
+        "album_uri", F.xxhash64("artist_uri", "title").alias("signature")
+    )
+    by_tracks = track_runs(credited).select("album_uri", F.xxhash64("artist_uri", "grid", "run"))
+    signatures = by_title.union(by_tracks)
+    # Nearly all signatures occur once, and counting them is far cheaper than moving their URIs.
+    repeated = signatures.groupBy("signature").count().where(F.col("count") > 1).drop("count")
+    return signatures.join(materialize(repeated), "signature", "left_semi")
 
 
 def match_reissues(albums: DataFrame) -> DataFrame:
@@ -104,18 +112,7 @@ def match_reissues(albums: DataFrame) -> DataFrame:
             lengths.alias("lengths"),
         ).withColumn("title", base_title("album_name"))
     )
-    credited = described.where(F.col("artist_uri").isNotNull())
-    by_title = credited.where(F.col("title").isNotNull()).select("album_uri", "artist_uri", "title")
-    by_tracks = credited.select(
-        "album_uri", "artist_uri", F.explode(track_runs(F.col("lengths"))).alias("run")
-    )
-    signature = F.unhex(F.md5(F.to_json(F.struct("artist_uri", "title", "run"))))
-    signatures = materialize(
-        by_title.unionByName(by_tracks, allowMissingColumns=True).select(
-            "album_uri", signature.alias("signature")
-        )
-    )
-    linked = connected_components(signatures, "album_uri", "signature")
+    linked = connected_components(materialize(_signatures(described)), "album_uri", "signature")
     editions = materialize(described.drop("lengths").join(linked, "album_uri"))
 
     edition = F.struct("album_uri", "title", "year", "album_length")

@@ -116,7 +116,7 @@ def credited_items(catalog: Catalog) -> DataFrame:
     credited = catalog.playlist_items.select(
         "playlist_uri", "position", artist["uri"].alias("artist_uri"), artist["name"].alias("name")
     )
-    configured = credited.join(catalog.playlists, "playlist_uri", "left_semi")
+    configured = join_lookup(credited, catalog.playlists, ["playlist_uri"], "left_semi")
     return configured.where(F.col("artist_uri").isNotNull())
 
 

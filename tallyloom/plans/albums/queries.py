@@ -158,3 +158,18 @@ def album_trend_without_reissues(spark: SparkSession, data_dir: str) -> DataFram
         .select("original_uri", "original_year", "original_length")
     )
     return reports.yearly_trend(originals.distinct().toDF("album_uri", "year", "album_length"))
+
+
+def album_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, total length, name and first artist of every fetched album, listed or not."""
+    return model.per_album(read_raw(spark, data_dir, "albums"), *model.album_facts())
+
+
+def artist_selected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of each artist's first 50 album listings, those available in the US."""
+    return model.selected_listings(read_raw(spark, data_dir, "artist_albums"))
+
+
+def playlist_album_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The albums that each playlist name leads to, whether or not they have been fetched."""
+    return model.playlist_albums(Catalog.read(spark, data_dir))

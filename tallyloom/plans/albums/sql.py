@@ -209,3 +209,11 @@ SELECT uri, first(uri) OVER (editions ORDER BY year NULLS LAST, uri) AS kept_uri
 FROM named
 WINDOW editions AS (PARTITION BY artist_uri, title, if(artist_uri || title IS NULL, uri, NULL))
 """
+
+ALBUM_SUMMARIES = FROM_RAW_TABLES + "SELECT * FROM facts"
+
+ARTIST_SELECTED_LISTINGS = f"""{FROM_RAW_TABLES}
+SELECT artist_uri, position, album_uri FROM taken WHERE in_us
+"""
+
+PLAYLIST_ALBUM_LINKS = f"{FROM_RAW_TABLES} SELECT * FROM {_PLAYLIST_ALBUMS}"

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import total
 from tallyloom.functions.periods import period_range, shift
-from tallyloom.plans.events.model import day_span
+from tallyloom.plans.events.model import EVENT_DATE, day_of, day_span, event_date
 from tallyloom.plans.hosts import loads as hosts
 from tallyloom.plans.hosts.tables import HOST_ARRAYS, HOST_MONTHS
 from tallyloom.plans.users import loads as users
 from tallyloom.plans.users.model import DATES
 from tallyloom.plans.users.tables import DATE_LIST_SNAPSHOTS
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Table, Warehouse
 
 
@@ -46,17 +47,23 @@ def run_daily(warehouse: Warehouse, events: DataFrame, devices: DataFrame, last_
     An empty warehouse starts with the first day of the events. A table that already has a day does
     not load it again, so a run that stopped in the middle of a day goes on with the next table.
     """
-    steps = {
-        DATE_LIST_SNAPSHOTS.name: lambda day: users.load_date_lists(warehouse, events, devices, day),
-        HOST_ARRAYS.name: lambda day: hosts.load_hits(warehouse, events, day),
-        HOST_MONTHS.name: lambda day: hosts.load_month_day(warehouse, events, day),
-    }
     progress, finished = table_progress(warehouse), loaded_through(warehouse)
-    first_day = day_span(events)[0] if finished is None else shift(finished, 1)
-    for day in period_range(first_day, last_day):
-        for name, load in steps.items():
-            if progress[name] is None or progress[name] < day:
-                load(day)
+    days = period_range(day_span(events)[0] if finished is None else shift(finished, 1), last_day)
+    if days and EVENT_DATE not in events.columns:
+        # One scan of an unpartitioned table instead of three for every day.
+        due = events.drop("url", "received_at").withColumn(EVENT_DATE, event_date())
+        events = materialize(due.where(day_of(due).between(days[0], days[-1])), EVENT_DATE)
+
+    def lacks(table: Table, day: date) -> bool:
+        return progress[table.name] is None or progress[table.name] < day
+
+    for day in days:
+        if lacks(DATE_LIST_SNAPSHOTS, day):
+            users.load_date_lists(warehouse, events, devices, day)
+        if lacks(HOST_ARRAYS, day):
+            hosts.load_hits(warehouse, events, day)
+        if lacks(HOST_MONTHS, day):
+            hosts.load_month_day(warehouse, events, day)
 
 
 def stored_days_report(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:

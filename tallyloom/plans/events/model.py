@@ -1,6 +1,8 @@
 """The day an event belongs to: the calendar date of its ``event_time``, with no time zone.
 
-The filters here reach the Parquet scan as ranges of ``event_time``.
+Spark does not skip Parquet row groups by a zoneless timestamp. Large event tables should therefore
+be partitioned by ``event_date``, as the landed and typed tables are; the filters here then read
+only the days they keep.
 """
 
 from datetime import date
@@ -8,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+EVENT_DATE = "event_date"
+
 
 def event_date() -> Column:
     """The day on which an event happened."""
@@ -19,19 +23,24 @@ def days_late() -> Column:
     return F.datediff(F.col("received_at").cast("date"), event_date())
 
 
+def day_of(events: DataFrame) -> Column:
+    """The day to filter events on: their partition column if they have one."""
+    return F.col(EVENT_DATE) if EVENT_DATE in events.columns else event_date()
+
+
 def events_on(events: DataFrame, day: date) -> DataFrame:
     """The events of one day."""
-    return events.where(event_date() == day)
+    return events.where(day_of(events) == day)
 
 
 def events_through(events: DataFrame, day: date | None) -> DataFrame:
     """The events up to and including a day; all of them if it is None."""
-    return events if day is None else events.where(event_date() <= day)
+    return events if day is None else events.where(day_of(events) <= day)
 
 
 def events_after(events: DataFrame, day: date) -> DataFrame:
     """The events of all later days."""
-    return events.where(event_date() > day)
+    return events.where(day_of(events) > day)
 
 
 def day_span(rows: DataFrame, column: str = "event_time") -> tuple[date | None, date | None]:

@@ -9,6 +9,7 @@ from tallyloom.errors import LoadOrderError
 from tallyloom.functions.arrays import array_total
 from tallyloom.functions.periods import shift
 from tallyloom.plans.events.model import (
+    day_of,
     day_span,
     days_late,
     event_date,
@@ -67,12 +68,11 @@ def repair_months(
     the repaired rows, with their first changed day and the growth of their totals.
     """
     table = warehouse.open(HOST_MONTHS)
-    events = events.where(event_date() <= F.lit(table.progress))
+    events = events.where(day_of(events) <= F.lit(table.progress))
     if received_since is not None:
         arrivals = hits(events).where(F.col("received_at").cast("date") >= received_since)
         days = arrivals.where(days_late() > 0).agg(F.collect_set(event_date())).first()[0]
-        events = events.where(event_date() >= F.lit(min(days, default=None)))
-        events = events.where(event_date().isin(days))
+        events = events.where(day_of(events).isin(days))
     daily = host_days(events, HITS, VISITORS, has_late_hit=F.bool_or(days_late() > 0))
     recounted = materialize(daily.where("has_late_hit"))
     changes = recounted.groupBy(F.trunc("date", "month").alias("month_start"), "host").agg(

@@ -11,7 +11,7 @@ from tallyloom.functions.periods import shift
 from tallyloom.plans.events.model import day_span, days_late, events_through
 from tallyloom.plans.hosts import loads, reports, visitors
 from tallyloom.plans.hosts.forecast import forecast_hits
-from tallyloom.plans.hosts.model import ARRAYS, HITS, MONTHS, VISITORS, hits, host_days
+from tallyloom.plans.hosts.model import ARRAYS, HITS, METRICS, MONTHS, VISITORS, hits, host_days
 from tallyloom.plans.hosts.tables import (
     ALIGNED_HOST_ARRAYS,
     HOST_ARRAYS,
@@ -123,3 +123,8 @@ def host_hits_forecast(
 ) -> DataFrame:
     """Each host's forecast hits for the week after ``day``, beside the actual ones."""
     return forecast_hits(_hit_arrays(spark, data_dir, shift(day, reports.WEEK_DAYS)), day)
+
+
+def host_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that the arrays are built from, one row per host and date with a hit."""
+    return host_days(_events(spark, data_dir), *METRICS)

@@ -112,3 +112,9 @@ SELECT host, date,
        hits, prior_week_hits
 FROM weeks WHERE kind IS NOT NULL
 """
+
+HOST_DAILY_METRICS = f"""{_grid()}
+SELECT host, day AS date, n AS host_activity, visitors AS unique_visitors,
+       anonymous AS anonymous_hits
+FROM daily
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.bits import WINDOW_DAYS
-from tallyloom.plans.events.model import event_date
+from tallyloom.plans.events.model import day_of
 from tallyloom.plans.hosts.model import host_days
 from tallyloom.plans.hosts.tables import VISITOR_SKETCHES
 from tallyloom.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 def store_sketches(warehouse: Warehouse, events: DataFrame, since: date | None = None) -> None:
     """Store the daily sketches, replacing whole months from that of ``since`` on, by default all."""
     if since is not None:
-        events = events.where(event_date() >= since.replace(day=1))
+        events = events.where(day_of(events) >= since.replace(day=1))
     sketches = daily_sketches(events).withColumn("month_start", F.trunc("date", "month"))
     warehouse.open(VISITOR_SKETCHES).replace_partitions(sketches, [])
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import period_range
 from tallyloom.operators.merge import ACTION

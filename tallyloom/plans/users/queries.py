@@ -6,11 +6,13 @@ Jobs write to a scratch warehouse, and their result is read back from the stored
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.bits import WINDOW_DAYS
 from tallyloom.functions.periods import shift
 from tallyloom.plans.events.model import day_span, events_after, events_through
 from tallyloom.plans.users import learning, loads, model, reports
+from tallyloom.plans.users.model import BROWSER_LISTS
 from tallyloom.plans.users.tables import ACTIVITY_MASKS, BROWSER_HISTORY, DATE_LIST_SNAPSHOTS
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import Warehouse
@@ -140,3 +142,10 @@ def user_activity_segments(spark: SparkSession, data_dir: str, day: date = REPOR
     events, devices = _inputs(spark, data_dir)
     window = events_through(events_after(events, shift(day, -WINDOW_DAYS)), day)
     return learning.activity_segments(model.user_lists(window, devices), day)
+
+
+def user_browser_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user, browser and active date, with the days since the pair's previous one."""
+    idle_days = F.datediff("active_on", "previously_on").alias("days_since_previous")
+    visits = BROWSER_LISTS.visits(_browser_lists(spark, data_dir))
+    return visits.select(*BROWSER_LISTS.keys, "active_on", idle_days)

@@ -150,3 +150,10 @@ SELECT *, shared_users / (
 ) AS overlap
 FROM pairs
 """
+
+USER_BROWSER_DAYS = f"""{ACTIVITY}
+SELECT user_id, browser_type, day AS active_on,
+       (day - lag(day) OVER (PARTITION BY user_id, browser_type ORDER BY day))::INT
+           AS days_since_previous
+FROM seen
+"""

@@ -1,20 +1,24 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Backfills unfold their rows after the last shuffle, so even a small shuffle is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "tallyloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session that splits skewed joins; ``settings`` override the defaults.
+def build_session(
+    app_name: str = "tallyloom", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Return a session with the defaults above; ``settings`` override them.
 
-    Results never depend on these settings, so any other session works too.
+    Results never depend on the defaults, so any other session works too.
     """
-    conf = SparkConf().setAll(list((DEFAULTS | (settings or {})).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()

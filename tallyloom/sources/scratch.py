@@ -1,6 +1,8 @@
 """Working space for intermediate results, in the shared folder that the cluster names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +29,24 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark).temporary_child("tallyloom")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint`` it
     also gives the planner the result's true size and lets readers prune columns.
     """
     path = (scratch_folder(rows.sparkSession) / "rows").uri
-    rows.write.parquet(path)
+    if partition_by is not None:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors within a block. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

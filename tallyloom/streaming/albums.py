@@ -8,8 +8,9 @@ from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.albums.model import album_facts
 from tallyloom.plans.albums.responses import ALBUM, RECENCY, is_good, parse_responses
 from tallyloom.plans.albums.tables import BAD_RESPONSES
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.warehouse import Table
-from tallyloom.streaming.runner import Batch, StreamJob, cached
+from tallyloom.streaming.runner import Batch, StreamJob
 
 LIVE_ALBUM_LENGTHS = Table(
     "live_album_lengths",

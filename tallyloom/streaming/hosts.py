@@ -16,8 +16,9 @@ from tallyloom.plans.events.model import days_late, event_date
 from tallyloom.plans.hosts.model import HITS, MONTHS, VISITORS, hits
 from tallyloom.plans.hosts.tables import HOST_MONTHS
 from tallyloom.sources.raw import SCHEMAS
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.warehouse import Table
-from tallyloom.streaming.runner import Batch, StreamJob, cached
+from tallyloom.streaming.runner import Batch, StreamJob
 
 # A day is closed to events that are received more than this many days after it.
 DAYS_OPEN = 2

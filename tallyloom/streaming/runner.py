@@ -1,7 +1,6 @@
 """Starting, resuming and replaying streaming jobs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,9 @@ from tallyloom.sources.raw import stream_raw
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.warehouse import StoredTable, Table, Warehouse
 
+# Small row groups let many tasks share a delivery that consists of few files.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -91,18 +93,9 @@ class StreamJob:
         folder = scratch_folder(warehouse.spark)
         waiting, inbox = folder / "waiting", folder / "inbox"
         dealt = archive.withColumn("bounds", bounds).withColumn("delivery", delivery)
-        dealt.drop("bounds").write.partitionBy("delivery").parquet(waiting.uri)
+        writer = dealt.drop("bounds").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(waiting.uri)
         for name in waiting.names():
             if name.startswith("delivery="):
                 (waiting / name).move_to(inbox / name.replace("=", "-"))
                 self.catch_up(warehouse, inbox.uri)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, and release them after it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.merge import upsert
 from tallyloom.plans.users.model import BROWSER_LISTS, DATES, browser_lists
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.warehouse import Table
-from tallyloom.streaming.runner import Batch, StreamJob, cached
+from tallyloom.streaming.runner import Batch, StreamJob
+
+DATE_LIST_JOB_NAME = "user_date_lists"
 
 LIVE_DATE_LISTS = Table(
     "live_user_date_lists",
@@ -33,4 +36,4 @@ def update_date_lists(batch: Batch, devices: DataFrame) -> None:
 def date_list_job(devices: DataFrame) -> StreamJob:
     """The job, with ``devices`` as its fixed lookup table."""
     apply = partial(update_date_lists, devices=devices)
-    return StreamJob("user_date_lists", "web_events", "received_at", apply)
+    return StreamJob(DATE_LIST_JOB_NAME, "web_events", "received_at", apply)
