@@ -7,10 +7,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.errors import ConstraintError
+from tallyloom.operators.constraints import constraint_errors
 from tallyloom.plans import quality
 from tallyloom.plans.actors import sql as actors_sql
 from tallyloom.plans.albums import sql as albums_sql
@@ -84,14 +87,22 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def _columns(result: DataFrame | pa.Table) -> str:
+    if isinstance(result, DataFrame):
+        return result.schema.simpleString()
+    return from_arrow_schema(result.schema, prefer_timestamp_ntz=True).simpleString()
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order and up to floating-point noise."""
-    if isinstance(expected, DataFrame):
-        schema = expected.schema
-    else:
-        schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert actual.schema.simpleString() == schema.simpleString()
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same, got, wanted)), f"{got} differs from {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual_rows) == len(expected_rows), "one result has more rows"
+
+
+def assert_refused(rows: DataFrame, problem: str) -> None:
+    """Computing the rows breaks a constraint with that description."""
+    with pytest.raises(ConstraintError, match=problem), constraint_errors("rows"):
+        rows.collect()

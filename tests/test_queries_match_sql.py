@@ -1,21 +1,41 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.registry import QUERIES
-from tests.support import STATEMENTS, assert_same_rows, rows_of, run_sql
+from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 ROWS_WITHOUT_INPUT = {"album_length_regression": 1, "traffic_tables_resumable_run": 9}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected case. Small jobs leave most cores idle, so they run side by side."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, sample_dir, odd_dir, name):
-    for data_dir in (sample_dir, odd_dir):
-        expected = run_sql(data_dir, STATEMENTS[name])
-        assert expected.num_rows > 0
-        assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_sql(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(rows_of(QUERIES[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
