@@ -9,11 +9,13 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sources.scratch import cached, materialize
+from tallyloom.sources.scratch import cached, checkpoint, materialize
 
 NEIGHBOURS_PER_SHARD = 10_000
 
@@ -36,16 +38,16 @@ def _with_leader(pairs: DataFrame) -> DataFrame:
 def connected_components(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Label every linked member with a ``component``, which is one of that component's members.
 
-    Members without a link get no row. Each round merges every node into its neighbour of lowest
-    hash, which shrinks any graph by a constant factor in expectation, so even long chains take
-    logarithmically many rounds (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Members without a link get no row. Each round merges every node into the node of lowest hash
+    that some task can see it connected to. Even if a task saw only single links, that would shrink
+    any graph by a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020), so long chains take logarithmically many rounds at worst.
     """
     starred = _with_leader(_memberships(rows, member, shared))
     edges = materialize(_distinct_edges(starred, "member", "leader"))
     merges = []
     while not edges.isEmpty():
-        parents = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        parents = materialize(_lowest_connected(edges, seed=len(merges)))
         merges.append(parents)
         moved = edges.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b")
         edges = materialize(_distinct_edges(moved, "new_a", "new_b"))
@@ -64,14 +66,31 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the ``parent`` of lowest hash among the node and its neighbours."""
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    lower_end = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
+def _lowest_connected(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the ``parent`` of lowest hash that any one batch of edges connects it to."""
+
+    # Defined here so that it is sent along, and executors need not have this package.
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = pd.concat([batch.a, batch.b], ignore_index=True)
+            ranks = pd.concat([batch.rank_a, batch.rank_b], ignore_index=True)
+            nodes = pd.Index(ends[ranks.argsort()].unique())
+            a, b = nodes.get_indexer(batch.a), nodes.get_indexer(batch.b)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
     return (
-        edges.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min_by(lower_end, F.least(rank_a, rank_b)).alias("parent"))
+        edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+        .mapInPandas(propose, edges.schema)
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min_by("b", rank("b")).alias("parent"))
     )
 
 
@@ -114,7 +133,7 @@ def page_rank(
     and stay where they are; only scores are shuffled.
     """
     pairs = materialize(_memberships(rows, member, shared).distinct())
-    state = materialize(
+    state = checkpoint(
         pairs.groupBy(F.col("member").alias("node"))
         .agg(F.count("*").alias("degree"))
         .withColumns({"score": F.lit(1.0), "step": F.lit(0.0)})
@@ -132,7 +151,7 @@ def page_rank(
                 .agg(F.count("*").alias("degree"), F.sum("inflow").alias("score"))
             )
             step = momentum * F.max("step") + gain * residual
-            state = materialize(
+            state = checkpoint(
                 _send(half_way, back)
                 .unionByName(state, allowMissingColumns=True)
                 .groupBy("node")

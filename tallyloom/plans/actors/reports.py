@@ -41,7 +41,8 @@ def snapshot_changes(years: DataFrame, year: int) -> DataFrame:
     earned = QUALITY_CLASSES.label(mean_rating())
 
     def class_in(as_of: int) -> Column:
-        return F.max_by(earned, F.when(earned.isNotNull() & (F.col("year") <= as_of), F.col("year")))
+        rated_by_then = earned.isNotNull() & (F.col("year") <= as_of)
+        return F.max_by(earned, F.when(rated_by_then, F.col("year")))
 
     def active_in(as_of: int) -> Column:
         return F.when(F.min("year") <= as_of, F.bool_or(F.col("year") == as_of))
@@ -146,7 +147,8 @@ def filmography_summary(snapshot: DataFrame) -> DataFrame:
         ),
     )
     points = F.transform("weighted", lambda film: film["rating"] * film["votes"])
-    mean = F.try_divide(array_total("films.rating", "double"), F.size(F.array_compact("films.rating")))
+    ratings = F.col("films.rating")
+    mean = F.try_divide(array_total(ratings, "double"), F.size(F.array_compact(ratings)))
     weighted_mean = F.try_divide(array_total(points, "double"), array_total("weighted.votes"))
     return snapshot.withColumn("weighted", weighted).select(
         *ACTOR,

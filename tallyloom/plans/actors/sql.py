@@ -37,8 +37,8 @@ WITH credits AS (
 """
 
 
-def _states(last_year: int | str = "(SELECT max(year) FROM credits)", condition: str = "true") -> str:
-    return _STATES.format(last_year=last_year, condition=condition)
+def _states(year: int | None = None, condition: str = "true") -> str:
+    return _STATES.format(last_year=year or "(SELECT max(year) FROM credits)", condition=condition)
 
 
 _FILM_LIST = """

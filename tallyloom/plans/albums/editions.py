@@ -31,7 +31,7 @@ _STEP_MS = 2000
 
 
 def _earliest(value: Column | str, *tie_breakers: Column) -> Column:
-    """Aggregate to the value of the album with the earliest known year; the URI breaks last ties."""
+    """Aggregate to the value of the album with the earliest known year; ties go by URI."""
     return F.min_by(value, F.struct(F.col("year").isNull(), "year", *tie_breakers, "album_uri"))
 
 

@@ -62,7 +62,8 @@ def store_fetch_backlog(
 ) -> None:
     """Store the requests that the fetcher still has to make before the extract is complete."""
     parsed = materialize(responses.parse_responses(landed, list(BODY_SCHEMAS)))
-    warehouse.open(FETCH_BACKLOG).overwrite(responses.missing_requests(playlists, parsed, selection))
+    backlog = responses.missing_requests(playlists, parsed, selection)
+    warehouse.open(FETCH_BACKLOG).overwrite(backlog)
 
 
 def _screen(warehouse: Warehouse, landed: DataFrame, *endpoints: str) -> DataFrame:

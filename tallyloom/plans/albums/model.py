@@ -55,7 +55,7 @@ class Catalog:
         return cls(*(read_raw(spark, folder, table.name, file_format) for table in fields(cls)))
 
     def only(self, names: Sequence[str] | None) -> "Catalog":
-        """The catalogue with just the named playlists, or all if None. Unknown names are refused."""
+        """The catalogue with just the named playlists, or all if None. Refuses unknown names."""
         if names is None:
             return self
         chosen = self.playlists.where(F.col("name").isin(list(names)))
@@ -101,7 +101,7 @@ def per_album(albums: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def dated_albums(albums: DataFrame) -> DataFrame:
-    """The albums with a known ``year``, their ``album_length`` and their number of timed ``tracks``."""
+    """The albums with a known ``year``, their ``album_length`` and their timed ``tracks``."""
     return per_album(
         albums.where(release_year().isNotNull()),
         release_year().alias("year"),
@@ -164,6 +164,11 @@ def wanted_listings(catalog: Catalog, selection: Selection = DEFAULT_SELECTION)
     return listings.join(artists(catalog), "artist_uri", "left_semi")
 
 
+def wanted_albums(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
+    """The distinct ``album_uri`` of those listings."""
+    return wanted_listings(catalog, selection).select("album_uri").distinct()
+
+
 def playlist_albums(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The distinct pairs of ``playlist_name`` and selected ``album_uri``."""
     names = catalog.playlists.withColumnRenamed("name", "playlist_name")
@@ -175,8 +180,8 @@ def playlist_albums(catalog: Catalog, selection: Selection = DEFAULT_SELECTION)
 
 def album_lengths(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The facts of every selected album, once however many artists or playlists lead to it."""
-    facts = per_album(catalog.albums, *album_facts())
-    return facts.join(wanted_listings(catalog, selection).select("album_uri").distinct(), "album_uri")
+    wanted = wanted_albums(catalog, selection)
+    return per_album(catalog.albums, *album_facts()).join(wanted, "album_uri")
 
 
 def listing_lengths(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:

@@ -4,7 +4,6 @@ Jobs write to a scratch warehouse, and their result is read back from the stored
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import array_length, array_total
 from tallyloom.operators.merge import ACTION
@@ -148,16 +147,8 @@ def album_reissue_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def album_trend_without_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly length trend of the extracted albums, with each reissue counted as its original."""
-    catalog = Catalog.read(spark, data_dir)
-    wanted = model.wanted_listings(catalog).select("album_uri").distinct()
-    originals = (
-        editions.match_reissues(catalog.albums)
-        .join(wanted, "album_uri")
-        .where(F.col("original_year").isNotNull())
-        .select("original_uri", "original_year", "original_length")
-    )
-    return reports.yearly_trend(originals.distinct().toDF("album_uri", "year", "album_length"))
+    """The yearly length trend of the extracted albums, each reissue counting as its original."""
+    return reports.trend_of_originals(Catalog.read(spark, data_dir))
 
 
 def album_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

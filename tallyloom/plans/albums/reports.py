@@ -10,6 +10,7 @@ from tallyloom.operators.graph import nearest_seeds
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.statistics import exact_median, least_squares
 from tallyloom.plans.albums import model
+from tallyloom.plans.albums.editions import match_reissues
 from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection
 from tallyloom.sources.scratch import materialize
 
@@ -45,11 +46,25 @@ def yearly_trend(albums: DataFrame) -> DataFrame:
     covariation = weighted_sum(lambda y: centred(y) * (y["avg_length_ms"] - F.col("mean_length")))
     overall_slope = covariation / weighted_sum(lambda y: centred(y) * centred(y))
     n_albums = F.col("n_albums")
-    return yearly.agg(
+    together = yearly.agg(
         F.collect_list(F.struct(*yearly.columns)).alias("years"),
         (F.sum(n_albums * F.col("year")) / F.sum(n_albums)).alias("mean_year"),
         (F.sum(n_albums * F.col("avg_length_ms")) / F.sum(n_albums)).alias("mean_length"),
-    ).select(F.inline("years"), F.when(F.size("years") > 1, overall_slope).alias("slope_ms_per_year"))
+    )
+    return together.select(
+        F.inline("years"), F.when(F.size("years") > 1, overall_slope).alias("slope_ms_per_year")
+    )
+
+
+def trend_of_originals(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
+    """The yearly trend with every reissue replaced by its original, which then counts once."""
+    originals = (
+        match_reissues(catalog.albums)
+        .join(model.wanted_albums(catalog, selection), "album_uri")
+        .where(F.col("original_year").isNotNull())
+        .select("original_uri", "original_year", "original_length")
+    )
+    return yearly_trend(originals.distinct().toDF("album_uri", "year", "album_length"))
 
 
 def trend_by_playlist(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -96,13 +111,14 @@ def shape_by_decade(albums: DataFrame) -> DataFrame:
         F.avg("tracks").alias("avg_tracks"),
         F.try_divide(F.avg("album_length"), F.avg("tracks")).alias("avg_track_ms"),
     )
-    return shape.join(exact_median(albums, ["decade"], "album_length", "median_length_ms"), "decade")
+    medians = exact_median(albums, ["decade"], "album_length", "median_length_ms")
+    return shape.join(medians, "decade")
 
 
 def length_quantiles(albums: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per year, the album lengths at the 10th, 50th and 90th percentile, give or take that error."""
-    percents = (10, 50, 90)
-    lengths = F.percentile_approx("album_length", [p / 100 for p in percents], round(1 / rank_error))
+    """Per year, the lengths at the 10th, 50th and 90th percentile, give or take that error."""
+    percents, accuracy = (10, 50, 90), round(1 / rank_error)
+    lengths = F.percentile_approx("album_length", [p / 100 for p in percents], accuracy)
     return albums.groupBy("year").agg(
         F.count("*").alias("n_albums"),
         *(lengths[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)),
@@ -124,9 +140,9 @@ def length_regression(albums: DataFrame, base_year: int = 2000) -> DataFrame:
 
 def extract_funnel(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Per playlist artist, how many listings each test of the extract removes."""
-    entries = catalog.artist_albums.select("artist_uri", "position", model.is_album().alias("is_album"))
     listed = (
-        entries.distinct()
+        catalog.artist_albums.select("artist_uri", "position", model.is_album().alias("is_album"))
+        .distinct()
         .groupBy("artist_uri")
         .agg(F.count("*").alias("n_listings"), F.count_if("is_album").alias("of_type"))
     )
@@ -162,5 +178,6 @@ def extract_funnel(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -
 
 def crawl_expansion(catalog: Catalog) -> DataFrame:
     """Every artist whom jointly listed albums connect to a playlist artist, and how closely."""
-    reached = nearest_seeds(catalog.artist_albums, "artist_uri", "album_uri", model.artists(catalog))
+    seeds = model.artists(catalog)
+    reached = nearest_seeds(catalog.artist_albums, "artist_uri", "album_uri", seeds)
     return reached.withColumnRenamed("seed", "seed_uri")

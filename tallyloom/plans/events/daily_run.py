@@ -18,7 +18,9 @@ from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Table, Warehouse
 
 
-def backfill_traffic(warehouse: Warehouse, events: DataFrame, devices: DataFrame, day: date) -> None:
+def backfill_traffic(
+    warehouse: Warehouse, events: DataFrame, devices: DataFrame, day: date
+) -> None:
     """Store all three tables as of a day, as the starting point for daily runs."""
     users.backfill_date_lists(warehouse, events, devices, day, day)
     hosts.backfill_hits(warehouse, events, day)

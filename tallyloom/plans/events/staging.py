@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import ConstraintError
 from tallyloom.functions.parsing import once, parse_bigint, parse_timestamp, stripped
-from tallyloom.plans.events.model import event_date
+from tallyloom.plans.events.model import EVENT_DATE, event_date
 from tallyloom.plans.events.tables import REJECTED_LINES, TYPED_EVENTS
 from tallyloom.sources.warehouse import Warehouse
 
@@ -13,7 +13,7 @@ LOADED = "loaded"
 
 
 def with_typed_values(lines: DataFrame) -> DataFrame:
-    """Add to text lines the struct ``typed``, null in each field that does not fit, and a ``status``.
+    """Add to text lines a ``status`` and the struct ``typed``, null where a value does not fit.
 
     Ids may be missing, but the time may not. The status names the first column at fault.
     """
@@ -34,9 +34,9 @@ def with_typed_values(lines: DataFrame) -> DataFrame:
 def load_staged_events(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the typed table and its quarantine by the given feed, and check that none is lost."""
     checked, accepted = with_typed_values(lines), F.col("status") == LOADED
-    events, quarantine = warehouse.open(TYPED_EVENTS), warehouse.open(REJECTED_LINES)
-    events.overwrite(checked.where(accepted).select("typed.*").withColumn("event_date", event_date()))
-    quarantine.overwrite(checked.where(~accepted))
+    events = checked.where(accepted).select("typed.*").withColumn(EVENT_DATE, event_date())
+    warehouse.open(TYPED_EVENTS).overwrite(events)
+    warehouse.open(REJECTED_LINES).overwrite(checked.where(~accepted))
 
     n_lines, n_stored = lines.count(), staged_line_outcomes(warehouse).count()
     if n_stored != n_lines:

@@ -83,12 +83,12 @@ def repair_months(
     table.replace_partitions(MONTHS.overlay(before, recounted, table.progress), months)
 
     growth = {"added_hits": MONTHS.arrays[HITS], "added_visitors": MONTHS.arrays[VISITORS]}
-    old_totals = before.select(*MONTHS.row_key, *(array_total(a).alias(n) for n, a in growth.items()))
+    totals, key = {name: array_total(array) for name, array in growth.items()}, list(MONTHS.row_key)
     return (
         table.read(months)
-        .join(changes, list(MONTHS.row_key))
-        .join(old_totals, list(MONTHS.row_key), "left")
-        .withColumns({n: array_total(a) - F.coalesce(n, F.lit(0)) for n, a in growth.items()})
+        .join(changes, key)
+        .join(before.withColumns(totals).select(*key, *totals), key, "left")
+        .withColumns({name: now - F.coalesce(name, F.lit(0)) for name, now in totals.items()})
     )
 
 

@@ -47,7 +47,7 @@ def month_over_month(months: DataFrame) -> DataFrame:
 
 
 def _with_week_totals(hit_arrays: DataFrame) -> DataFrame:
-    """Per host and day, its ``hits``, the ``week_hits`` ending on it and the ``prior_week_hits``."""
+    """Per host and day, its ``hits``, the ``week_hits`` up to it and the ``prior_week_hits``."""
     by_host = Window.partitionBy("host").orderBy("date")
     week = by_host.rowsBetween(1 - WEEK_DAYS, 0)
     prior_week = by_host.rowsBetween(-WEEK_DAYS, -1)

@@ -26,7 +26,8 @@ WITH hits AS (
 
 
 def _grid(last_day: str | None = None) -> str:
-    return _GRID.format(last_day=f"DATE '{last_day}'" if last_day else "(SELECT max(day) FROM hits)")
+    end = f"DATE '{last_day}'" if last_day else "(SELECT max(day) FROM hits)"
+    return _GRID.format(last_day=end)
 
 
 def hit_arrays_through(last_day: str | None) -> str:

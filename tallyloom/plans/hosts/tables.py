@@ -7,8 +7,7 @@ from tallyloom.sources.warehouse import Table
 HOST_ARRAYS = Table(
     "hosts_cumulated",
     "host string, host_activity_datelist date, metric_name string, metric_array array<bigint>",
-    # A host's metric has a single anchor date, so this also keeps the three together unique.
-    key=("host", "metric_name"),
+    key=("host", "host_activity_datelist", "metric_name"),
 )
 
 ALIGNED_HOST_ARRAYS = replace(HOST_ARRAYS, name="hosts_aligned")

@@ -20,10 +20,10 @@ def daily_sketches(events: DataFrame) -> DataFrame:
     return host_days(events, hits=F.count("*"), visitors=F.hll_sketch_agg("user_id", _SKETCH_BITS))
 
 
-def store_sketches(warehouse: Warehouse, events: DataFrame, since: date | None = None) -> None:
-    """Store the daily sketches, replacing whole months from that of ``since`` on, by default all."""
-    if since is not None:
-        events = events.where(day_of(events) >= since.replace(day=1))
+def store_sketches(warehouse: Warehouse, events: DataFrame, first_day: date | None = None) -> None:
+    """Store the daily sketches of all months, or replace those from ``first_day``'s month on."""
+    if first_day is not None:
+        events = events.where(day_of(events) >= first_day.replace(day=1))
     sketches = daily_sketches(events).withColumn("month_start", F.trunc("date", "month"))
     warehouse.open(VISITOR_SKETCHES).replace_partitions(sketches, [])
 

@@ -98,8 +98,8 @@ def rolling_active_users(user_lists: DataFrame) -> DataFrame:
 
 def growth_accounting(user_lists: DataFrame) -> DataFrame:
     """Each day's known users, split into new, retained, resurrected, churned and stale."""
-    idle_days = F.col("idle_days")
-    state = F.when(idle_days > 1, "stale").when(idle_days == 1, "churned").otherwise(F.col("came_as"))
+    idle_days, came_as = F.col("idle_days"), F.col("came_as")
+    state = F.when(idle_days > 1, "stale").when(idle_days == 1, "churned").otherwise(came_as)
     states = ("new", "retained", "resurrected", "churned", "stale")
     counts = (total_if(state == name, "count").alias(f"n_{name}") for name in states)
     return _users_by_recency(user_lists).groupBy("date").agg(*counts)

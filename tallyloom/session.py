@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Backfills unfold their rows after the last shuffle, so even a small shuffle is worth spreading.
+    # Backfills unfold rows after the last shuffle, so even a small shuffle is worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

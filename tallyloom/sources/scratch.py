@@ -25,15 +25,22 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
     return shared_folder(spark).temporary_child("tallyloom")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage in a way that survives the loss of executors."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).uri)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+    """Like :func:`checkpoint`, but through a Parquet table.
 
-    This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint`` it
-    also gives the planner the result's true size and lets readers prune columns.
+    That costs a little more, gives the planner the rows' true size and lets readers prune columns.
     """
     path = (scratch_folder(rows.sparkSession) / "rows").uri
     if partition_by is not None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyloom.plans.events.model import event_date
+from tallyloom.plans.events.model import EVENT_DATE, event_date
 from tallyloom.sources.raw import SCHEMAS
 from tallyloom.sources.warehouse import Table
 from tallyloom.streaming.runner import Batch, StreamJob
@@ -24,9 +24,9 @@ def land_events(batch: Batch) -> None:
     dated = F.col("event_time").isNotNull()
     batch.append(UNDATED_EVENTS, batch.rows.where(~dated))
     if table := batch.pending(LANDED_EVENTS):
-        arrivals = batch.rows.where(dated).withColumn("event_date", event_date())
+        arrivals = batch.rows.where(dated).withColumn(EVENT_DATE, event_date())
         landed = table.read(table.partitions_of(arrivals))
-        events = arrivals.groupBy(*EVENT_IDENTITY, "event_date").agg(
+        events = arrivals.groupBy(*EVENT_IDENTITY, EVENT_DATE).agg(
             F.min("received_at").alias("received_at")
         )
         same_event = [events[name].eqNullSafe(landed[name]) for name in EVENT_IDENTITY]

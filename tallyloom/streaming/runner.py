@@ -77,9 +77,9 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, warehouse: Warehouse, inbox: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, warehouse: Warehouse, inbox: str) -> None:
         """Process what has landed in ``inbox`` since the last run, and stop."""
-        self.start(warehouse, inbox, files_per_batch=files_per_batch).awaitTermination()
+        self.start(warehouse, inbox).awaitTermination()
 
     def replay(self, warehouse: Warehouse, archive: DataFrame, deliveries: int = 3) -> None:
         """Feed a whole archive through the job, in order of arrival, into an empty warehouse.

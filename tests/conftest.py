@@ -30,7 +30,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Small inputs finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",

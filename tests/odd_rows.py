@@ -1,6 +1,6 @@
 """Small raw tables full of awkward rows. All of it, the broken text too, is made up for the tests.
 
-Values are drawn from short lists, so keys collide, ties are common and every list meets every other.
+Values are drawn from short lists, so keys collide, ties are common and oddities meet each other.
 """
 
 import json
@@ -8,10 +8,13 @@ from datetime import datetime, timedelta
 from random import Random
 
 TEXTS = [
-    *(None, "", " ", "Plain", "plain", " Plain ", "Plain (Deluxe)", "Éclair", "éclair", "￿"),
+    *(None, "", " ", "Plain", "plain", " Plain ", "Plain (Deluxe)", "Éclair", "éclair", "\uffff"),
     *('Live, "Loud"', "back\\slash\\", '\\"', "two\nlines", "dos\r\nlines", "\ttab", "#1", "😀"),
 ]
-RELEASE_DATES = [None, "", "0000", "19??", "n/a", "١٩٩٩", "199", "0007", "1999", "2001-03", "2010-01-02"]
+RELEASE_DATES = [
+    *(None, "", "0000", "19??", "n/a", "١٩٩٩", "199"),
+    *("0007", "1999", "2001-03", "2010-01-02"),
+]
 MARKETS = [None, [], ["US"], ["US"], ["us"], ["GB", None], ["US", "US", "GB"], [None, "US"], [""]]
 ID_TEXTS = [
     *(None, "", "  ", "7", " -007 ", "-0", "+7", "-", "7.0", "1e3", "seven", "٧", "7\n", "\t7"),
@@ -28,8 +31,8 @@ TIME_TEXTS = [
 ARTIST_URIS = [None, "", *(f"artist:{number}" for number in range(12))]
 ALBUM_URIS = [f"album:{number}" for number in range(60)]
 PLAYLISTS = [
-    ("blues", "list:0"),
-    ("Blues", "list:0"),
+    ("jazz", "list:0"),
+    ("Jazz", "list:0"),
     ("", "list:1"),
     ("007", "list:2"),
     ("../a b/ç=%2F*[x]", "list:3"),
@@ -65,7 +68,7 @@ def _credits(random):
     ratings = [None, None, 1.0, 5.9, 6.0, 6.1, 7.0, 7.9, 8.0, 8.1, 10.0]
     return [
         (
-            random.choice([None, "", "Ann", "ann", "Ann ", "Zoë", "Zoë", "😀", "￿"]),
+            random.choice([None, "", "Ann", "ann", "Ann ", "Zoë", "Zoë", "😀", "\uffff"]),
             random.choice([None, "", "a1", "a2", "a3", "A1"]),
             random.choice(TEXTS),
             random.choice(years),
@@ -80,7 +83,7 @@ def _credits(random):
 
 def _events(random):
     days = [datetime(2022, 10, 31), datetime(2022, 12, 31), datetime(2023, 3, 12, 1, 45)]
-    days += [datetime(2023, 1, 1) + timedelta(days=n) for n in (0, 1, 2, 17, 23, 24, 29, 30, 32, 36)]
+    days += [datetime(2023, 1, 1) + timedelta(n) for n in (0, 1, 2, 17, 23, 24, 29, 30, 32, 36)]
     moments = [timedelta(minutes=m, microseconds=u) for m in (0, 30, 60, 90) for u in (-1, 0, 0, 1)]
     delays = [timedelta(hours=hours) for hours in (-30, 0, 0, 0, 0, 24, 48, 72, 2000)]
     users = [None, None, -(2**63), 2**63 - 1, *range(20)]
@@ -187,9 +190,9 @@ def _responses(random):
         broken += [json.dumps({**members, "error": {"status": 429, "message": "slow down"}})]
         return random.choice(broken) if random.random() < 0.3 else f" {text}\n"
 
-    pages = (0, 40)
-    requests = [("playlist_tracks", f"list:{n}", at, playlist_page) for n in range(6) for at in pages]
-    requests += [("artist_albums", uri, at, listing_page) for uri in ARTIST_URIS[1:] for at in pages]
+    pages, lists, artists = (0, 40), [f"list:{n}" for n in range(6)], ARTIST_URIS[1:]
+    requests = [("playlist_tracks", uri, at, playlist_page) for uri in lists for at in pages]
+    requests += [("artist_albums", uri, at, listing_page) for uri in artists for at in pages]
     requests += [("album", uri, 0, lambda: _album(random)) for uri in ALBUM_URIS[:45]]
     tries = [
         (endpoint, uri, offset, datetime(2023, 1, random.randint(1, 2)), body(document()))

@@ -37,7 +37,8 @@ STATEMENTS = {
 def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
     """Tuples as an Arrow table with the given DDL. Missing trailing values are null."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=False)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:

@@ -25,7 +25,7 @@ def album(uri, name, released, artists, lengths):
 
 RAE, SOL = ("r1", "Rae"), ("r2", "Sol")
 TABLES = {
-    "playlists": [("blues", "p1"), ("solo", "p2")],
+    "playlists": [("jazz", "p1"), ("solo", "p2")],
     "playlist_items": [
         ("p1", 0, {"artists": credited(("r1", "Old Name"), ("r3", "Guest"))}),
         ("p1", 1, None),
@@ -58,13 +58,13 @@ def catalog(spark):
 
 
 def test_a_playlists_artists_keep_their_last_name_and_first_position(catalog):
-    artists = model.playlist_artists(catalog, ["blues"])
+    artists = model.playlist_artists(catalog, ["jazz"])
     assert rows_of(artists) == [("p1", "r1", "Rae", 0), ("p1", "r2", "Sol", 2)]
 
 
 def test_an_unknown_playlist_name_is_refused(catalog):
-    with pytest.raises(UnknownPlaylistError, match="no such playlist: Blues"):
-        model.playlist_artists(catalog, ["blues", "Blues"])
+    with pytest.raises(UnknownPlaylistError, match="no such playlist: Jazz"):
+        model.playlist_artists(catalog, ["jazz", "Jazz"])
 
 
 @pytest.mark.parametrize(
@@ -85,7 +85,7 @@ def test_selection_applies_type_then_limit_then_market(catalog, selection, liste
 
 
 def test_the_trend_is_loaded_from_the_export_of_the_stored_extract(warehouse, catalog):
-    extract.extract_album_lengths(warehouse, catalog, ["blues"])
+    extract.extract_album_lengths(warehouse, catalog, ["jazz"])
     extract.export_album_lengths(warehouse)
     extract.load_yearly_trend(warehouse)
     trend = warehouse.open(tables.YEARLY_TREND).read()
@@ -94,7 +94,7 @@ def test_the_trend_is_loaded_from_the_export_of_the_stored_extract(warehouse, ca
 
 def test_published_files_are_plain_csv(warehouse, catalog):
     extract.publish_playlists(warehouse, catalog)
-    (folder,) = warehouse.open(tables.PLAYLIST_EXPORTS).paths(["blues.csv"])
+    (folder,) = warehouse.open(tables.PLAYLIST_EXPORTS).paths(["jazz.csv"])
     (path,) = Path(folder).glob("*.csv")
     assert b'\n1999,3000,"Live, ""Loud""",Rae\n' in path.read_bytes()
     with path.open(encoding="utf-8", newline="") as lines:
@@ -110,8 +110,8 @@ def test_publishing_again_replaces_only_the_named_exports(warehouse, catalog):
 
     extract.publish_playlists(warehouse, catalog)
     extract.publish_playlists(warehouse, catalog, ["solo"], Selection(market="GB"))
-    assert published() == [("blues", 0), ("blues", 3000), ("solo", 3000), ("solo", 4000)]
-    extract.publish_playlists(warehouse, catalog, ["blues"], Selection(market="nowhere"))
+    assert published() == [("jazz", 0), ("jazz", 3000), ("solo", 3000), ("solo", 4000)]
+    extract.publish_playlists(warehouse, catalog, ["jazz"], Selection(market="nowhere"))
     assert published() == [("solo", 3000), ("solo", 4000)]
 
 
@@ -137,9 +137,9 @@ def test_merging_documents_twice_keeps_the_latest_good_one_and_quarantines_the_r
 @pytest.mark.parametrize(
     ("names", "base"),
     [
-        (["Blue Sky", " BLUE  sky! ", "Blue Sky (Deluxe)", "Blue Sky - 2011 Remaster"], "bluesky"),
-        (["Blue [Expanded Edition]: Sky", "Blue: Sky: Anniversary Edition"], "bluesky"),
-        (["Blue Sky (Part 2)", "Blue Sky - Part 2 - Remastered"], "blueskypart2"),
+        (["Blue Sky", " BLUE  sky! ", "Blue Sky (Deluxe)", "Blue Sky - 2011 Remaster"], "jazzky"),
+        (["Blue [Expanded Edition]: Sky", "Blue: Sky: Anniversary Edition"], "jazzky"),
+        (["Blue Sky (Part 2)", "Blue Sky - Part 2 - Remastered"], "jazzkypart2"),
         ([None, "", "(Deluxe)", "..."], None),
     ],
 )
@@ -160,7 +160,7 @@ def test_reissues_are_found_by_title_or_by_tracks_and_nothing_else_is(spark):
         remastered = [*lengths(1), *(ms + random.randint(-150, 150) for ms in tracks), None, 0]
         variants = {
             uri: (f"Title {number}", "1990", RAE, tracks, (uri, None)),
-            f"deluxe{number}": (f"TITLE {number} (Deluxe)", "1990", RAE, lengths(9), (uri, "title")),
+            f"deluxe{number}": (f"TITLE{number} (Deluxe)", "1990", RAE, lengths(9), (uri, "title")),
             f"renamed{number}": (f"Renamed {number}", "2005", RAE, remastered, (uri, "tracks")),
             f"namesake{number}": (f"Title {number}", "1980", SOL, [180_000] * 12, None),
         }

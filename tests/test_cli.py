@@ -16,11 +16,12 @@ from tests.support import STATEMENTS, assert_same_rows, run_sql
 
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
-    assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.partition(":")[0] for line in lines] == list(QUERIES)
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
-def test_every_job_gets_all_its_required_arguments(spark, odd_dir, tmp_path, monkeypatch, capsys, name):
+def test_every_job_gets_all_its_arguments(spark, odd_dir, tmp_path, monkeypatch, capsys, name):
     job, calls = cli.JOBS[name], []
 
     @wraps(job)

@@ -62,13 +62,15 @@ def test_sketches_stay_small_and_count_returning_visitors_once(spark, warehouse)
 
 
 def test_heavy_visitors_are_all_found(spark, data_dir):
-    exact = f"""{HITS} SELECT month, user_id, count(*) AS n, sum(n) OVER (PARTITION BY month)::BIGINT
+    exact = f"""{HITS}
+        SELECT month, user_id, count(*) AS n, sum(n) OVER (PARTITION BY month)::BIGINT
         FROM hits WHERE user_id IS NOT NULL GROUP BY 1, 2"""
     found = {row[:2]: row[2:] for row in rows_of(QUERIES["heavy_visitors_approx"](spark, data_dir))}
     for month, user, hits, month_hits in rows_of(run_sql(data_dir, exact)):
         if (month, user) in found:
             assert hits >= 0.001 * month_hits
-            assert found.pop((month, user)) == (month_hits, pytest.approx(hits, abs=month_hits / 1000))
+            estimate = pytest.approx(hits, abs=0.001 * month_hits)
+            assert found.pop((month, user)) == (month_hits, estimate)
         else:
             assert hits < 0.002 * month_hits
     assert not found
@@ -82,7 +84,8 @@ def test_heavy_visitors_stand_out_among_more_users_than_the_sketch_holds(spark):
 
 
 def assert_quantiles_hold(result, lengths_by_year):
-    assert [row[:2] for row in result] == [(y, len(ls)) for y, ls in sorted(lengths_by_year.items())]
+    counts = sorted((year, len(lengths)) for year, lengths in lengths_by_year.items())
+    assert [row[:2] for row in result] == counts
     for year, _, *quantiles in result:
         lengths = np.array(lengths_by_year[year])
         for share, value in zip((0.1, 0.5, 0.9), quantiles, strict=True):

@@ -95,7 +95,7 @@ def test_timestamps_are_parsed_strictly_and_without_a_zone(check):
 
 
 def test_only_one_whole_json_object_is_accepted(check):
-    valid = [(' {"a": "\\u00e9", "extra": [1]}\n', ("é",)), ("{}", (None,)), ('{"A": "x"}', (None,))]
+    valid = [(' {"a": "\\u00e9", "b": [1]}\n', ("é",)), ("{}", (None,)), ('{"A": "x"}', (None,))]
     # Broken on purpose; made up for the test.
     invalid = ["", None, "null", "[{}]", "{} x", "{}}", "{}]", "{},{}", "{}{}", '{"a": "x",}']
     invalid += ['{"a": "x"', "{'a': 'x'}", '{"n": NaN}', '{"n": 01}', '{"n": "\\q"}', '{"n": "\t"}']
@@ -109,9 +109,9 @@ def test_slope_is_null_for_one_year_however_rows_are_spread(spark):
 
 
 def test_export_names_are_safe_and_distinct(spark):
-    names = ["blues_2021", "", "a/b", "a%2Fb", "a b", "a+b", "x" * 400, "x" * 401]
+    names = ["jazz_mix", "", "a/b", "a%2Fb", "a b", "a+b", "x" * 400, "x" * 401]
     rows = frame(spark, "name string", [(name,) for name in names])
     files = dict(rows_of(rows.select("name", export_name("name"))))
-    assert files["blues_2021"] == "blues_2021.csv"
+    assert files["jazz_mix"] == "jazz_mix.csv"
     assert len(set(files.values())) == len(names)
     assert all(len(name) < 200 and "/" not in name for name in files.values())

@@ -57,7 +57,8 @@ def test_rating_forecast_beats_the_last_rating_without_seeing_the_future(spark,
     assert errors.predicted_rating < errors.last_rating
 
     past = working_years(read_raw(spark, data_dir, "actor_films").where("year < 1978"))
-    assert_same_rows(forecast_ratings(past, 1978).drop("actual_rating"), result.drop("actual_rating"))
+    blind = forecast_ratings(past, 1978)
+    assert_same_rows(blind.drop("actual_rating"), result.drop("actual_rating"))
 
 
 def test_rating_forecast_without_examples_is_the_career_mean(spark):

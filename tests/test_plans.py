@@ -75,7 +75,7 @@ def test_reports_scan_each_table_once_and_stay_in_the_jvm(spark, odd_dir, name,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", " ".join(plan))
 
 
-def test_a_yearly_step_filters_at_the_scan_and_shuffles_the_snapshot_once(spark, odd_dir, configure):
+def test_a_step_filters_at_the_scan_and_shuffles_the_snapshot_once(spark, odd_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     previous = frame(spark, ACTORS.columns, [("Ann", "a1", 1977)])
     step = SNAPSHOTS.step(previous, read_raw(spark, odd_dir, "actor_films"), 1978)
@@ -113,7 +113,8 @@ def test_group_limits_apply_before_the_shuffle(spark, odd_dir, name):
 
 def test_a_lookup_between_two_groupings_splits_its_hot_key(spark, as_if_large):
     number = F.col("id")
-    rows = spark.range(60_000, numPartitions=8).withColumn("k", F.when(number % 3 > 0, number).otherwise(0))
+    key = F.when(number % 3 > 0, number).otherwise(0)
+    rows = spark.range(60_000, numPartitions=8).withColumn("k", key)
     totals = rows.groupBy("k").agg(F.sum(number).alias("total"))
     shares = join_lookup(rows, totals, ["k"]).groupBy("k").agg(F.max(number / F.col("total")))
     assert count(executed_plan(shares), "SortMergeJoin(skew=true)") == 1

@@ -12,7 +12,7 @@ ROWS_WITHOUT_INPUT = {"album_length_regression": 1, "traffic_tables_resumable_ru
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The result of each selected case. Small jobs leave most cores idle, so they run side by side."""
+    """Each selected case's result. Small jobs leave most cores idle, so they run side by side."""
 
     def run(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()

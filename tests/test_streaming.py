@@ -27,7 +27,8 @@ CASES = {
         [
             (
                 hosts.TOO_LATE_EVENTS,
-                "FROM web_events WHERE host IS NOT NULL AND received_at::DATE > event_time::DATE + 2",
+                "FROM web_events"
+                " WHERE host IS NOT NULL AND received_at::DATE > event_time::DATE + 2",
             )
         ],
     ),
@@ -128,8 +129,8 @@ def test_a_late_credit_splits_a_version_and_rewrites_one_bucket(spark, tmp_path)
 
 def test_a_new_month_pads_the_month_before_to_its_end(warehouse):
     first, second = datetime(2023, 2, 2), datetime(2023, 4, 1)
-    batches = [(n, [(1, 1, "a.test", time, "/", time)]) for n, time in enumerate([first, second, first])]
-    feed(warehouse, hosts.HOST_MONTHS_JOB, *batches)
+    batches = [[(1, 1, "a.test", time, "/", time)] for time in (first, second, first)]
+    feed(warehouse, hosts.HOST_MONTHS_JOB, *enumerate(batches))
     assert rows_of(warehouse.open(hosts.LIVE_HOST_MONTHS).read()) == [
         (date(2023, 2, 1), "a.test", [0, 2] + [0] * 26, [0, 1] + [0] * 26, date(2023, 2, 28)),
         (date(2023, 4, 1), "a.test", [1], [1], date(2023, 4, 1)),

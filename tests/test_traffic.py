@@ -69,7 +69,8 @@ def test_date_lists_hold_each_day_once(events, devices):
 def test_date_lists_survive_block_edges_and_dates_before_1970(spark, devices):
     days = [date.fromordinal(date(1970, 1, 1).toordinal() + n) for n in (-65, -64, -1, 0, 63, 64)]
     times = [(1, 1, "a.test", datetime(day.year, day.month, day.day)) for day in days]
-    assert rows_of(browser_lists(frame(spark, "web_events", times), devices)) == [("1", "Fox", days)]
+    lists = browser_lists(frame(spark, "web_events", times), devices)
+    assert rows_of(lists) == [("1", "Fox", days)]
 
 
 def test_masks_merge_browsers_while_summed_weights_carry(events, devices):
@@ -109,7 +110,7 @@ def test_array_steps_equal_the_backfills(spark, odd_dir, day):
         assert_same_rows(layout.step(previous, daily, day), layout.backfill(daily, day))
 
 
-def test_a_stopped_run_resumes_and_a_day_can_be_loaded_again(warehouse, events, devices, monkeypatch):
+def test_a_stopped_run_resumes_and_a_day_can_be_reloaded(warehouse, events, devices, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -156,7 +157,7 @@ def test_repairs_add_late_hits_but_not_known_visitors(warehouse, events):
     assert warehouse.open(HOST_MONTHS).paths([FEB_1]) == february
 
 
-def test_a_batch_of_date_lists_may_come_twice_but_not_with_repeated_keys(warehouse, events, devices):
+def test_a_batch_of_lists_may_come_twice_but_not_with_repeated_keys(warehouse, events, devices):
     stored = browser_lists(events_through(events, JAN_30), devices)
     batch = browser_lists(events_after(events, JAN_30), devices)
     for lists in (stored, batch, batch):
@@ -168,7 +169,10 @@ def test_a_batch_of_date_lists_may_come_twice_but_not_with_repeated_keys(warehou
 
 def test_staged_lines_are_stored_once_with_raw_text_in_quarantine(spark, warehouse):
     # The second line is broken on purpose; made up for the test.
-    lines = [(1, " 007", "", "h", "2023-01-30T01:02:03"), (2, " 1e3", "1", "h", "2023-01-30 00:00:00")]
+    lines = [
+        (1, " 007", "", "h", "2023-01-30T01:02:03"),
+        (2, " 1e3", "1", "h", "2023-01-30 00:00:00"),
+    ]
     for _ in range(2):
         staging.load_staged_events(warehouse, frame(spark, "staged_events", lines))
     typed = (1, 7, None, "h", datetime(2023, 1, 30, 1, 2, 3), JAN_30)

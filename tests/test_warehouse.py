@@ -67,7 +67,7 @@ def test_a_load_cannot_skip_a_period(grades):
         ("k bigint, grade string, year int", [(2, "a", 2001)], "lack k int"),
     ],
 )
-def test_a_refused_load_leaves_the_table_as_it_was(spark, warehouse, grades, columns, rows, problem):
+def test_a_refused_load_leaves_the_table_intact(spark, warehouse, grades, columns, rows, problem):
     with pytest.raises(ConstraintError, match=problem):
         grades.overwrite(frame(spark, columns, rows), progress=date(2002, 1, 1))
     reopened = warehouse.open(GRADES)
