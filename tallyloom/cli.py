@@ -1,9 +1,10 @@
-"""The command line: one subcommand per batch job, plus ``stream``, ``query`` and ``list``.
+"""The command line: one subcommand per batch job, plus ``stream``, ``query`` and ``table``.
 
 A job's options come from its function's parameters, so the two cannot drift apart.
 """
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -21,14 +22,15 @@ from tallyloom.plans.events import daily_run, staging
 from tallyloom.plans.hosts import loads as hosts
 from tallyloom.plans.hosts import visitors
 from tallyloom.plans.users import loads as users
-from tallyloom.registry import QUERIES
+from tallyloom.registry import QUERIES, TABLES
 from tallyloom.session import build_session
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from tallyloom.streaming.actors import ACTOR_HISTORY_JOB
 from tallyloom.streaming.albums import ALBUM_LENGTHS_JOB
-from tallyloom.streaming.events import EVENT_LANDING_JOB, LANDED_EVENTS
+from tallyloom.streaming.events import EVENT_LANDING_JOB
 from tallyloom.streaming.hosts import HOST_DAYS_JOB, HOST_MONTHS_JOB
+from tallyloom.streaming.tables import LANDED_EVENTS
 from tallyloom.streaming.users import DATE_LIST_JOB_NAME, date_list_job
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
@@ -142,6 +144,13 @@ def build_parser() -> ArgumentParser:
     _add_warehouse(stream)
     stream.set_defaults(run=_run_stream)
 
+    table = commands.add_parser("table", help="Describe, read or compact a stored table.")
+    table.add_argument("action", choices=("status", "read", "compact"))
+    table.add_argument("name", choices=TABLES, metavar="NAME")
+    _add_warehouse(table)
+    _add_output(table)
+    table.set_defaults(run=_run_table)
+
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         _add_job_options(command, inspect.signature(job))
@@ -205,6 +214,22 @@ def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFram
     return job(**arguments)
 
 
+def _run_table(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    table = Warehouse(spark, options.warehouse).open(TABLES[options.name])
+    if options.action == "read":
+        return table.read()
+    if options.action == "compact":
+        table.compact()
+    status = {
+        "progress": table.progress,
+        "partitions": table.partitions(),
+        "current": table.paths(),
+        "superseded": table.superseded_paths(),
+    }
+    print(json.dumps(status, indent=2, default=str))
+    return None
+
+
 def _run_stream(spark: SparkSession, options: Namespace) -> None:
     if options.name in STREAMS:
         job = STREAMS[options.name]

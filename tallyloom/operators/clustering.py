@@ -34,7 +34,7 @@ def fit_segments(
     """Improve the ``initial`` segments, numbered from 0, by Lloyd's algorithm.
 
     ``points`` has ``ones``, the positions below ``width`` at which a vector is 1, and ``weight``.
-    It is scanned once per round, so it should be stored. Rounds go on until at most ``tolerance``
+    It is scanned once per pass, so it should be stored. Passes go on until at most ``tolerance``
     of the weight is nearer to another segment's mean than to its own. A segment without points is
     restarted at the point that fits worst.
     """

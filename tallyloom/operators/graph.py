@@ -1,8 +1,8 @@
 """Iterative algorithms on *memberships*: rows that tie a member to something it shares.
 
 Members are linked when they share a device, an album or a film. The links are never listed, since
-one shared thing with n members would give n² of them; values travel through it instead. Each round
-is written to the shared scratch folder, so plans stay short and a lost executor costs one round.
+one shared thing with n members would give n² of them; values travel through it instead. Each pass
+is written to the shared checkpoint folder, so plans stay short and a lost executor costs one pass.
 """
 
 from collections.abc import Iterator
@@ -38,10 +38,10 @@ def _with_leader(pairs: DataFrame) -> DataFrame:
 def connected_components(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Label every linked member with a ``component``, which is one of that component's members.
 
-    Members without a link get no row. Each round merges every node into the node of lowest hash
+    Members without a link get no row. Each pass merges every node into the node of lowest hash
     that some task can see it connected to. Even if a task saw only single links, that would shrink
     any graph by a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020), so long chains take logarithmically many rounds at worst.
+    component analysis", 2020), so long chains take logarithmically many passes at worst.
     """
     starred = _with_leader(_memberships(rows, member, shared))
     edges = materialize(_distinct_edges(starred, "member", "leader"))
@@ -97,8 +97,8 @@ def _lowest_connected(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_seeds(rows: DataFrame, member: str, shared: str, seeds: DataFrame) -> DataFrame:
     """Every member reachable from ``seeds``, with the fewest ``hops`` and the ``seed`` that near.
 
-    Ties go to the smallest seed. This is a breadth-first search from all seeds at once, one round
-    per hop. Links run both ways, so a round can only meet members of the last two rounds again.
+    Ties go to the smallest seed. This is a breadth-first search from all seeds at once, one pass
+    per hop. Links run both ways, so a pass can only meet members of the last two passes again.
     """
     pairs = materialize(_with_leader(_memberships(rows, member, shared)).drop("leader"))
     start = seeds.select(F.col(member).alias("member"), F.col(member).alias("seed")).distinct()
@@ -129,7 +129,7 @@ def page_rank(
     jump probability, which bounds just that.
 
     The eigenvalues of this walk lie between 0 and 1, so Chebyshev acceleration applies. It needs
-    about a fifth of the rounds of plain power iteration. The neighbour lists are partitioned once
+    about a fifth of the passes of plain power iteration. The neighbour lists are partitioned once
     and stay where they are; only scores are shuffled.
     """
     pairs = materialize(_memberships(rows, member, shared).distinct())
@@ -200,7 +200,7 @@ def _send(scores: DataFrame, neighbour_lists: DataFrame) -> DataFrame:
 
 
 def _chebyshev_weights(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
-    """Per round, the weights of the last step and of the residual, for eigenvalues in a range."""
+    """Per pass, the weights of the last step and of the residual, for eigenvalues in a range."""
     centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
     yield 0.0, 1 / centre
     gain = 2 / centre

@@ -181,6 +181,12 @@ class StoredTable:
             folders[value] = folders.get(value, []) + added
         self._commit(folders, progress)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        scattered = [value for value, paths in self._head.folders.items() if len(paths) > 1]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def upsert(self, rows: DataFrame, **on_conflict: Sequence[str] | bool) -> DataFrame:
         """Merge rows in by key, with the options of :func:`tallyloom.operators.merge.upsert`.
 

@@ -1,7 +1,5 @@
 """Keeping the actor history current from film credits that arrive in any order of years."""
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
 from tallyloom.plans.actors.model import (
@@ -12,20 +10,8 @@ from tallyloom.plans.actors.model import (
     working_years,
     year_span,
 )
-from tallyloom.plans.actors.tables import ACTOR_HISTORY
-from tallyloom.sources.warehouse import Table
 from tallyloom.streaming.runner import Batch, StreamJob
-
-LIVE_WORKING_YEARS = Table(
-    "live_actor_years",
-    "actor string, actorid string, year int, n_films bigint, n_ratings bigint, rating_sum double,"
-    " total_votes bigint",
-    key=(*ACTOR, "year"),
-    bucket_by=ACTOR,
-)
-LIVE_ACTOR_HISTORY = replace(
-    ACTOR_HISTORY, name="live_actor_history", partition_by=None, bucket_by=ACTOR
-)
+from tallyloom.streaming.tables import LIVE_ACTOR_HISTORY, LIVE_WORKING_YEARS
 
 
 def update_actor_history(batch: Batch) -> None:
@@ -48,12 +34,9 @@ def update_actor_history(batch: Batch) -> None:
         )
         years.replace_partitions(sums, touched, progress=batch.number)
 
-    any_version = history.read().select("current_year").first()
-    stored_year = any_version and any_version.current_year
-    _, year = year_span(credits)
-    if stored_year is not None and (year is None or year <= stored_year):
-        year = stored_year
-    else:
+    stored_years = [row.current_year for row in history.read().select("current_year").take(1)]
+    year = max({*stored_years, year_span(credits)[1]} - {None}, default=None)
+    if year not in stored_years:
         touched += history.partitions()
     sums = batch.warehouse.open(LIVE_WORKING_YEARS).read(touched)
     history.replace_partitions(history_as_of(sums, year), touched, progress=batch.number)

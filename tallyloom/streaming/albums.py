@@ -1,25 +1,13 @@
 """Keeping album lengths current as album responses land, in whatever order they were fetched."""
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.albums.model import album_facts
 from tallyloom.plans.albums.responses import ALBUM, RECENCY, is_good, parse_responses
-from tallyloom.plans.albums.tables import BAD_RESPONSES
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.warehouse import Table
 from tallyloom.streaming.runner import Batch, StreamJob
-
-LIVE_ALBUM_LENGTHS = Table(
-    "live_album_lengths",
-    "album_uri string, fetched_at timestamp_ntz, response_id bigint, year_released string,"
-    " album_length bigint, album_name string, artist string",
-    key=("album_uri",),
-    bucket_by=("album_uri",),
-)
-LIVE_BAD_RESPONSES = replace(BAD_RESPONSES, name="live_bad_responses", partition_by=None)
+from tallyloom.streaming.tables import LIVE_ALBUM_LENGTHS, LIVE_BAD_RESPONSES
 
 
 def update_album_lengths(batch: Batch) -> None:

@@ -3,14 +3,8 @@
 from pyspark.sql import functions as F
 
 from tallyloom.plans.events.model import EVENT_DATE, event_date
-from tallyloom.sources.raw import SCHEMAS
-from tallyloom.sources.warehouse import Table
 from tallyloom.streaming.runner import Batch, StreamJob
-
-LANDED_EVENTS = Table(
-    "landed_events", f"{SCHEMAS['web_events']}, event_date date", partition_by="event_date"
-)
-UNDATED_EVENTS = Table("undated_events", SCHEMAS["web_events"])
+from tallyloom.streaming.tables import LANDED_EVENTS, UNDATED_EVENTS
 
 # Rows that agree in these columns, nulls included, are copies of one event.
 EVENT_IDENTITY = ("user_id", "device_id", "host", "event_time", "url")
@@ -25,7 +19,7 @@ def land_events(batch: Batch) -> None:
     batch.append(UNDATED_EVENTS, batch.rows.where(~dated))
     if table := batch.pending(LANDED_EVENTS):
         arrivals = batch.rows.where(dated).withColumn(EVENT_DATE, event_date())
-        landed = table.read(table.partitions_of(arrivals))
+        landed = batch.candidates(table.read(table.partitions_of(arrivals)), EVENT_IDENTITY)
         events = arrivals.groupBy(*EVENT_IDENTITY, EVENT_DATE).agg(
             F.min("received_at").alias("received_at")
         )

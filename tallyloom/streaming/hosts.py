@@ -5,8 +5,8 @@ visitors it has seen per host and day, and a batch adds only the visitors that a
 is written last, so a batch that is replayed half-way finds the same visitors new again.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,85 +14,67 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.events.model import days_late, event_date
 from tallyloom.plans.hosts.model import HITS, MONTHS, VISITORS, hits
-from tallyloom.plans.hosts.tables import HOST_MONTHS
-from tallyloom.sources.raw import SCHEMAS
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.warehouse import StoredTable
 from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.tables import (
+    HOST_DAY_VISITORS,
+    HOST_MONTH_VISITORS,
+    LIVE_HOST_DAYS,
+    LIVE_HOST_MONTHS,
+    TOO_LATE_EVENTS,
+)
 
 # A day is closed to events that are received more than this many days after it.
 DAYS_OPEN = 2
 
-HOST_DAYS = Table(
-    "live_host_days",
-    "month_start date, host string, date date, hits bigint, unique_visitors bigint",
-    key=("month_start", "host", "date"),
-    partition_by="month_start",
-)
-TOO_LATE_EVENTS = Table("too_late_events", SCHEMAS["web_events"])
-LIVE_HOST_MONTHS = replace(HOST_MONTHS, name="live_host_months")
-
-_VISIT = ["host", "date", "user_id"]
-SEEN_BY_DAYS = Table(
-    "live_host_days_visitors", "host string, date date, user_id bigint", partition_by="date"
-)
-SEEN_BY_MONTHS = replace(SEEN_BY_DAYS, name="live_host_months_visitors")
-
 
 def update_host_days(batch: Batch) -> None:
     """Add the batch to the daily counts, and set aside the events whose day is closed."""
     too_late = days_late() > DAYS_OPEN
     batch.append(TOO_LATE_EVENTS, hits(batch.rows).where(too_late))
-
-    def add(increments: DataFrame, months: set[date], _last_day: date) -> None:
-        if table := batch.pending(HOST_DAYS):
-            added = increments.withColumnRenamed(HITS, "hits")
+    if not (seen := batch.pending(HOST_DAY_VISITORS)):
+        return
+    with _increments(batch, batch.rows.where(~too_late), seen) as (added, days):
+        if table := batch.pending(LIVE_HOST_DAYS):
+            incoming = added.withColumn("month_start", F.trunc("date", "month"))
             counts = (
-                table.read(months)
-                .unionByName(added.withColumn("month_start", F.trunc("date", "month")))
-                .groupBy(*HOST_DAYS.key)
+                table.read(_months(days))
+                .unionByName(incoming.withColumnRenamed(HITS, "hits"))
+                .groupBy(*LIVE_HOST_DAYS.key)
                 .agg(F.sum("hits").alias("hits"), F.sum(VISITORS).alias(VISITORS))
             )
-            table.replace_partitions(counts, months, progress=batch.number)
-
-    _count_once(batch, batch.rows.where(~too_late), SEEN_BY_DAYS, add)
+            table.replace_partitions(counts, _months(days), progress=batch.number)
 
 
 def update_host_months(batch: Batch) -> None:
     """Add the batch to the monthly arrays, however late its events are."""
-
-    def add(increments: DataFrame, months: set[date], last_day: date) -> None:
-        if table := batch.pending(LIVE_HOST_MONTHS):
+    if not (seen := batch.pending(HOST_MONTH_VISITORS)):
+        return
+    with _increments(batch, batch.rows, seen) as (added, days):
+        if days and (table := batch.pending(LIVE_HOST_MONTHS)):
             # The latest stored month may have to be padded even if the batch has no hit in it.
-            touched = months | set(table.partitions()[-1:])
-            arrays = MONTHS.add(table.read(touched), increments, last_day)
+            touched = _months(days + table.partitions()[-1:])
+            arrays = MONTHS.add(table.read(touched), added, max(days + seen.partitions()))
             table.replace_partitions(arrays, touched, progress=batch.number)
 
-    _count_once(batch, batch.rows, SEEN_BY_MONTHS, add)
 
+def _months(days: list[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}
 
-def _count_once(
-    batch: Batch,
-    events: DataFrame,
-    seen_table: Table,
-    add: Callable[[DataFrame, set[date], date], None],
-) -> None:
-    """Call ``add`` with the hits and new visitors per host and day, then remember those visitors.
 
-    ``add`` also gets the months of those days, and the last day of any batch so far.
-    """
-    if not (seen := batch.pending(seen_table)):
-        return
+@contextmanager
+def _increments(
+    batch: Batch, events: DataFrame, seen: StoredTable
+) -> Iterator[tuple[DataFrame, list[date]]]:
+    """Yield the hits and new visitors per host and day, and those days; then store the visitors."""
     dated = hits(events).withColumn("date", event_date())
-    if not (days := seen.partitions_of(dated)):
-        return
-    known = seen.read(days).withColumn("known", F.lit(True))
+    days, visit = seen.partitions_of(dated), ["host", "date", "user_id"]
+    known = batch.candidates(seen.read(days), ["host", "user_id"]).withColumn("known", F.lit(True))
     is_new = F.col("user_id").isNotNull() & F.col("known").isNull()
-    with cached(dated.groupBy(*_VISIT).count().join(known, _VISIT, "left")) as visits:
-        increments = visits.groupBy("host", "date").agg(
-            F.sum("count").alias(HITS), F.count_if(is_new).alias(VISITORS)
-        )
-        add(increments, {day.replace(day=1) for day in days}, max(days + seen.partitions()))
+    with cached(dated.groupBy(*visit).count().join(known, visit, "left")) as visits:
+        counts = F.sum("count").alias(HITS), F.count_if(is_new).alias(VISITORS)
+        yield visits.groupBy("host", "date").agg(*counts), days
         seen.append(visits.where(is_new), progress=batch.number)
 
 

@@ -1,6 +1,6 @@
 """Starting, resuming and replaying streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ from tallyloom.sources.raw import stream_raw
 from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.warehouse import StoredTable, Table, Warehouse
 
+# The largest batch whose 8-byte hashes are broadcast.
+BROADCAST_ROWS = 2_000_000
+
 # Small row groups let many tasks share a delivery that consists of few files.
 _ROW_GROUP_BYTES = 4 << 20
 
@@ -39,6 +42,18 @@ class Batch:
         if stored := self.pending(table):
             stored.append(rows, progress=self.number)
 
+    def candidates(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Narrow stored rows down to those that may equal a row of this batch in ``columns``.
+
+        A small batch sends its hashes to the scan, so that a join with it need not shuffle all
+        that is stored. For a larger batch nothing is narrowed, and the join does all the work.
+        """
+        if self.rows.count() > BROADCAST_ROWS:
+            return stored
+        digest = F.xxhash64(*columns)
+        hashes = F.broadcast(self.rows.select(digest.alias("_digest")).distinct())
+        return stored.join(hashes, digest == F.col("_digest"), "left_semi")
+
 
 @dataclass(frozen=True)
 class StreamJob:

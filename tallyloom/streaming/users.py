@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from tallyloom.operators.merge import upsert
 from tallyloom.plans.users.model import BROWSER_LISTS, DATES, browser_lists
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.warehouse import Table
 from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.tables import LIVE_DATE_LISTS
 
 DATE_LIST_JOB_NAME = "user_date_lists"
 
-LIVE_DATE_LISTS = Table(
-    "live_user_date_lists",
-    "user_id string, browser_type string, device_activity_datelist array<date>, last_active date",
-    key=BROWSER_LISTS.keys,
-    bucket_by=BROWSER_LISTS.keys,
-)
-
 
 def update_date_lists(batch: Batch, devices: DataFrame) -> None:
     """Merge the batch's active dates into the stored lists; a late date takes its sorted place."""

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import json
 import shutil
 from datetime import date
 from functools import wraps
@@ -46,6 +47,11 @@ def test_jobs_continue_from_one_another(warehouse, odd_dir, capsys):
     assert "loaded through 2023-01-03" in capsys.readouterr().err
     assert_same_rows(warehouse.open(HOST_ARRAYS).read(), run_sql(odd_dir, HOST_HITS_DAILY_LOAD))
 
+    assert cli.main(["table", "status", HOST_ARRAYS.name, *where[2:]]) == 0
+    status = json.loads(capsys.readouterr().out)
+    assert status["progress"] == "2023-01-03"
+    assert len(status["current"]) == len(status["superseded"]) == 1
+
 
 def test_a_daily_load_can_read_the_events_that_a_stream_landed(warehouse, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"

@@ -26,24 +26,24 @@ def brute_force_groups(usage):
     return sorted((u, min(users), len(users), len(ds)) for users, ds in groups for u in users)
 
 
-@pytest.mark.parametrize(("batch_size", "most_rounds"), [(5, 15), (10_000, 1)])
-def test_identity_groups_follow_long_chains_in_few_rounds(
-    spark, sample_dir, monkeypatch, configure, batch_size, most_rounds
+@pytest.mark.parametrize(("batch_size", "most_passes"), [(5, 15), (10_000, 1)])
+def test_identity_groups_follow_long_chains_in_few_passes(
+    spark, sample_dir, monkeypatch, configure, batch_size, most_passes
 ):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)})
     chain = [(user, -user - step) for user in range(1, 600) for step in (0, 1)]
     odd = [(-5, None), (None, -1), (-(2**63), 0), (2**63 - 1, 0), (2**63 - 1, 0), (None, 0)]
     usage = read_raw(spark, sample_dir, "web_events").select("user_id", "device_id")
     usage = usage.union(frame(spark, "user_id bigint, device_id bigint", chain + odd))
-    rounds, contract = [], graph._lowest_connected
+    passes, merge = [], graph._lowest_connected
 
     def counted(edges, seed):
-        rounds.append(seed)
-        return contract(edges, seed)
+        passes.append(seed)
+        return merge(edges, seed)
 
     monkeypatch.setattr(graph, "_lowest_connected", counted)
     assert rows_of(identity_groups(usage)) == brute_force_groups(rows_of(usage))
-    assert len(rounds) <= most_rounds
+    assert len(passes) <= most_passes
 
 
 def test_the_nearest_seed_wins_and_the_smallest_on_ties(spark):

@@ -10,37 +10,37 @@ from pyspark.errors import StreamingQueryException
 from tallyloom.errors import LoadOrderError
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import StoredTable, Warehouse
-from tallyloom.streaming import actors, albums, events, hosts, sql, users
+from tallyloom.streaming import actors, albums, events, hosts, runner, sql, tables, users
 from tallyloom.streaming.runner import Batch
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 # Per job: its table, what that holds in the end, and each side table with what it holds.
 CASES = {
     "event_landing": (
-        events.LANDED_EVENTS,
+        tables.LANDED_EVENTS,
         f"SELECT * EXCLUDE (received_at) FROM ({sql.STREAM_EVENT_DEDUP})",
-        [(events.UNDATED_EVENTS, "FROM web_events WHERE event_time IS NULL")],
+        [(tables.UNDATED_EVENTS, "FROM web_events WHERE event_time IS NULL")],
     ),
     "host_days": (
-        hosts.HOST_DAYS,
+        tables.LIVE_HOST_DAYS,
         sql.STREAM_HOST_DAILY_METRICS,
         [
             (
-                hosts.TOO_LATE_EVENTS,
+                tables.TOO_LATE_EVENTS,
                 "FROM web_events"
                 " WHERE host IS NOT NULL AND received_at::DATE > event_time::DATE + 2",
             )
         ],
     ),
-    "host_months": (hosts.LIVE_HOST_MONTHS, sql.STREAM_HOST_MONTHLY_ARRAYS, []),
-    "user_date_lists": (users.LIVE_DATE_LISTS, sql.STREAM_USER_DATELISTS, []),
-    "actor_history": (actors.LIVE_ACTOR_HISTORY, sql.STREAM_ACTOR_HISTORY, []),
+    "host_months": (tables.LIVE_HOST_MONTHS, sql.STREAM_HOST_MONTHLY_ARRAYS, []),
+    "user_date_lists": (tables.LIVE_DATE_LISTS, sql.STREAM_USER_DATELISTS, []),
+    "actor_history": (tables.LIVE_ACTOR_HISTORY, sql.STREAM_ACTOR_HISTORY, []),
     "album_lengths": (
-        albums.LIVE_ALBUM_LENGTHS,
+        tables.LIVE_ALBUM_LENGTHS,
         sql.STREAM_ALBUM_LENGTHS,
         [
             (
-                albums.LIVE_BAD_RESPONSES,
+                tables.LIVE_BAD_RESPONSES,
                 f"{sql.FROM_RESPONSES} SELECT response_id, body FROM judged"
                 " WHERE endpoint = 'album' AND NOT good",
             )
@@ -116,7 +116,7 @@ def test_an_empty_first_batch_leaves_an_empty_table(warehouse, jobs, name):
 def test_a_late_credit_splits_a_version_and_rewrites_one_bucket(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), buckets=4)
     others = [(f"Other {n}", "o", "Film", 2004, 1, 5.0) for n in range(20)]
-    job, table = actors.ACTOR_HISTORY_JOB, actors.LIVE_ACTOR_HISTORY
+    job, table = actors.ACTOR_HISTORY_JOB, tables.LIVE_ACTOR_HISTORY
     feed(warehouse, job, (0, [("Ann", "a1", "One", 2000, 1, 9.0)]), (1, others))
     before = warehouse.open(table).paths()
     feed(warehouse, job, (2, [("Ann", "a1", "Two", 2002, 1, None)]))
@@ -131,12 +131,25 @@ def test_a_new_month_pads_the_month_before_to_its_end(warehouse):
     first, second = datetime(2023, 2, 2), datetime(2023, 4, 1)
     batches = [[(1, 1, "a.test", time, "/", time)] for time in (first, second, first)]
     feed(warehouse, hosts.HOST_MONTHS_JOB, *enumerate(batches))
-    assert rows_of(warehouse.open(hosts.LIVE_HOST_MONTHS).read()) == [
+    assert rows_of(warehouse.open(tables.LIVE_HOST_MONTHS).read()) == [
         (date(2023, 2, 1), "a.test", [0, 2] + [0] * 26, [0, 1] + [0] * 26, date(2023, 2, 28)),
         (date(2023, 4, 1), "a.test", [1], [1], date(2023, 4, 1)),
     ]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_copy_is_dropped_whether_or_not_its_batch_is_broadcast(
+    warehouse, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(runner, "BROADCAST_ROWS", broadcast_rows)
+    time, resent = datetime(2023, 1, 1), datetime(2024, 1, 1)
+    event, mirrored = (1, None, None, time, None), (None, 1, None, time, None)
+    batches = [[(*event, time)], [(*event, resent), (*mirrored, resent)]]
+    feed(warehouse, events.EVENT_LANDING_JOB, *enumerate(batches))
+    landed = warehouse.open(tables.LANDED_EVENTS).read([time.date()]).drop("event_date")
+    assert rows_of(landed) == [(*event, time), (*mirrored, resent)]
+
+
 def test_lost_progress_is_refused_rather_than_skipping_batches(warehouse):
     feed(warehouse, events.EVENT_LANDING_JOB, (5, []))
     with pytest.raises(LoadOrderError, match="holds batch 5"):

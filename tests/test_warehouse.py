@@ -100,6 +100,16 @@ def test_only_tables_without_a_key_can_be_appended_to(spark, warehouse):
         warehouse.open(GRADES).append(rows)
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("year", 2), (None, 1)])
+def test_compaction_keeps_rows_and_progress(spark, warehouse, partition_by, folders):
+    log = warehouse.open(Table("log", COLUMNS, partition_by=partition_by))
+    for batch, rows in enumerate([ROWS, ROWS[:1]]):
+        log.append(frame(spark, COLUMNS, rows), progress=batch)
+    log.compact()
+    assert (len(log.paths()), log.progress) == (folders, 1)
+    assert rows_of(log.read()) == [ROWS[0], *ROWS]
+
+
 @pytest.mark.parametrize("file_format", ["json", "orc"])
 def test_nested_raw_tables_read_the_same_in_every_format(spark, odd_dir, tmp_path, file_format):
     albums = read_raw(spark, odd_dir, "albums")
