@@ -12,6 +12,7 @@ read the rows it is replacing. Nothing is overwritten in place or deleted.
 """
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as with_changes
@@ -33,6 +34,7 @@ from tallyloom.sources.scratch import scratch_folder
 DEFAULT_BUCKETS = 8
 _BUCKET = "bucket"
 _WHOLE_TABLE = ""
+_GLOB_SYNTAX = re.compile(r"[\[\]{}*?]")
 _PARSERS = {"int": int, "date": date.fromisoformat, "string": str}
 
 Partition = Period | str
@@ -212,8 +214,9 @@ class StoredTable:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return spark.range(1).select(*nulls).limit(0)
         reader = spark.read.format(self.table.file_format).schema(schema)
-        scan = reader.options(basePath=self.folder.uri, **self.table.options).load(paths)
-        return scan.select(*schema.names)
+        reader = reader.options(basePath=self.folder.uri, **self.table.options)
+        literal_paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", path) for path in paths]
+        return reader.load(literal_paths).select(*schema.names)
 
     def _checked(self, rows: DataFrame, schema: StructType) -> DataFrame:
         declared = [(column.name, column.dataType.simpleString()) for column in schema]

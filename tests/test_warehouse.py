@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.errors import ConcurrentWriteError, ConstraintError, LoadOrderError, TallyloomError
 from tallyloom.sources import scratch
 from tallyloom.sources.raw import read_raw
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.warehouse import Table, Warehouse
 from tests.support import assert_same_rows, frame, rows_of
 
 COLUMNS = "k int, grade string, year int"
@@ -52,6 +52,12 @@ def test_an_empty_snapshot_replaces_the_old_one_and_counts_as_stored(spark, grad
     assert grades.snapshot_before(2002).count() == 0
 
 
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    table = Warehouse(spark, f"file://{tmp_path}/my tables [1]/").open(GRADES)
+    table.overwrite(frame(spark, COLUMNS, ROWS))
+    assert rows_of(table.read()) == ROWS
+
+
 def test_a_load_cannot_skip_a_period(grades):
     assert grades.snapshot_before(2000).count() == 0
     with pytest.raises(LoadOrderError, match="no snapshot of 2002"):
