@@ -5,6 +5,7 @@ A job's options come from its function's parameters, so the two cannot drift apa
 
 import inspect
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -99,6 +100,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     **dict.fromkeys(("year", "first_year", "last_year", "last_delivery", "delivered_after"), _YEAR),
     **dict.fromkeys(("day", "first_day", "last_day", "received_since"), _DAY),
+    "max_loads": {"type": int, "metavar": "N"},
     "names": {"nargs": "+", "metavar": "PLAYLIST"},
 }
 
@@ -110,6 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     try:
         result = options.run(build_session(f"tallyloom {options.command}"), options)
     except TallyloomError as error:

@@ -1,5 +1,9 @@
 """Jobs that store the yearly actor snapshots and their history. Each can be run again safely."""
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,19 +97,28 @@ def loaded_years(warehouse: Warehouse) -> list[int]:
     return [year for year in warehouse.open(ACTOR_HISTORY).partitions() if year in with_snapshot]
 
 
-def run_yearly(warehouse: Warehouse, credits: DataFrame, last_year: int) -> None:
+def run_yearly(
+    warehouse: Warehouse, credits: DataFrame, last_year: int, max_loads: int | None = None
+) -> None:
     """Load both actor tables year by year through ``last_year``, resuming from what is stored.
 
-    An empty warehouse starts with the first year of the credits. A table that already has a year
-    does not load it again, so a run that stopped between the two tables goes on with the second.
+    An empty warehouse starts with the first year of the credits. The run stops early once it has
+    stored ``max_loads`` tables. A table that already has a year does not load it again, so however
+    a run ended, the next one goes on with the first table that is missing.
     """
+    for load in islice(_pending_loads(warehouse, credits, last_year), max_loads):
+        load()
+
+
+def _pending_loads(
+    warehouse: Warehouse, credits: DataFrame, last_year: int
+) -> Iterator[Callable[[], None]]:
     finished = loaded_years(warehouse)
-    first_year = finished[-1] + 1 if finished else year_span(credits)[0]
     with_snapshot = set(warehouse.open(ACTORS).partitions())
-    for year in period_range(first_year, last_year):
+    for year in period_range(finished[-1] + 1 if finished else year_span(credits)[0], last_year):
         if year not in with_snapshot:
-            load_snapshot(warehouse, credits, year)
-        advance_history(warehouse, year)
+            yield partial(load_snapshot, warehouse, credits, year)
+        yield partial(advance_history, warehouse, year)
 
 
 def stored_years_report(warehouse: Warehouse, first_year: int) -> DataFrame:

@@ -59,9 +59,8 @@ def actor_tables_resumable_run(spark: SparkSession, data_dir: str, year: int = 1
     warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
     loads.backfill_snapshots(warehouse, credits, year, year)
     loads.backfill_history(warehouse, credits, year)
-    loads.run_yearly(warehouse, credits, year + 1)
-    # A snapshot without its history is what a stopped run leaves behind.
-    loads.load_snapshot(warehouse, credits, year + 2)
+    # Both tables of the first year, then only the snapshot of the second.
+    loads.run_yearly(warehouse, credits, year + 3, max_loads=3)
     loads.run_yearly(warehouse, credits, year + 3)
     return loads.stored_years_report(warehouse, year + 1)
 

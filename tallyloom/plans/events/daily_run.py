@@ -1,7 +1,9 @@
 """The daily run that loads web events into all three traffic tables."""
 
+from collections.abc import Callable, Iterator
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +45,26 @@ def loaded_through(warehouse: Warehouse) -> date | None:
     return None if None in days else min(days)
 
 
-def run_daily(warehouse: Warehouse, events: DataFrame, devices: DataFrame, last_day: date) -> None:
+def run_daily(
+    warehouse: Warehouse,
+    events: DataFrame,
+    devices: DataFrame,
+    last_day: date,
+    max_loads: int | None = None,
+) -> None:
     """Load all three tables day by day through ``last_day``, resuming from what is stored.
 
-    An empty warehouse starts with the first day of the events. A table that already has a day does
-    not load it again, so a run that stopped in the middle of a day goes on with the next table.
+    An empty warehouse starts with the first day of the events. The run stops early once it has
+    stored ``max_loads`` tables. A table that already has a day does not load it again, so however
+    a run ended, the next one goes on with the first table that is missing.
     """
+    for load in islice(_pending_loads(warehouse, events, devices, last_day), max_loads):
+        load()
+
+
+def _pending_loads(
+    warehouse: Warehouse, events: DataFrame, devices: DataFrame, last_day: date
+) -> Iterator[Callable[[], None]]:
     progress, finished = table_progress(warehouse), loaded_through(warehouse)
     days = period_range(day_span(events)[0] if finished is None else shift(finished, 1), last_day)
     if days and EVENT_DATE not in events.columns:
@@ -61,11 +77,11 @@ def run_daily(warehouse: Warehouse, events: DataFrame, devices: DataFrame, last_
 
     for day in days:
         if lacks(DATE_LIST_SNAPSHOTS, day):
-            users.load_date_lists(warehouse, events, devices, day)
+            yield partial(users.load_date_lists, warehouse, events, devices, day)
         if lacks(HOST_ARRAYS, day):
-            hosts.load_hits(warehouse, events, day)
+            yield partial(hosts.load_hits, warehouse, events, day)
         if lacks(HOST_MONTHS, day):
-            hosts.load_month_day(warehouse, events, day)
+            yield partial(hosts.load_month_day, warehouse, events, day)
 
 
 def stored_days_report(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.periods import shift
 from tallyloom.plans.events import daily_run, reports, staging
-from tallyloom.plans.users.loads import load_date_lists
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import Warehouse
 
@@ -35,9 +34,8 @@ def traffic_tables_resumable_run(
     """Load the three days after ``day``, stopping in the second after the first table."""
     warehouse, inputs = Warehouse.scratch(spark), _inputs(spark, data_dir)
     daily_run.backfill_traffic(warehouse, *inputs, day)
-    daily_run.run_daily(warehouse, *inputs, shift(day, 1))
-    # Date lists without the host tables are what a stopped run leaves behind.
-    load_date_lists(warehouse, *inputs, shift(day, 2))
+    # All three tables of the first day, then only the date lists of the second.
+    daily_run.run_daily(warehouse, *inputs, shift(day, 3), max_loads=4)
     daily_run.run_daily(warehouse, *inputs, shift(day, 3))
     return daily_run.stored_days_report(warehouse, shift(day, 1), shift(day, 3))
 
@@ -47,6 +45,11 @@ def traffic_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.load_reconciliation(*_inputs(spark, data_dir))
 
 
+def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's hits are after 0, 1, 2 or more days of waiting."""
+    return reports.lateness_profile(_events(spark, data_dir))
+
+
 def unknown_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices without a known browser, and how much traffic they carry."""
     return reports.unknown_devices(*_inputs(spark, data_dir))

@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.aggregates import total_if
-from tallyloom.operators.constraints import any_null
 from tallyloom.operators.graph import connected_components
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.sessions import sessionize
 from tallyloom.plans.events.model import days_late, event_date
+from tallyloom.plans.hosts.model import hits
 from tallyloom.sources.scratch import materialize
 
 
@@ -56,6 +56,22 @@ def load_reconciliation(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(events: DataFrame) -> DataFrame:
+    """Per day and delay in days, the hits that arrived so and the share received by then.
+
+    This shows how long a day should stay open, and how far back repairs have to reach. Hits that
+    seem to arrive before their day count as punctual.
+    """
+    day = Window.partitionBy("date")
+    so_far = F.sum("hits").over(day.orderBy("days_late"))
+    return (
+        hits(events)
+        .groupBy(event_date().alias("date"), F.greatest(days_late(), F.lit(0)).alias("days_late"))
+        .agg(F.count("*").alias("hits"))
+        .withColumn("share_received", so_far / F.sum("hits").over(day))
+    )
+
+
 def unknown_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
     """The devices whose events never reach the date lists because no browser is known for them."""
     usage = (
@@ -94,7 +110,8 @@ def heavy_visitors(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     listed, tracked = math.ceil(2 / min_share), math.ceil(3.5 / error)
     top = F.call_function("approx_top_k", F.col("user_id"), F.lit(listed), F.lit(tracked))
     return (
-        events.where(~any_null(["user_id", "host", "event_time"]))
+        hits(events)
+        .where(F.col("user_id").isNotNull())
         .groupBy(F.trunc(event_date(), "month").alias("month_start"))
         .agg(F.count("*").alias("month_hits"), top.alias("top"))
         .select("month_start", "month_hits", F.inline("top").alias("user_id", "hits_estimate"))

@@ -69,6 +69,17 @@ FROM (
 GROUP BY 1
 """
 
+EVENT_LATENESS_PROFILE = """
+WITH delays AS (
+    SELECT event_time::DATE AS date,
+           greatest(received_at::DATE - event_time::DATE, 0)::INT AS days_late, count(*) AS hits
+    FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, (SELECT sum(if(o.days_late <= d.days_late, o.hits, 0)) / sum(o.hits)
+           FROM delays o WHERE o.date = d.date) AS share_received
+FROM delays d
+"""
+
 UNKNOWN_DEVICE_REPORT = f"""{_DEVICE_SETS}
 SELECT device_id, if(device_id IN (FROM known), 'no_browser', 'unlisted') AS reason,
        count(*) AS n_events, count(DISTINCT user_id) AS n_users,

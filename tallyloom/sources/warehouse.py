@@ -12,7 +12,9 @@ read the rows it is replacing. Nothing is overwritten in place or deleted.
 """
 
 import json
+import logging
 import re
+import reprlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as with_changes
@@ -39,6 +41,8 @@ _PARSERS = {"int": int, "date": date.fromisoformat, "string": str}
 
 Partition = Period | str
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -257,6 +261,14 @@ class StoredTable:
         text = json.dumps(asdict(commit), indent=1)
         if not (self.folder / "_commits").create_text(f"{commit.number:06d}.json", text):
             raise ConcurrentWriteError(f"{self.table.name} changed during this load; run it again")
+        changed = [value for value in folders if folders[value] != self._head.folders.get(value)]
+        logger.info(
+            "%s: commit %d wrote %s, progress %s",
+            self.table.name,
+            commit.number,
+            reprlib.repr(changed) if self._partition_column else "the table",
+            commit.progress,
+        )
         self._head = commit
 
     def _commits_newest_first(self) -> Iterator[_Commit]:

@@ -122,6 +122,12 @@ def test_a_stopped_run_resumes_without_loading_anything_twice(warehouse, credits
     assert versions_of(history.snapshot(2003)) == VERSIONS
 
 
+def test_a_run_can_be_limited_to_a_number_of_loads(warehouse, credits):
+    loads.run_yearly(warehouse, credits, 2003, max_loads=3)
+    assert warehouse.open(ACTORS).partitions() == [2000, 2001]
+    assert {row.current_year for row in loads.stored_years_report(warehouse, 0).collect()} == {2000}
+
+
 def test_loading_a_year_again_changes_nothing(warehouse, credits):
     loads.backfill_snapshots(warehouse, credits, last_year=2002)
     loads.backfill_history(warehouse, credits, 2002)

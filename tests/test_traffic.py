@@ -114,7 +114,8 @@ def test_a_stopped_run_resumes_and_a_day_can_be_reloaded(warehouse, events, devi
     def stop(*_):
         raise InterruptedError
 
-    daily_run.run_daily(warehouse, events, devices, JAN_30)
+    daily_run.run_daily(warehouse, events, devices, FEB_1, max_loads=5)
+    assert list(daily_run.table_progress(warehouse).values()) == [JAN_30, JAN_30, JAN_29]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(host_loads, "load_hits", stop)
         daily_run.run_daily(warehouse, events, devices, FEB_1)
