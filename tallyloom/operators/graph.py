@@ -74,8 +74,10 @@ def _lowest_connected(edges: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             ends = pd.concat([batch.a, batch.b], ignore_index=True)
             ranks = pd.concat([batch.rank_a, batch.rank_b], ignore_index=True)
-            nodes = pd.Index(ends[ranks.argsort()].unique())
+            nodes = pd.Index(ends[ranks.argsort()]).drop_duplicates()
             a, b = nodes.get_indexer(batch.a), nodes.get_indexer(batch.b)
+            # Nodes are now numbered by hash. Hang each edge's higher root below its lower one and
+            # flatten the trees, until both ends of every edge have the same root.
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -100,7 +102,8 @@ def nearest_seeds(rows: DataFrame, member: str, shared: str, seeds: DataFrame) -
     Ties go to the smallest seed. This is a breadth-first search from all seeds at once, one pass
     per hop. Links run both ways, so a pass can only meet members of the last two passes again.
     """
-    pairs = materialize(_with_leader(_memberships(rows, member, shared)).drop("leader"))
+    linking = _with_leader(_memberships(rows, member, shared))
+    pairs = materialize(linking.select("member", "shared").distinct())
     start = seeds.select(F.col(member).alias("member"), F.col(member).alias("seed")).distinct()
     levels = [materialize(start.withColumn("hops", F.lit(0)))]
     for hops in count(1):
@@ -174,14 +177,17 @@ def _shards() -> Column:
 
 
 def _neighbour_lists(edges: DataFrame) -> DataFrame:
-    """Each node's neighbours, salted into as many shards as its degree calls for."""
+    """Each node's neighbours, salted into as many shards as its degree calls for.
+
+    Cached rows are not coalesced, so they get as many partitions as the stored edges have files.
+    """
     edges = edges.toDF("node", "neighbour")
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
     shard = F.coalesce(F.pmod(F.xxhash64("neighbour"), _shards()), F.lit(0))
     return (
         join_lookup(edges, degrees.where(_shards() > 1), ["node"], "left")
         .withColumn("shard", shard)
-        .repartition("node", "shard")
+        .repartition(max(1, len(edges.inputFiles())), "node", "shard")
         .groupBy("node", "shard")
         .agg(F.collect_list("neighbour").alias("neighbours"))
         .sortWithinPartitions("node", "shard")

@@ -41,8 +41,7 @@ def backfill_snapshots(
 
 def load_snapshot(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Store one year's actor snapshot, from the year before and that year's credits alone."""
-    actors = warehouse.open(ACTORS)
-    actors.store_snapshot(SNAPSHOTS.step(actors.snapshot_before(year), credits, year), year)
+    warehouse.open(ACTORS).advance(year, lambda previous: SNAPSHOTS.step(previous, credits, year))
 
 
 def backfill_history(warehouse: Warehouse, credits: DataFrame, year: int | None = None) -> None:
@@ -62,7 +61,7 @@ def advance_history(warehouse: Warehouse, year: int, snapshot: DataFrame | None
     if snapshot is None:
         snapshot = warehouse.open(ACTORS).snapshot(year)
     history = warehouse.open(ACTOR_HISTORY)
-    history.store_snapshot(HISTORY.advance(history.snapshot_before(year), snapshot, year), year)
+    history.advance(year, lambda previous: HISTORY.advance(previous, snapshot, year))
 
 
 def restate_history(

@@ -43,7 +43,9 @@ def duplicate_editions(albums: DataFrame) -> DataFrame:
     artist, title = first_artist()["uri"], F.lower(stripped("name"))
     alone = F.when(artist.isNull() | title.isNull(), F.col("uri"))
     work = F.struct(artist.alias("artist"), title.alias("title"), alone.alias("alone"))
-    editions = per_album(albums, work.alias("work"), release_year().alias("year"))
+    editions = albums.select(
+        F.col("uri").alias("album_uri"), work.alias("work"), release_year().alias("year")
+    ).distinct()
     repeated = (
         editions.groupBy("work")
         .agg(_earliest("album_uri").alias("kept_uri"), F.count("*").alias("n_editions"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.albums import model
 from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection
 from tallyloom.plans.albums.reports import yearly_trend
@@ -57,9 +58,9 @@ def publish_playlists(
     loses its earlier export; playlists that were not named keep theirs.
     """
     catalog = catalog.only(names)
+    facts = model.per_album(catalog.albums, *model.album_facts())
     records = (
-        model.playlist_albums(catalog, selection)
-        .join(model.per_album(catalog.albums, *model.album_facts()), "album_uri")
+        join_lookup(model.playlist_albums(catalog, selection), facts, ["album_uri"])
         .withColumn("playlist", export_name("playlist_name"))
         .withColumnsRenamed(CSV_HEADER)
     )

@@ -97,7 +97,7 @@ def album_facts() -> list[Column]:
 
 def per_album(albums: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``album_uri``. Documents are reduced to ``columns`` before copies are dropped."""
-    return albums.select(F.col("uri").alias("album_uri"), *columns).distinct()
+    return albums.select(F.col("uri").alias("album_uri"), *columns).dropDuplicates(["album_uri"])
 
 
 def dated_albums(albums: DataFrame) -> DataFrame:
@@ -187,5 +187,5 @@ def album_lengths(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) ->
 def listing_lengths(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The album facts of every selected listing, so that an album listed twice comes twice."""
     facts = per_album(catalog.albums, *album_facts())
-    listed = wanted_listings(catalog, selection).join(facts, "album_uri")
+    listed = join_lookup(wanted_listings(catalog, selection), facts, ["album_uri"])
     return listed.select("artist_uri", "position", "album_uri", *ALBUM_FACTS)

@@ -24,7 +24,7 @@ def _trend() -> list[Column]:
 
 
 def _dated(pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    return pairs.join(model.dated_albums(catalog.albums), "album_uri")
+    return join_lookup(pairs, model.dated_albums(catalog.albums), ["album_uri"])
 
 
 def yearly_trend(albums: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def trend_by_market(catalog: Catalog, limit: int = DEFAULT_SELECTION.limit) -> D
         .groupBy("album_uri")
         .agg(F.collect_set("market").alias("markets"))
     )
-    albums = _dated(offers, catalog).withColumn("market", F.explode("markets"))
-    return albums.groupBy("market").agg(*_trend())
+    albums = model.dated_albums(catalog.albums).join(offers, "album_uri")
+    return albums.withColumn("market", F.explode("markets")).groupBy("market").agg(*_trend())
 
 
 def trend_by_artist(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -99,7 +99,7 @@ def trend_by_artist(catalog: Catalog, selection: Selection = DEFAULT_SELECTION)
 def regular_albums(catalog: Catalog) -> DataFrame:
     """The dated albums that any artist lists as a regular album, in any market."""
     listed = catalog.artist_albums.where(model.is_album()).select("album_uri").distinct()
-    return _dated(listed, catalog).drop("album_uri")
+    return model.dated_albums(catalog.albums).join(listed, "album_uri").drop("album_uri")
 
 
 def shape_by_decade(albums: DataFrame) -> DataFrame:

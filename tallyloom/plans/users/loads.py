@@ -36,7 +36,7 @@ def load_date_lists(warehouse: Warehouse, events: DataFrame, devices: DataFrame,
     """Store one day's date-list snapshot, from the day before and that day's events alone."""
     table = warehouse.open(DATE_LIST_SNAPSHOTS)
     active = model.activity(events_on(events, day), devices)
-    table.store_snapshot(BROWSER_LISTS.step(table.snapshot_before(day), active, day), day)
+    table.advance(day, lambda previous: BROWSER_LISTS.step(previous, active, day))
 
 
 def append_date_lists(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def roll_masks(warehouse: Warehouse, events: DataFrame, devices: DataFrame, day:
     """Store one day's activity masks, from the day before and that day's events alone."""
     table = warehouse.open(ACTIVITY_MASKS)
     active = model.activity(events_on(events, day), devices)
-    table.store_snapshot(model.rolled_masks(table.snapshot_before(day), active), day)
+    table.advance(day, lambda previous: model.rolled_masks(previous, active))
 
 
 def backfill_browser_history(
@@ -82,4 +82,4 @@ def advance_browser_history(
     """Store one day's browser history, from the day before and that day's events alone."""
     table = warehouse.open(BROWSER_HISTORY)
     today = model.main_browsers(events_on(events, day), devices)
-    table.store_snapshot(MAIN_BROWSER_HISTORY.advance(table.snapshot_before(day), today, day), day)
+    table.advance(day, lambda previous: MAIN_BROWSER_HISTORY.advance(previous, today, day))

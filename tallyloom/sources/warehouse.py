@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import reprlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as with_changes
 from datetime import date
@@ -152,12 +152,6 @@ class StoredTable:
             raise LoadOrderError(f"{self.table.name} has no snapshot of {period}; load that first")
         return self.read([period])
 
-    def snapshot_before(self, period: Period) -> DataFrame:
-        """The snapshot that a load of ``period`` continues from; empty for a first load."""
-        if any(stored < period for stored in self.partitions()):
-            return self.snapshot(shift(period, -1))
-        return self.read([])
-
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into."""
         partition = self._bucket() if self.table.bucket_by else self.table.partition_by
@@ -178,6 +172,18 @@ class StoredTable:
         """Stamp rows with ``period`` and replace that partition by them."""
         self.replace_partitions(rows.withColumn(self.table.partition_by, F.lit(period)), [period])
 
+    def advance(self, period: Period, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the snapshot of ``period`` that ``step`` derives from the one before it.
+
+        Only an unwritten table starts from nothing. It records that empty snapshot too, so that its
+        first load can be repeated while the first snapshot of a backfill cannot be cut short.
+        """
+        before = shift(period, -1)
+        origin = [] if self._head.folders else [before]
+        rows = step(self.read([]) if origin else self.snapshot(before))
+        stamped = rows.withColumn(self.table.partition_by, F.lit(period))
+        self.replace_partitions(stamped, [*origin, period])
+
     def append(self, rows: DataFrame, progress: Period | None = None) -> None:
         """Add rows to a table without a key."""
         if self.table.key:

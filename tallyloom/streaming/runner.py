@@ -51,7 +51,7 @@ class Batch:
         if self.rows.count() > BROADCAST_ROWS:
             return stored
         digest = F.xxhash64(*columns)
-        hashes = F.broadcast(self.rows.select(digest.alias("_digest")).distinct())
+        hashes = F.broadcast(self.rows.select(digest.alias("_digest")))
         return stored.join(hashes, digest == F.col("_digest"), "left_semi")
 
 

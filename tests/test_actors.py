@@ -112,7 +112,7 @@ def test_a_stopped_run_resumes_without_loading_anything_twice(warehouse, credits
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(loads, "advance_history", stop_in_2002)
         loads.run_yearly(warehouse, credits, 2003)
-    assert loads.loaded_years(warehouse) == [2000, 2001]
+    assert loads.loaded_years(warehouse) == [1999, 2000, 2001]
     written = warehouse.open(ACTORS).paths() + warehouse.open(ACTOR_HISTORY).paths()
 
     loads.run_yearly(warehouse, credits, 2003)
@@ -124,7 +124,7 @@ def test_a_stopped_run_resumes_without_loading_anything_twice(warehouse, credits
 
 def test_a_run_can_be_limited_to_a_number_of_loads(warehouse, credits):
     loads.run_yearly(warehouse, credits, 2003, max_loads=3)
-    assert warehouse.open(ACTORS).partitions() == [2000, 2001]
+    assert warehouse.open(ACTORS).partitions() == [1999, 2000, 2001]
     assert {row.current_year for row in loads.stored_years_report(warehouse, 0).collect()} == {2000}
 
 

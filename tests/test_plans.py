@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import graph
 from tallyloom.operators.constraints import enforce_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.actors.model import HISTORY, SNAPSHOTS
@@ -15,7 +16,7 @@ from tallyloom.plans.users.model import BROWSER_LISTS, browser_lists
 from tallyloom.plans.users.tables import DATE_LIST_SNAPSHOTS
 from tallyloom.registry import QUERIES
 from tallyloom.sources.raw import read_raw
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import cached, materialize
 from tests.support import frame
 
 DAY = date(2023, 1, 31)
@@ -99,6 +100,19 @@ def test_unfolded_snapshots_are_never_shuffled(spark, odd_dir):
     assert count(plan, "FileScan") == 2
 
 
+def test_a_page_rank_pass_shuffles_scores_but_not_neighbour_lists(spark):
+    edges = materialize(spark.range(900, numPartitions=3).withColumn("to", F.col("id") % 7))
+    scores = spark.range(900).toDF("node").withColumns({"degree": F.lit(1), "score": F.lit(1.0)})
+    with cached(graph._neighbour_lists(edges)) as lists:
+        lists.count()
+        plan = executed_plan(graph._send(scores, lists))
+    join, scan = (
+        next(i for i, line in enumerate(plan) if line.startswith(operator))
+        for operator in ("SortMergeJoin", "InMemoryTableScan")
+    )
+    assert join < scan and count(plan[join:scan], "Exchange") == 0
+
+
 def test_a_daily_load_prunes_the_partitions_of_landed_events(spark, odd_dir):
     events = read_raw(spark, odd_dir, "web_events").withColumn(EVENT_DATE, event_date())
     scan = executed_plan(events_on(materialize(events, EVENT_DATE), DAY))[-1]

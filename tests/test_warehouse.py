@@ -49,7 +49,7 @@ def test_reading_a_partition_lists_only_its_files(grades):
 def test_an_empty_snapshot_replaces_the_old_one_and_counts_as_stored(spark, grades):
     grades.store_snapshot(frame(spark, COLUMNS, []), 2001)
     assert rows_of(grades.read()) == ROWS[:1]
-    assert grades.snapshot_before(2002).count() == 0
+    assert grades.snapshot(2001).count() == 0
 
 
 def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
@@ -58,10 +58,17 @@ def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
     assert rows_of(table.read()) == ROWS
 
 
-def test_a_load_cannot_skip_a_period(grades):
-    assert grades.snapshot_before(2000).count() == 0
-    with pytest.raises(LoadOrderError, match="no snapshot of 2002"):
-        grades.snapshot_before(2003)
+@pytest.mark.parametrize("year", [1990, 2000, 2003])
+def test_a_step_needs_the_snapshot_before_it(grades, year):
+    with pytest.raises(LoadOrderError, match=f"no snapshot of {year - 1}"):
+        grades.advance(year, lambda previous: previous)
+
+
+def test_a_first_load_starts_from_nothing_and_can_be_repeated(spark, warehouse):
+    table, added = warehouse.open(GRADES), frame(spark, COLUMNS, ROWS[:1])
+    for _ in range(2):
+        table.advance(2000, added.union)
+    assert rows_of(table.read()) == ROWS[:1]
 
 
 @pytest.mark.parametrize(
