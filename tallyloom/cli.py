@@ -18,7 +18,7 @@ from tallyloom.errors import TallyloomError
 from tallyloom.plans.actors import deliveries
 from tallyloom.plans.actors import loads as actors
 from tallyloom.plans.albums import extract, ingest
-from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection, playlist_artists
+from tallyloom.plans.albums.model import MARKET_RULES, Catalog, Selection, playlist_artists
 from tallyloom.plans.events import daily_run, staging
 from tallyloom.plans.hosts import loads as hosts
 from tallyloom.plans.hosts import visitors
@@ -193,9 +193,11 @@ def _add_job_options(command: ArgumentParser, signature: inspect.Signature) -> N
                 "--landed-events", action="store_true", help="read the warehouse's landed events"
             )
         elif name == "selection":
-            command.add_argument("--market", default=DEFAULT_SELECTION.market)
-            command.add_argument("--limit", type=int, default=DEFAULT_SELECTION.limit)
-            command.add_argument("--market-rule", choices=("album", "first"), default="album")
+            command.add_argument("--market", default=Selection.market)
+            command.add_argument("--limit", type=int, default=Selection.limit)
+            command.add_argument(
+                "--market-rule", choices=MARKET_RULES, default=Selection.market_rule
+            )
     if signature.return_annotation is DataFrame:
         _add_output(command)
 

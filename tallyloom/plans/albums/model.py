@@ -7,7 +7,6 @@ count once and text compares exactly.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, fields, replace
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tallyloom.operators.ranking import gate_on_first_row, top_per_group
 from tallyloom.sources.raw import read_raw
 
 ALBUM_FACTS = ("year_released", "album_length", "album_name", "artist")
+MARKET_RULES = ("album", "first")
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,11 @@ class Selection:
 
     market: str = "US"
     limit: int = 50
-    market_rule: Literal["album", "first"] = "album"
+    market_rule: str = "album"
+
+    def __post_init__(self) -> None:
+        if self.market_rule not in MARKET_RULES:
+            raise ValueError(f"market_rule must be one of {MARKET_RULES}, not {self.market_rule!r}")
 
 
 DEFAULT_SELECTION = Selection()

@@ -84,6 +84,11 @@ def test_selection_applies_type_then_limit_then_market(catalog, selection, liste
     assert uris(model.album_lengths(catalog, selection)) == sorted(set(listed))
 
 
+def test_a_misspelt_market_rule_is_refused():
+    with pytest.raises(ValueError, match="frist"):
+        Selection(market_rule="frist")
+
+
 def test_the_trend_is_loaded_from_the_export_of_the_stored_extract(warehouse, catalog):
     extract.extract_album_lengths(warehouse, catalog, ["jazz"])
     extract.export_album_lengths(warehouse)

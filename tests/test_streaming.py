@@ -102,6 +102,23 @@ def finishes(job, warehouse, inbox):
     return True
 
 
+def test_a_running_stream_takes_files_as_they_land(warehouse, odd_dir, tmp_path):
+    responses = pq.read_table(Path(odd_dir) / "catalog_responses.parquet")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = albums.ALBUM_LENGTHS_JOB.start(warehouse, str(inbox), "1 second", files_per_batch=1)
+    try:
+        for name, part in (("first", responses[:50]), ("second", responses[50:])):
+            pq.write_table(part, tmp_path / name)
+            (tmp_path / name).rename(inbox / name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    table = warehouse.open(tables.LIVE_ALBUM_LENGTHS)
+    assert table.progress == 1
+    assert_same_rows(table.read().drop("fetched_at"), run_sql(odd_dir, sql.STREAM_ALBUM_LENGTHS))
+
+
 def feed(warehouse, job, *batches):
     for number, rows in batches:
         job.apply(Batch(warehouse, frame(warehouse.spark, job.source, rows), number))
