@@ -1,7 +1,7 @@
 """Finding albums that were issued more than once, so that the trend counts each only once.
 
-No album is ever compared with another. Each gets a few signatures, and albums that share one are
-the same work. That keeps the cost linear even if one artist or title has a third of all albums.
+No album is ever compared with another. Each gets a few signatures, and is matched to the first
+album that has one of them. That keeps the cost linear even if one title has a third of all albums.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +24,13 @@ _EDITION_NOTE = (
     rf"|(\s[-–—]|:)\s[^-–—:]*\b({_EDITION_WORDS})\b[^-–—:]*\z"
 )
 
-# Albums match on this many neighbouring tracks whose lengths agree to within a step. Unrelated
-# albums do so about once in ten billion pairs.
+# Albums match on this many neighbouring tracks whose lengths agree to within a step. With tracks
+# that vary by a minute or so, unrelated albums do that less than once in a billion pairs.
 _RUN_TRACKS = 6
 _STEP_MS = 2000
 
 
-def _earliest(value: Column | str, *tie_breakers: Column) -> Column:
+def _earliest(value: Column | str, *tie_breakers: str) -> Column:
     """Aggregate to the value of the album with the earliest known year; ties go by URI."""
     return F.min_by(value, F.struct(F.col("year").isNull(), "year", *tie_breakers, "album_uri"))
 
@@ -82,47 +82,68 @@ def track_runs(albums: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(albums: DataFrame) -> DataFrame:
-    """Each album's signatures: its artist with its base title, and with each run of tracks."""
-    credited = albums.where(F.col("artist_uri").isNotNull())
+def _shared_signatures(albums: DataFrame) -> DataFrame:
+    """The signatures that occur more than once: an artist with a base title or a run of tracks."""
+    credited, album = albums.where(F.col("artist_uri").isNotNull()), ("album_uri", "year", "noted")
     by_title = credited.where(F.col("title").isNotNull()).select(
-        "album_uri", F.xxhash64("artist_uri", "title").alias("signature")
+        *album, F.xxhash64("artist_uri", "title").alias("signature"), F.lit(True).alias("by_title")
+    )
+    by_tracks = track_runs(credited).select(
+        *album, F.xxhash64("artist_uri", "grid", "run"), F.lit(False)
     )
-    by_tracks = track_runs(credited).select("album_uri", F.xxhash64("artist_uri", "grid", "run"))
     signatures = by_title.union(by_tracks)
     # Nearly all signatures occur once, and counting them is far cheaper than moving their URIs.
     repeated = signatures.groupBy("signature").count().where(F.col("count") > 1).drop("count")
     return signatures.join(materialize(repeated), "signature", "left_semi")
 
 
+def _best_predecessors(signatures: DataFrame) -> DataFrame:
+    """Per album, the one earlier album it matches best, if any: by title, else by most runs."""
+    first_users = signatures.groupBy("signature").agg(
+        _earliest("album_uri", "noted").alias("predecessor")
+    )
+    strength = F.struct(F.bool_or("by_title"), F.count("*"), "predecessor")
+    return (
+        join_lookup(signatures, first_users, ["signature"])
+        .where(F.col("album_uri") != F.col("predecessor"))
+        .groupBy("album_uri", "predecessor")
+        .agg(strength.alias("match"))
+        .groupBy("album_uri")
+        .agg(F.max("match")["predecessor"].alias("predecessor"))
+    )
+
+
 def match_reissues(albums: DataFrame) -> DataFrame:
     """Link every album to its original, which is itself unless it is a reissue.
 
-    Albums of one first artist are linked if they have the same :func:`base_title`, which finds
-    deluxe and remastered editions, or share one of their :func:`track_runs`, which finds renamed
-    ones. Links chain. The original is the earliest album, preferably one without an edition note.
-    ``matched_by`` is ``title`` if a reissue has its original's base title and ``tracks`` otherwise.
+    Albums of one first artist match if they have the same :func:`base_title`, which finds deluxe
+    and remastered editions, or share one of their :func:`track_runs`, which finds renamed ones. An
+    album follows only its best earlier match, so a box set does not merge the albums it contains.
+    Within a year, an album without an edition note counts as the earlier one. ``matched_by`` is
+    ``title`` if a reissue has its original's base title and ``tracks`` otherwise.
     """
-    lengths = F.filter(durations(), lambda length: length > 0)
     described = materialize(
         per_album(
             albums,
             F.col("name").alias("album_name"),
+            base_title("name").alias("title"),
+            F.col("name").rlike(_EDITION_NOTE).alias("noted"),
             first_artist()["uri"].alias("artist_uri"),
             release_year().alias("year"),
             array_total(durations()).alias("album_length"),
-            lengths.alias("lengths"),
-        ).withColumn("title", base_title("album_name"))
+            F.filter(durations(), lambda length: length > 0).alias("lengths"),
+        )
     )
-    linked = connected_components(materialize(_signatures(described)), "album_uri", "signature")
-    editions = materialize(described.drop("lengths").join(linked, "album_uri"))
+    links = materialize(_best_predecessors(materialize(_shared_signatures(described))))
+    ends = links.select("predecessor", F.explode(F.array(*links.columns)).alias("album_uri"))
+    linked = connected_components(ends, "album_uri", "predecessor")
+    editions = described.join(linked, "album_uri")
 
     edition = F.struct("album_uri", "title", "year", "album_length")
-    has_note = F.col("album_name").rlike(_EDITION_NOTE)
     originals = editions.groupBy("component").agg(
-        _earliest(edition, has_note).alias("original"), F.count("*").alias("n_editions")
+        _earliest(edition, "noted").alias("original"), F.count("*").alias("n_editions")
     )
-    matches = join_lookup(editions.select("album_uri", "component"), originals, ["component"])
+    matches = join_lookup(linked, originals, ["component"])
     is_reissue = F.coalesce(F.col("original.album_uri") != F.col("album_uri"), F.lit(False))
     same_title = F.col("title") == F.col("original.title")
     return described.join(matches, "album_uri", "left").select(

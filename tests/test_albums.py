@@ -177,6 +177,23 @@ def test_reissues_are_found_by_title_or_by_tracks_and_nothing_else_is(spark):
     assert {row.album_uri: (row.original_uri, row.matched_by) for row in matches} == expected
 
 
+def test_a_box_set_does_not_merge_its_albums_but_reissues_of_reissues_chain(spark):
+    short, long = range(100_000, 170_000, 10_000), range(200_000, 300_000, 10_000)
+    rows = [
+        album("debut", "Debut", "1990", [RAE], short),
+        album("second", "Second", "1992", [RAE], long),
+        album("box", "Complete Works", "2010", [RAE], [*short, *long]),
+        album("box again", "Complete Works (Remastered)", None, [RAE], []),
+    ]
+    matches = editions.match_reissues(frame(spark, "albums", rows))
+    assert dict(rows_of(matches.select("album_uri", "original_uri"))) == {
+        "debut": "debut",
+        "second": "second",
+        "box": "second",
+        "box again": "second",
+    }
+
+
 def test_a_reissue_counts_as_its_original_in_the_trend(spark, tmp_path):
     deluxe = album("x6", "Import (Deluxe Edition)", "2020", [RAE], [4000, 90_000])
     rows = TABLES | {
