@@ -132,16 +132,15 @@ def page_rank(
     jump probability, which bounds just that.
 
     The eigenvalues of this walk lie between 0 and 1, so Chebyshev acceleration applies. It needs
-    about a fifth of the passes of plain power iteration. The neighbour lists are partitioned once
+    far fewer passes than plain power iteration would. The neighbour lists are partitioned once
     and stay where they are; only scores are shuffled.
     """
     pairs = materialize(_memberships(rows, member, shared).distinct())
-    state = checkpoint(
-        pairs.groupBy(F.col("member").alias("node"))
-        .agg(F.count("*").alias("degree"))
-        .withColumns({"score": F.lit(1.0), "step": F.lit(0.0)})
-    )
+    degrees = pairs.groupBy(F.col("member").alias("node")).agg(F.count("*").alias("degree"))
     jump = 1 - damping
+    # Without jumps the scores would be proportional to the degrees, which makes a good start.
+    start = jump + damping * F.col("degree") / degrees.agg(F.avg("degree")).scalar()
+    state = checkpoint(degrees.withColumns({"score": start, "step": F.lit(0.0)}))
     residual = jump + damping * F.sum("inflow") - F.max("score")
     with (
         cached(_neighbour_lists(pairs)) as outwards,

@@ -59,8 +59,9 @@ def publish_playlists(
     """
     catalog = catalog.only(names)
     facts = model.per_album(catalog.albums, *model.album_facts())
+    albums = join_lookup(model.playlist_albums(catalog, selection), facts, ["album_uri"])
     records = (
-        join_lookup(model.playlist_albums(catalog, selection), facts, ["album_uri"])
+        model.under_names(albums, catalog)
         .withColumn("playlist", export_name("playlist_name"))
         .withColumnsRenamed(CSV_HEADER)
     )

@@ -174,12 +174,21 @@ def wanted_albums(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) ->
 
 
 def playlist_albums(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """The distinct pairs of ``playlist_name`` and selected ``album_uri``."""
-    names = catalog.playlists.withColumnRenamed("name", "playlist_name")
+    """The distinct pairs of ``playlist_uri`` and selected ``album_uri``."""
     on_playlist = credited_items(catalog).select("playlist_uri", "artist_uri").distinct()
     listings = selected_listings(catalog.artist_albums, selection)
-    reached = join_lookup(on_playlist.join(names, "playlist_uri"), listings, ["artist_uri"])
-    return reached.select("playlist_name", "album_uri").distinct()
+    reached = join_lookup(on_playlist, listings, ["artist_uri"])
+    return reached.select("playlist_uri", "album_uri").distinct()
+
+
+def under_names(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """Replace ``playlist_uri`` by each ``playlist_name`` that stands for it.
+
+    This comes last, so that a playlist with many names is worked out only once.
+    """
+    names = catalog.playlists.withColumnRenamed("name", "playlist_name")
+    named = join_lookup(rows, names, ["playlist_uri"])
+    return named.select("playlist_name", *rows.drop("playlist_uri").columns)
 
 
 def album_lengths(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:

@@ -163,4 +163,5 @@ def artist_selected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_album_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums that each playlist name leads to, whether or not they have been fetched."""
-    return model.playlist_albums(Catalog.read(spark, data_dir))
+    catalog = Catalog.read(spark, data_dir)
+    return model.under_names(model.playlist_albums(catalog), catalog)

@@ -70,7 +70,7 @@ def trend_of_originals(catalog: Catalog, selection: Selection = DEFAULT_SELECTIO
 def trend_by_playlist(catalog: Catalog, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The length trend of each configured playlist's albums."""
     albums = _dated(model.playlist_albums(catalog, selection), catalog)
-    return albums.groupBy("playlist_name").agg(*_trend())
+    return model.under_names(albums.groupBy("playlist_uri").agg(*_trend()), catalog)
 
 
 def trend_by_market(catalog: Catalog, limit: int = DEFAULT_SELECTION.limit) -> DataFrame:
