@@ -42,4 +42,6 @@ def update_actor_history(batch: Batch) -> None:
     history.replace_partitions(history_as_of(sums, year), touched, progress=batch.number)
 
 
-ACTOR_HISTORY_JOB = StreamJob("actor_history", "actor_films", "delivery_year", update_actor_history)
+ACTOR_HISTORY_JOB = StreamJob(
+    "actor_history", "actor_films", "delivery_year", LIVE_ACTOR_HISTORY, update_actor_history
+)

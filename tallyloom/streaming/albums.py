@@ -27,5 +27,5 @@ def update_album_lengths(batch: Batch) -> None:
 
 
 ALBUM_LENGTHS_JOB = StreamJob(
-    "album_lengths", "catalog_responses", "response_id", update_album_lengths
+    "album_lengths", "catalog_responses", "response_id", LIVE_ALBUM_LENGTHS, update_album_lengths
 )

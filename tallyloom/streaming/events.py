@@ -27,4 +27,6 @@ def land_events(batch: Batch) -> None:
         table.append(events.join(landed, same_event, "left_anti"), progress=batch.number)
 
 
-EVENT_LANDING_JOB = StreamJob("event_landing", "web_events", "received_at", land_events)
+EVENT_LANDING_JOB = StreamJob(
+    "event_landing", "web_events", "received_at", LANDED_EVENTS, land_events
+)

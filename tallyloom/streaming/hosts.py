@@ -78,5 +78,9 @@ def _increments(
         seen.append(visits.where(is_new), progress=batch.number)
 
 
-HOST_DAYS_JOB = StreamJob("host_days", "web_events", "received_at", update_host_days)
-HOST_MONTHS_JOB = StreamJob("host_months", "web_events", "received_at", update_host_months)
+HOST_DAYS_JOB = StreamJob(
+    "host_days", "web_events", "received_at", LIVE_HOST_DAYS, update_host_days
+)
+HOST_MONTHS_JOB = StreamJob(
+    "host_months", "web_events", "received_at", LIVE_HOST_MONTHS, update_host_months
+)

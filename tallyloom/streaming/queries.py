@@ -8,47 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.history import VERSION_NUMBER
 from tallyloom.sources.raw import read_raw
-from tallyloom.sources.warehouse import Table, Warehouse
-from tallyloom.streaming import actors, albums, events, hosts, tables, users
+from tallyloom.sources.warehouse import Warehouse
+from tallyloom.streaming import actors, albums, events, hosts, users
 from tallyloom.streaming.runner import StreamJob
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, table: Table) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     job.replay(warehouse, read_raw(spark, data_dir, job.source))
-    return warehouse.open(table).read()
+    return warehouse.open(job.table).read()
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event once, however far apart its copies arrive."""
-    landed = _replayed(spark, data_dir, events.EVENT_LANDING_JOB, tables.LANDED_EVENTS)
-    return landed.drop("event_date")
+    return _replayed(spark, data_dir, events.EVENT_LANDING_JOB).drop("event_date")
 
 
 def stream_host_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct visitors per host and day, without events that came after it closed."""
-    counts = _replayed(spark, data_dir, hosts.HOST_DAYS_JOB, tables.LIVE_HOST_DAYS)
-    return counts.drop("month_start")
+    return _replayed(spark, data_dir, hosts.HOST_DAYS_JOB).drop("month_start")
 
 
 def stream_host_monthly_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly host arrays of hits and distinct visitors, late events included."""
-    return _replayed(spark, data_dir, hosts.HOST_MONTHS_JOB, tables.LIVE_HOST_MONTHS)
+    return _replayed(spark, data_dir, hosts.HOST_MONTHS_JOB)
 
 
 def stream_user_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user and browser's active dates, and the latest of them."""
     job = users.date_list_job(read_raw(spark, data_dir, "devices"))
-    return _replayed(spark, data_dir, job, tables.LIVE_DATE_LISTS)
+    return _replayed(spark, data_dir, job)
 
 
 def stream_actor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor history, from credits that arrive out of year order."""
-    history = _replayed(spark, data_dir, actors.ACTOR_HISTORY_JOB, tables.LIVE_ACTOR_HISTORY)
-    return history.drop(VERSION_NUMBER)
+    return _replayed(spark, data_dir, actors.ACTOR_HISTORY_JOB).drop(VERSION_NUMBER)
 
 
 def stream_album_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every album, from its latest good response."""
-    lengths = _replayed(spark, data_dir, albums.ALBUM_LENGTHS_JOB, tables.LIVE_ALBUM_LENGTHS)
-    return lengths.drop("fetched_at")
+    return _replayed(spark, data_dir, albums.ALBUM_LENGTHS_JOB).drop("fetched_at")

@@ -63,12 +63,14 @@ class StreamJob:
         name: Names the job's saved progress within the warehouse.
         source: The raw table whose files are followed.
         arrival: The source column that tells in which order rows came in.
+        table: The table that the job exists to keep current.
         apply: Writes one batch; it must leave tables alone that already have the batch.
     """
 
     name: str
     source: str
     arrival: str
+    table: Table
     apply: Callable[[Batch], None]
 
     def start(
@@ -83,11 +85,14 @@ class StreamJob:
         The query runs a batch ``every`` so often, for example ``"10 minutes"``. By default it stops
         once it has caught up.
         """
+        saved_progress = warehouse.folder / "_streams" / self.name
+        if not saved_progress.names():
+            self._require_empty(warehouse, "the stream's saved progress is missing")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream_raw(warehouse.spark, inbox, self.source, files_per_batch)
             .writeStream.foreachBatch(lambda rows, n: self.apply(Batch(warehouse, rows, n)))
-            .option("checkpointLocation", (warehouse.folder / "_streams" / self.name).uri)
+            .option("checkpointLocation", saved_progress.uri)
             .trigger(**trigger)
             .start()
         )
@@ -101,6 +106,7 @@ class StreamJob:
 
         The stream stops after each delivery and resumes from its saved progress for the next.
         """
+        self._require_empty(warehouse, "a replay would count them again")
         shares = [step / deliveries for step in range(1, deliveries + 1)]
         bounds = archive.agg(F.percentile_approx(self.arrival, shares, 100)).scalar()
         later_than = [F.col(self.arrival) > F.col("bounds")[i] for i in range(deliveries - 1)]
@@ -111,6 +117,12 @@ class StreamJob:
         writer = dealt.drop("bounds").write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("delivery").parquet(waiting.uri)
         for name in waiting.names():
-            if name.startswith("delivery="):
-                (waiting / name).move_to(inbox / name.replace("=", "-"))
-                self.catch_up(warehouse, inbox.uri)
+            if not name.startswith("delivery="):
+                continue
+            if not (waiting / name).move_to(inbox / name.replace("=", "-")):
+                raise OSError(f"could not move {name} into {inbox.uri}")
+            self.catch_up(warehouse, inbox.uri)
+
+    def _require_empty(self, warehouse: Warehouse, otherwise: str) -> None:
+        if warehouse.open(self.table).progress is not None:
+            raise LoadOrderError(f"{self.table.name} already holds batches, and {otherwise}")

@@ -29,4 +29,4 @@ def update_date_lists(batch: Batch, devices: DataFrame) -> None:
 def date_list_job(devices: DataFrame) -> StreamJob:
     """The job, with ``devices`` as its fixed lookup table."""
     apply = partial(update_date_lists, devices=devices)
-    return StreamJob(DATE_LIST_JOB_NAME, "web_events", "received_at", apply)
+    return StreamJob(DATE_LIST_JOB_NAME, "web_events", "received_at", LIVE_DATE_LISTS, apply)

@@ -14,15 +14,13 @@ from tallyloom.streaming import actors, albums, events, hosts, runner, sql, tabl
 from tallyloom.streaming.runner import Batch
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
-# Per job: its table, what that holds in the end, and each side table with what it holds.
+# Per job: what its table holds in the end, and each side table with what it holds.
 CASES = {
     "event_landing": (
-        tables.LANDED_EVENTS,
         f"SELECT * EXCLUDE (received_at) FROM ({sql.STREAM_EVENT_DEDUP})",
         [(tables.UNDATED_EVENTS, "FROM web_events WHERE event_time IS NULL")],
     ),
     "host_days": (
-        tables.LIVE_HOST_DAYS,
         sql.STREAM_HOST_DAILY_METRICS,
         [
             (
@@ -32,11 +30,10 @@ CASES = {
             )
         ],
     ),
-    "host_months": (tables.LIVE_HOST_MONTHS, sql.STREAM_HOST_MONTHLY_ARRAYS, []),
-    "user_date_lists": (tables.LIVE_DATE_LISTS, sql.STREAM_USER_DATELISTS, []),
-    "actor_history": (tables.LIVE_ACTOR_HISTORY, sql.STREAM_ACTOR_HISTORY, []),
+    "host_months": (sql.STREAM_HOST_MONTHLY_ARRAYS, []),
+    "user_date_lists": (sql.STREAM_USER_DATELISTS, []),
+    "actor_history": (sql.STREAM_ACTOR_HISTORY, []),
     "album_lengths": (
-        tables.LIVE_ALBUM_LENGTHS,
         sql.STREAM_ALBUM_LENGTHS,
         [
             (
@@ -66,7 +63,7 @@ def jobs(spark, odd_dir):
 def test_crashing_after_every_commit_loses_and_doubles_nothing(
     warehouse, jobs, odd_dir, tmp_path, monkeypatch, name
 ):
-    job, (table, expected, side_tables) = jobs[name], CASES[name]
+    job, (expected, side_tables) = jobs[name], CASES[name]
     shuffled = pq.read_table(Path(odd_dir) / f"{job.source}.parquet")
     half = shuffled.num_rows // 2
     inbox = tmp_path / "inbox"
@@ -88,7 +85,7 @@ def test_crashing_after_every_commit_loses_and_doubles_nothing(
         assert crashes <= 3, "a replayed batch was written again"
     assert crashes > 0
 
-    for stored, statement in [(table, expected), *side_tables]:
+    for stored, statement in [(job.table, expected), *side_tables]:
         wanted = run_sql(odd_dir, statement)
         assert_same_rows(warehouse.open(stored).read().select(*wanted.column_names), wanted)
 
@@ -127,7 +124,7 @@ def feed(warehouse, job, *batches):
 @pytest.mark.parametrize("name", CASES)
 def test_an_empty_first_batch_leaves_an_empty_table(warehouse, jobs, name):
     feed(warehouse, jobs[name], (0, []))
-    assert warehouse.open(CASES[name][0]).read().count() == 0
+    assert warehouse.open(jobs[name].table).read().count() == 0
 
 
 def test_a_late_credit_splits_a_version_and_rewrites_one_bucket(spark, tmp_path):
@@ -171,3 +168,12 @@ def test_lost_progress_is_refused_rather_than_skipping_batches(warehouse):
     feed(warehouse, events.EVENT_LANDING_JOB, (5, []))
     with pytest.raises(LoadOrderError, match="holds batch 5"):
         feed(warehouse, events.EVENT_LANDING_JOB, (0, []))
+
+
+def test_a_filled_table_is_not_fed_from_the_start_again(warehouse, tmp_path):
+    job = events.EVENT_LANDING_JOB
+    feed(warehouse, job, (0, []))
+    with pytest.raises(LoadOrderError, match="saved progress is missing"):
+        job.catch_up(warehouse, str(tmp_path))
+    with pytest.raises(LoadOrderError, match="count them again"):
+        job.replay(warehouse, frame(warehouse.spark, job.source, []))
