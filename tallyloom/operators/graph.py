@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sources.scratch import cached, checkpoint, materialize
+from tallyloom.sources.scratch import Workspace, cached, checkpoint, materialize
 
 NEIGHBOURS_PER_SHARD = 10_000
 
@@ -38,27 +38,37 @@ def _with_leader(pairs: DataFrame) -> DataFrame:
 def connected_components(rows: DataFrame, member: str, shared: str) -> DataFrame:
     """Label every linked member with a ``component``, which is one of that component's members.
 
-    Members without a link get no row. Each pass merges every node into the node of lowest hash
-    that some task can see it connected to. Even if a task saw only single links, that would shrink
-    any graph by a constant factor in expectation (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020), so long chains take logarithmically many passes at worst.
+    Members without a link get no row.
     """
     starred = _with_leader(_memberships(rows, member, shared))
-    edges = materialize(_distinct_edges(starred, "member", "leader"))
-    merges = []
-    while not edges.isEmpty():
-        parents = materialize(_lowest_connected(edges, seed=len(merges)))
-        merges.append(parents)
-        moved = edges.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b")
-        edges = materialize(_distinct_edges(moved, "new_a", "new_b"))
+    return linked_components(starred, "member", "leader").toDF(member, "component")
+
+
+def linked_components(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Label every ``node`` that is linked to another with a ``component``, one of its nodes.
+
+    Each pass merges every node into the node of lowest hash that some task can see it connected
+    to. Even if a task saw only single links, that would shrink any graph by a constant factor in
+    expectation (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so
+    long chains take logarithmically many passes at worst.
+    """
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         return earlier.join(later.toDF("parent", "root"), "parent", "left").select(
             "node", F.coalesce("root", "parent").alias("parent")
         )
 
-    labels = reduce(follow, reversed(merges)) if merges else edges
-    return labels.toDF(member, "component")
+    merges = []
+    with Workspace() as passes:
+        edges = passes.store(_distinct_edges(links, one, other))
+        while not edges.isEmpty():
+            parents = materialize(_lowest_connected(edges, seed=len(merges)))
+            merges.append(parents)
+            moved = edges.join(parents.toDF("a", "new_a"), "a")
+            moved = moved.join(parents.toDF("b", "new_b"), "b")
+            edges = passes.replace(edges, _distinct_edges(moved, "new_a", "new_b"))
+    labels = reduce(follow, reversed(merges)) if merges else links.select(one, other).limit(0)
+    return labels.toDF("node", "component")
 
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:

@@ -50,14 +50,22 @@ class Folder:
         files.mkdirs(target_path.getParent())
         return not files.exists(target_path) and files.rename(path, target_path)
 
-    def temporary_child(self, prefix: str) -> "Folder":
-        """Create a new subfolder that is removed when this application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
-        path, files = child._open()
-        files.mkdirs(path)
-        files.deleteOnExit(path)
-        return child
-
     def _open(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A folder that is newly made within ``parent`` and removed when this application ends."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid4().hex}")
+        path, files = self._open()
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        path, files = self._open()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import TallyloomError
-from tallyloom.sources.files import Folder
+from tallyloom.sources.files import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,9 +24,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that all executors can reach. It lasts as long as the application."""
-    return shared_folder(spark).temporary_child("tallyloom")
+    return TemporaryFolder(shared_folder(spark), "tallyloom")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,13 +42,48 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     That costs a little more, gives the planner the rows' true size and lets readers prune columns.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").uri
+    return _through_parquet(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+def _through_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+    path = (folder / "rows").uri
     if partition_by is not None:
         rows = rows.hint("rebalance", partition_by)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Materialized tables whose space is given back, at the end of a ``with`` block at the latest."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the table is freed."""
+        folder = scratch_folder(rows.sparkSession)
+        table = _through_parquet(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the stored ``table``, and then free that."""
+        successor = self.store(rows)
+        self.free(table)
+        return successor
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors within a block. Lost partitions are computed again."""
