@@ -47,15 +47,17 @@ def parse_json_object(text: Column, members: str) -> Column:
     """Read text that is exactly one well-formed JSON object; ``members`` is its schema as DDL.
 
     ``from_json`` stops at the first closing brace. Inside an envelope, anything after that brace
-    breaks the envelope, so one pass both validates and reads the text.
+    breaks the envelope, so one pass both validates and reads the text. The envelope is sealed with
+    the text's own digest, which the text cannot contain and so cannot close it with.
     """
+    seal = F.sha2(text, 256)
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit(',null],"closed":true}')),
-        f"content array<struct<{members}>>, closed boolean, malformed string",
+        F.concat(F.lit('{"content":['), text, F.lit(',null],"seal":"'), seal, F.lit('"}')),
+        f"content array<struct<{members}>>, seal string, malformed string",
         _STRICT_JSON,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda read: read["malformed"].isNull() & read["closed"] & (F.size(read["content"]) == 2),
-    )
-    return F.get(F.get(intact, 0)["content"], 0)
+
+    def is_intact(read: Column) -> Column:
+        return read["malformed"].isNull() & (read["seal"] == seal) & (F.size(read["content"]) == 2)
+
+    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["content"], 0)

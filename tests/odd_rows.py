@@ -188,6 +188,7 @@ def _responses(random):
         broken = [None, "", "null", "<html>", text[:-1], text[: len(text) // 2], f"[{text}]"]
         broken += [text + "}", text + text, f"{text},{text}", "{'name': 'single quotes'}"]
         broken += [json.dumps({**members, "error": {"status": 429, "message": "slow down"}})]
+        broken += [text + ',null],"closed":true}<html>', text + ',null],"seal":""}']
         return random.choice(broken) if random.random() < 0.3 else f" {text}\n"
 
     pages, lists, artists = (0, 40), [f"list:{n}" for n in range(6)], ARTIST_URIS[1:]

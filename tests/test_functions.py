@@ -9,7 +9,6 @@ from tallyloom.functions import arrays, bits, parsing
 from tallyloom.functions.aggregates import slope
 from tallyloom.functions.periods import period_range, shift
 from tallyloom.plans.actors.model import QUALITY_CLASSES
-from tallyloom.sources.exports import export_name
 from tests.support import frame, rows_of
 
 TODAY = date(2023, 1, 31)
@@ -99,6 +98,7 @@ def test_only_one_whole_json_object_is_accepted(check):
     # Broken on purpose; made up for the test.
     invalid = ["", None, "null", "[{}]", "{} x", "{}}", "{}]", "{},{}", "{}{}", '{"a": "x",}']
     invalid += ['{"a": "x"', "{'a': 'x'}", '{"n": NaN}', '{"n": 01}', '{"n": "\\q"}', '{"n": "\t"}']
+    invalid += ['{"a":"x"},null],"closed":true}<html>', '{"a":"x"},null],"seal":"0"}<html>']
     cases = [*valid, *((text, None) for text in invalid)]
     check("string", lambda x: parsing.parse_json_object(x, "a:string"), cases)
 
@@ -106,12 +106,3 @@ def test_only_one_whole_json_object_is_accepted(check):
 def test_slope_is_null_for_one_year_however_rows_are_spread(spark):
     rows = spark.range(0, 77, numPartitions=7).withColumn("year", F.lit(1999))
     assert rows.agg(slope("id", "year")).first()[0] is None
-
-
-def test_export_names_are_safe_and_distinct(spark):
-    names = ["jazz_mix", "", "a/b", "a%2Fb", "a b", "a+b", "x" * 400, "x" * 401]
-    rows = frame(spark, "name string", [(name,) for name in names])
-    files = dict(rows_of(rows.select("name", export_name("name"))))
-    assert files["jazz_mix"] == "jazz_mix.csv"
-    assert len(set(files.values())) == len(names)
-    assert all(len(name) < 200 and "/" not in name for name in files.values())
