@@ -1,8 +1,8 @@
 """A forecast of each host's daily hits for the next week.
 
-The weekly rhythm is learned from all hosts together, and each host's level from its own last four
-weeks. Medians and trimmed means keep bursts and outages out of both. The busier a host is, the more
-its own weekday medians replace the shared rhythm.
+The weekly rhythm is learned from all hosts together, and each host's level from its whole history,
+in which recent days weigh more. Medians and trimmed means keep bursts and outages out of both. The
+busier a host is, the more its own weekday means replace the shared rhythm.
 """
 
 from collections import defaultdict
@@ -17,9 +17,10 @@ from tallyloom.plans.hosts.model import ARRAYS
 from tallyloom.plans.hosts.reports import WEEK_DAYS
 from tallyloom.sources.scratch import materialize
 
-_LOOKBACK_DAYS = 4 * WEEK_DAYS
+# A day weighs half as much as the one this many days after it.
+_HALF_LIFE_DAYS = 2 * WEEK_DAYS
 
-# At this many hits a day, a host's own weekday medians and the shared rhythm weigh the same.
+# At this many hits a day, a host's own weekday means and the shared rhythm weigh the same.
 _OWN_RHYTHM_HITS = 100
 
 
@@ -28,28 +29,30 @@ def forecast_hits(hit_arrays: DataFrame, day: date) -> DataFrame:
 
     ``actual_hits`` and ``last_week_hits`` are there to compare.
     """
-    # `recent` runs backwards from `day`, so an index modulo 7 stands for one weekday in every host.
+    # `past` runs backwards from `day`, so an index modulo 7 stands for one weekday in every host.
     today = F.datediff(F.lit(day), ARRAYS.anchor)
-    recent = F.slice(F.reverse(F.slice(ARRAYS.values, 1, today + 1)), 1, _LOOKBACK_DAYS)
+    past = F.reverse(F.slice(ARRAYS.values, 1, today + 1))
     upcoming = F.slice(ARRAYS.values, today + 2, WEEK_DAYS)
     known = hit_arrays.where(today >= 0)
-    hosts = materialize(known.select("host", recent.alias("recent"), upcoming.alias("upcoming")))
+    hosts = materialize(known.select("host", past.alias("past"), upcoming.alias("upcoming")))
 
     rhythm = F.lit(_weekly_rhythm(hosts))
-    adjusted = F.transform("recent", lambda hits, i: F.try_divide(hits, rhythm[i % WEEK_DAYS]))
+    adjusted = F.transform("past", lambda hits, i: F.try_divide(hits, rhythm[i % WEEK_DAYS]))
     level, ahead = F.col("level"), F.col("ahead")
     weekday = WEEK_DAYS - ahead
     shared = level * rhythm[weekday]
-    own = _trimmed_mean(F.filter("recent", lambda _, i: i % WEEK_DAYS == weekday))
+    usual = _trimmed_mean(F.filter("past", lambda _, i: i % WEEK_DAYS == weekday))
+    own = usual * F.try_divide(level, "usual_level")
     forecast = shared + level / (level + _OWN_RHYTHM_HITS) * F.coalesce(own - shared, F.lit(0))
     return (
-        hosts.withColumn("level", F.coalesce(_trimmed_mean(F.array_compact(adjusted)), F.lit(0)))
+        hosts.withColumn("level", F.coalesce(_trimmed_mean(adjusted, _HALF_LIFE_DAYS), F.lit(0)))
+        .withColumn("usual_level", _trimmed_mean(adjusted))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEK_DAYS))))
         .select(
             "host",
             F.date_add(F.lit(day), ahead).alias("date"),
             F.coalesce(F.get("upcoming", ahead - 1), F.lit(0)).alias("actual_hits"),
-            F.coalesce(F.get("recent", weekday), F.lit(0)).alias("last_week_hits"),
+            F.coalesce(F.get("past", weekday), F.lit(0)).alias("last_week_hits"),
             forecast.alias("forecast_hits"),
         )
     )
@@ -57,7 +60,7 @@ def forecast_hits(hit_arrays: DataFrame, day: date) -> DataFrame:
 
 def _weekly_rhythm(hosts: DataFrame) -> list[float]:
     """Each weekday's median total over all hosts, relative to the mean weekday; 1 if unknown."""
-    days = hosts.select(F.posexplode("recent").alias("age", "hits"))
+    days = hosts.select(F.posexplode("past").alias("age", "hits"))
     totals = defaultdict(list)
     for age, hits in days.groupBy("age").agg(F.sum("hits")).collect():
         totals[age % WEEK_DAYS].append(hits)
@@ -68,8 +71,25 @@ def _weekly_rhythm(hosts: DataFrame) -> list[float]:
     return [typical.get(weekday, overall) / overall for weekday in range(WEEK_DAYS)]
 
 
-def _trimmed_mean(values: Column) -> Column:
-    """The mean without the lowest and the highest quarter; null for an empty array."""
-    cut = (F.size(values) / 4).cast("int")
-    kept = F.size(values) - 2 * cut
-    return F.try_divide(array_total(F.slice(F.sort_array(values), cut + 1, kept), "double"), kept)
+def _trimmed_mean(values: Column, half_life: float = float("inf")) -> Column:
+    """The mean of values, latest first, that fade with age; null if all are null.
+
+    The lowest and the highest quarter of their weight are left out.
+    """
+
+    def weighted(value: Column, i: Column) -> Column:
+        weight = F.pow(F.lit(0.5), i / half_life)
+        return F.when(value.isNotNull(), F.struct(value.alias("value"), weight.alias("weight")))
+
+    def add(so_far: Column, day: Column) -> Column:
+        quarter, below = so_far["whole"] / 4, so_far["below"]
+        inside = F.least(below + day["weight"], 3 * quarter) - F.greatest(below, quarter)
+        total = so_far["total"] + day["value"] * F.greatest(inside, F.lit(0))
+        return so_far.withField("below", below + day["weight"]).withField("total", total)
+
+    days = F.array_compact(F.transform(values, weighted))
+    whole, zero = array_total(days["weight"], "double"), F.lit(0.0)
+    start = F.struct(whole.alias("whole"), zero.alias("below"), zero.alias("total"))
+    return F.aggregate(
+        F.sort_array(days), start, add, lambda end: F.try_divide(end["total"], end["whole"] / 2)
+    )

@@ -89,6 +89,15 @@ def test_hit_forecast_learns_the_weekly_rhythm_despite_a_burst(spark):
     assert forecast == pytest.approx(week)
 
 
+def test_hit_forecast_learns_from_old_days_too_but_less_than_from_recent_ones(spark):
+    def forecast(history):
+        row = ("a.test", DAY - timedelta(len(history) - 1), HITS, history)
+        return rows_of(forecast_hits(frame(spark, HOST_ARRAYS.columns, [row]), DAY))[0][-1]
+
+    last_four_weeks = [20] * 14 + [10] * 14
+    assert 10 < forecast([0] * 28 + last_four_weeks) < forecast([90] * 28 + last_four_weeks) < 20
+
+
 def test_return_model_ranks_and_is_calibrated_without_seeing_the_future(spark, sample_dir):
     result = QUERIES["user_return_model"](spark, sample_dir)
     assert_same_rows(result.drop("probability"), run_sql(sample_dir, KNOWN_RETURNS))
