@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import resize
-from tallyloom.operators.constraints import any_null
+from tallyloom.operators.constraints import any_null, refuse
 from tallyloom.operators.merge import pair_by_key
 
 
@@ -172,7 +172,13 @@ class MonthlyArrays:
             )
             for array in self.arrays.values()
         }
-        return self._rows(pair_by_key(stored, changes, self.row_key), counts, F.lit(last_day))
+        paired = refuse(
+            pair_by_key(stored, changes, self.row_key),
+            F.col("stored.date") > last_day,
+            f"ending on {last_day} would cut the stored days of",
+            self.row_key,
+        )
+        return self._rows(paired, counts, F.lit(last_day))
 
     def _rows(self, rows: DataFrame, counts: Mapping[str, Column], last_day: Column) -> DataFrame:
         through = F.least(F.last_day("month_start"), last_day)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,33 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The URI for Spark's readers, which would take some characters for wildcards."""
+        return re.sub(r"[\[\]{}*?]", r"\\\g<0>", self.uri)
+
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute and percent-encoded URI, with its scheme."""
+        path, files = self._open()
+        return files.makeQualified(path).toUri().toASCIIString()
+
+    @property
+    def depth(self) -> int:
+        """The number of segments in the absolute path."""
+        path, files = self._open()
+        return files.makeQualified(path).depth()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        path, files = self._open()
+        return files.exists(path)
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        path, files = self._open()
+        files.mkdirs(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         path, files = self._open()

@@ -34,6 +34,11 @@ SCHEMAS = {
         " fetched_at timestamp_ntz, body string"
     ),
 }
+# A second supplier's album documents, whose editions share their recordings.
+SCHEMAS["album_releases"] = SCHEMAS["albums"]
+
+# However much has piled up, a stream takes about this much in one batch.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def read_raw(
@@ -49,6 +54,6 @@ def stream_raw(
 ) -> DataFrame:
     """Follow the Parquet files of table ``name`` as they land anywhere below ``inbox``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

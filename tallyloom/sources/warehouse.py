@@ -13,16 +13,16 @@ read the rows it is replacing. Nothing is overwritten in place or deleted.
 
 import json
 import logging
-import re
 import reprlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as with_changes
 from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,11 @@ from tallyloom.operators.merge import ACTION, upsert
 from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import scratch_folder
 
-DEFAULT_BUCKETS = 8
-_BUCKET = "bucket"
+# A partition is compacted once appends or amendments have spread it over more folders than this.
+MAX_FOLDERS = 32
+
+_WRITTEN_IN = "written_in"
 _WHOLE_TABLE = ""
-_GLOB_SYNTAX = re.compile(r"[\[\]{}*?]")
 _PARSERS = {"int": int, "date": date.fromisoformat, "string": str}
 
 Partition = Period | str
@@ -54,7 +55,7 @@ class Table:
         key: Columns that are never null and together unique.
         domains: The allowed non-null values of label columns.
         partition_by: A column each of whose values can be read or replaced alone.
-        bucket_by: For tables without such a column, columns whose hash serves as the partition.
+        amend_by: Key columns whose rows :meth:`StoredTable.amend` replaces together.
         file_format, options: How the files are written and read.
     """
 
@@ -63,7 +64,7 @@ class Table:
     key: tuple[str, ...] = ()
     domains: Mapping[str, Sequence[str]] = field(default_factory=dict)
     partition_by: str | None = None
-    bucket_by: tuple[str, ...] = ()
+    amend_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -71,22 +72,16 @@ class Table:
 @dataclass(frozen=True)
 class _Commit:
     number: int
-    buckets: int
     progress: int | str | None = None
     folders: Mapping[str, list[str]] = field(default_factory=dict)
 
 
 class Warehouse:
-    """A folder of stored tables.
-
-    ``buckets`` is the number of hash partitions that new ``bucket_by`` tables get for good. On a
-    cluster, choose the number of shuffle partitions, so that each task writes one file.
-    """
+    """A folder of stored tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.buckets = buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -95,7 +90,23 @@ class Warehouse:
 
     def open(self, table: Table) -> "StoredTable":
         """The table as of its latest commit; empty if it was never written."""
-        return StoredTable(table, self.folder / table.name, self.buckets)
+        return StoredTable(table, self.folder / table.name)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A load that is written and has passed the table's checks, but that no reader sees yet."""
+
+    _table: "StoredTable"
+    _folders: Mapping[str, list[str]]
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table's rows as they will be."""
+        return self._table._current(self._folders, partitions)
+
+    def commit(self, progress: Period | None = None) -> None:
+        """Let the load take effect."""
+        self._table._commit(self._folders, progress)
 
 
 class StoredTable:
@@ -105,12 +116,11 @@ class StoredTable:
     through. Data and progress are committed together, which is what makes jobs resumable.
     """
 
-    def __init__(self, table: Table, folder: Folder, buckets: int) -> None:
+    def __init__(self, table: Table, folder: Folder) -> None:
         self.table = table
         self.folder = folder
         self._schema = StructType.fromDDL(table.columns)
-        self._partition_column = _BUCKET if table.bucket_by else table.partition_by
-        self._head = next(self._commits_newest_first(), _Commit(0, buckets))
+        self._head = self._read_commit(self._count_commits())
 
     @property
     def progress(self) -> Period | None:
@@ -126,7 +136,7 @@ class StoredTable:
 
     def paths(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
-        return self._paths(self._head, partitions)
+        return [folder.uri for folder in self._folders(self._head.folders, partitions)]
 
     def superseded_paths(self) -> list[str]:
         """Load folders without any current rows, for a retention policy to act on."""
@@ -137,13 +147,24 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. Only the files of the given partitions are listed and scanned."""
-        return self._scan(self.paths(partitions), self._schema)
+        return self._current(self._head.folders, partitions)
+
+    def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` keeps by their ``amend_by`` columns.
+
+        It is applied at the scan, so only those rows are shuffled to find the latest.
+        """
+        return self._current(self._head.folders, None, narrow)
+
+    def read_unresolved(self) -> DataFrame:
+        """The rows in the current files, among them those that amendments have replaced."""
+        return self._scan(self._folders(self._head.folders, None), self._schema)
 
     def read_as_of(self, progress: Period) -> DataFrame:
         """The rows as they last stood when the table was loaded through ``progress``."""
-        for commit in self._commits_newest_first():
+        for commit in map(self._read_commit, range(self._head.number, 0, -1)):
             if str(commit.progress) == str(progress):
-                return self._scan(self._paths(commit, None), self._schema)
+                return self._current(commit.folders, None)
         raise LoadOrderError(f"{self.table.name} was never stored as of {progress}")
 
     def snapshot(self, period: Period) -> DataFrame:
@@ -152,27 +173,48 @@ class StoredTable:
             raise LoadOrderError(f"{self.table.name} has no snapshot of {period}; load that first")
         return self.read([period])
 
+    def latest_snapshot(self) -> DataFrame:
+        """The last period of a table that is partitioned by period; no rows if it has none."""
+        return self.read(self.partitions()[-1:])
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into."""
-        partition = self._bucket() if self.table.bucket_by else self.table.partition_by
-        return rows.agg(F.collect_set(partition)).first()[0]
+        return rows.agg(F.collect_set(self.table.partition_by)).first()[0]
+
+    def draft(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] | None = None,
+        keys_checked: bool = False,
+    ) -> Draft:
+        """Write what is to replace the whole table, or the given partitions and any with a row here.
+
+        With ``keys_checked``, the caller vouches that the operator which made the rows gives each
+        key once. That spares sorting them again to prove it.
+        """
+        written = self._write(rows, self._schema, keys_checked)
+        if partitions is None:
+            return Draft(self, written)
+        emptied = {str(value): [] for value in partitions}
+        return Draft(self, {**self._head.folders, **emptied, **written})
 
     def overwrite(self, rows: DataFrame, progress: Period | None = None) -> None:
         """Replace the whole table."""
-        self._commit(self._write(rows, self._schema), progress)
+        self.draft(rows).commit(progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], progress: Period | None = None
     ) -> None:
         """Replace the given partitions, even by nothing, and any other that has a row here."""
-        emptied = {str(value): [] for value in partitions}
-        self._commit({**self._head.folders, **emptied, **self._write(rows, self._schema)}, progress)
+        self.draft(rows, partitions).commit(progress)
 
     def store_snapshot(self, rows: DataFrame, period: Period) -> None:
         """Stamp rows with ``period`` and replace that partition by them."""
         self.replace_partitions(rows.withColumn(self.table.partition_by, F.lit(period)), [period])
 
-    def advance(self, period: Period, step: Callable[[DataFrame], DataFrame]) -> None:
+    def advance(
+        self, period: Period, step: Callable[[DataFrame], DataFrame], keys_checked: bool = False
+    ) -> None:
         """Store the snapshot of ``period`` that ``step`` derives from the one before it.
 
         Only an unwritten table starts from nothing. It records that empty snapshot too, so that its
@@ -182,20 +224,27 @@ class StoredTable:
         origin = [] if self._head.folders else [before]
         rows = step(self.read([]) if origin else self.snapshot(before))
         stamped = rows.withColumn(self.table.partition_by, F.lit(period))
-        self.replace_partitions(stamped, [*origin, period])
+        self.draft(stamped, [*origin, period], keys_checked).commit()
 
     def append(self, rows: DataFrame, progress: Period | None = None) -> None:
         """Add rows to a table without a key."""
         if self.table.key:
             raise ValueError(f"appending could repeat a key of {self.table.name}; upsert instead")
-        folders = dict(self._head.folders)
-        for value, added in self._write(rows, self._schema).items():
-            folders[value] = folders.get(value, []) + added
-        self._commit(folders, progress)
+        self._add(rows, progress)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        scattered = [value for value, paths in self._head.folders.items() if len(paths) > 1]
+    def amend(self, rows: DataFrame, progress: Period | None = None) -> None:
+        """Replace the stored rows that equal one of ``rows`` in the table's ``amend_by`` columns.
+
+        Only the new rows are written. Readers take the latest, until compaction drops the others.
+        """
+        if not self.table.amend_by:
+            raise ValueError(f"{self.table.name} does not say by which columns it is amended")
+        self._add(rows, progress)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends or amendments have spread over more folders."""
+        folders = self._head.folders
+        scattered = [value for value, paths in folders.items() if len(paths) > max_folders]
         if scattered:
             self.replace_partitions(self.read(scattered), scattered)
 
@@ -207,33 +256,51 @@ class StoredTable:
         """
         merged = upsert(self.read(), rows, self.table.key, **on_conflict)
         audited = StructType(list(self._schema)).add(ACTION, "string")
-        self._commit(self._write(merged, audited), None)
-        return self._scan(self.paths(), audited)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.table.bucket_by), F.lit(self._head.buckets))
-
-    def _paths(self, commit: _Commit, partitions: Iterable[Partition] | None) -> list[str]:
-        values = commit.folders if partitions is None else sorted({*map(str, partitions)})
-        folders = [path for value in values for path in commit.folders.get(value, [])]
-        return [(self.folder / path).uri for path in folders]
+        self._commit(self._write(merged, audited, keys_checked=True), None)
+        return self._scan(self._folders(self._head.folders, None), audited)
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _add(self, rows: DataFrame, progress: Period | None) -> None:
+        folders = dict(self._head.folders)
+        for value, added in self._write(rows, self._schema).items():
+            folders[value] = folders.get(value, []) + added
+        self._commit(folders, progress)
+        self.compact(MAX_FOLDERS)
+
+    def _folders(
+        self, stored: Mapping[str, list[str]], partitions: Iterable[Partition] | None
+    ) -> list[Folder]:
+        values = stored if partitions is None else sorted({*map(str, partitions)})
+        return [self.folder / path for value in values for path in stored.get(value, [])]
+
+    def _current(
+        self,
+        stored: Mapping[str, list[str]],
+        partitions: Iterable[Partition] | None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        folders = self._folders(stored, partitions)
+        if not self.table.amend_by or len(folders) < 2:
+            return narrow(self._scan(folders, self._schema))
+        latest = F.max(_WRITTEN_IN).over(Window.partitionBy(*self.table.amend_by))
+        rows = self._scan(folders, StructType(list(self._schema)).add(_WRITTEN_IN, "integer"))
+        marked = narrow(rows).withColumn(_WRITTEN_IN, F.col(_WRITTEN_IN) == latest)
+        return marked.where(_WRITTEN_IN).drop(_WRITTEN_IN)
+
+    def _scan(self, folders: list[Folder], schema: StructType) -> DataFrame:
         spark = self.folder.spark
-        if not paths:
+        if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return spark.range(1).select(*nulls).limit(0)
         reader = spark.read.format(self.table.file_format).schema(schema)
         reader = reader.options(basePath=self.folder.uri, **self.table.options)
-        literal_paths = [_GLOB_SYNTAX.sub(r"\\\g<0>", path) for path in paths]
-        return reader.load(literal_paths).select(*schema.names)
+        return reader.load([folder.pattern for folder in folders]).select(*schema.names)
 
-    def _checked(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _checked(self, rows: DataFrame, schema: StructType, keys_checked: bool) -> DataFrame:
         declared = [(column.name, column.dataType.simpleString()) for column in schema]
         if missing := [" ".join(column) for column in declared if column not in rows.dtypes]:
             raise ConstraintError(f"{self.table.name}: the rows lack {', '.join(missing)}")
         rows = rows.select(*schema.names)
-        if self.table.key:
+        if self.table.key and not keys_checked:
             # With the partition column first, the sort of the check is the one the writer needs.
             key = sorted(self.table.key, key=lambda name: name != self.table.partition_by)
             rows = enforce_key(rows, key)
@@ -241,13 +308,15 @@ class StoredTable:
             rows = enforce_domain(rows, column, allowed)
         return rows
 
-    def _write(self, rows: DataFrame, schema: StructType) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, schema: StructType, keys_checked: bool = False
+    ) -> dict[str, list[str]]:
         """Write a new load folder and return its subfolders by partition value."""
-        rows = self._checked(rows, schema)
-        column = self._partition_column
-        if self.table.bucket_by:
-            rows = rows.withColumn(_BUCKET, self._bucket())
-        elif column and not self.table.key:
+        rows = self._checked(rows, schema, keys_checked)
+        column = self.table.partition_by
+        if self.table.amend_by:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(self._head.number + 1))
+        if column and not self.table.key:
             # Gathers small partitions into few files and splits hot ones over several tasks.
             rows = rows.hint("rebalance", column)
         load = f"load={self._head.number + 1:06d}-{uuid4().hex}"
@@ -272,13 +341,24 @@ class StoredTable:
             "%s: commit %d wrote %s, progress %s",
             self.table.name,
             commit.number,
-            reprlib.repr(changed) if self._partition_column else "the table",
+            reprlib.repr(changed) if self.table.partition_by else "the table",
             commit.progress,
         )
         self._head = commit
 
-    def _commits_newest_first(self) -> Iterator[_Commit]:
-        commits = self.folder / "_commits"
-        names = [name for name in commits.names() if name.endswith(".json")]
-        for name in sorted(names, key=lambda name: -int(name.removesuffix(".json"))):
-            yield _Commit(**json.loads(commits.read_text(name)))
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last, however many exist."""
+
+        def is_missing(number: int) -> bool:
+            return not (self.folder / "_commits" / f"{number:06d}.json").exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _read_commit(self, number: int) -> _Commit:
+        if number == 0:
+            return _Commit(0)
+        recorded = json.loads((self.folder / "_commits").read_text(f"{number:06d}.json"))
+        return _Commit(number, recorded["progress"], recorded["folders"])

@@ -1,16 +1,11 @@
 """Keeping the actor history current from film credits that arrive in any order of years."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.actors.model import (
-    ACTOR,
-    YEARLY_SUMS,
-    history_as_of,
-    usable_credits,
-    working_years,
-    year_span,
-)
-from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.plans.actors.model import ACTOR, YEARLY_SUMS, history_as_of, working_years, year_span
+from tallyloom.sources.scratch import cached
+from tallyloom.streaming.runner import Batch, StreamJob, stored_candidates
 from tallyloom.streaming.tables import LIVE_ACTOR_HISTORY, LIVE_WORKING_YEARS
 
 
@@ -18,28 +13,33 @@ def update_actor_history(batch: Batch) -> None:
     """Add the batch to each actor's yearly sums, and derive their versions from those anew.
 
     A late credit can split or merge past versions, so they are replaced rather than patched. Only
-    the buckets of the batch's actors are rebuilt, unless it opens a new year for everybody.
+    the batch's actors are written, unless it opens a new year for everybody.
     """
     if not (history := batch.pending(LIVE_ACTOR_HISTORY)):
         return
-    credits = usable_credits(batch.rows)
-    touched = history.partitions_of(credits)
-    if years := batch.pending(LIVE_WORKING_YEARS):
-        sums = (
-            years.read(touched)
-            .unionByName(working_years(credits))
-            .repartition(*ACTOR)
-            .groupBy(*ACTOR, "year")
-            .agg(*(F.sum(name).alias(name) for name in YEARLY_SUMS))
-        )
-        years.replace_partitions(sums, touched, progress=batch.number)
-
-    stored_years = [row.current_year for row in history.read().select("current_year").take(1)]
-    year = max({*stored_years, year_span(credits)[1]} - {None}, default=None)
-    if year not in stored_years:
-        touched += history.partitions()
-    sums = batch.warehouse.open(LIVE_WORKING_YEARS).read(touched)
-    history.replace_partitions(history_as_of(sums, year), touched, progress=batch.number)
+    with cached(working_years(batch.rows)) as added:
+
+        def stored_years(*key: str) -> DataFrame:
+            stored = stored_candidates(batch.warehouse.open(LIVE_WORKING_YEARS), added, key)
+            return stored.join(added, list(key), "left_semi")
+
+        if years := batch.pending(LIVE_WORKING_YEARS):
+            sums = (
+                stored_years(*ACTOR, "year")
+                .unionByName(added)
+                .groupBy(*ACTOR, "year")
+                .agg(*(F.sum(name).alias(name) for name in YEARLY_SUMS))
+            )
+            years.amend(sums, progress=batch.number)
+
+        # A new year replaces the whole table, so every stored row has the current one.
+        current = {row[0] for row in history.read_unresolved().select("current_year").take(1)}
+        year = max({*current, year_span(added)[1]} - {None}, default=None)
+        if year in current:
+            history.amend(history_as_of(stored_years(*ACTOR), year), progress=batch.number)
+        else:
+            everybody = batch.warehouse.open(LIVE_WORKING_YEARS).read()
+            history.overwrite(history_as_of(everybody, year), progress=batch.number)
 
 
 ACTOR_HISTORY_JOB = StreamJob(

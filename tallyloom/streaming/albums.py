@@ -6,7 +6,7 @@ from tallyloom.operators.ranking import latest_per_key
 from tallyloom.plans.albums.model import album_facts
 from tallyloom.plans.albums.responses import ALBUM, RECENCY, is_good, parse_responses
 from tallyloom.sources.scratch import cached
-from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.runner import Batch, StreamJob, stored_candidates
 from tallyloom.streaming.tables import LIVE_ALBUM_LENGTHS, LIVE_BAD_RESPONSES
 
 
@@ -19,11 +19,12 @@ def update_album_lengths(batch: Batch) -> None:
                 parsed.where(is_good())
                 .select(F.col("request_uri").alias("album_uri"), *RECENCY, f"{ALBUM}.*")
                 .select("album_uri", *RECENCY, *album_facts())
+                .withColumn("is_new", F.lit(True))
             )
-            touched = table.partitions_of(incoming)
-            candidates = table.read(touched).unionByName(incoming)
-            latest = latest_per_key(candidates, ["album_uri"], RECENCY)
-            table.replace_partitions(latest, touched, progress=batch.number)
+            stored = stored_candidates(table, incoming, ["album_uri"])
+            rivals = stored.unionByName(incoming, allowMissingColumns=True)
+            latest = latest_per_key(rivals, ["album_uri"], RECENCY)
+            table.amend(latest.where("is_new"), progress=batch.number)
 
 
 ALBUM_LENGTHS_JOB = StreamJob(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyloom.plans.events.model import EVENT_DATE, event_date
-from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.runner import Batch, StreamJob, candidates
 from tallyloom.streaming.tables import LANDED_EVENTS, UNDATED_EVENTS
 
 # Rows that agree in these columns, nulls included, are copies of one event.
@@ -19,7 +19,7 @@ def land_events(batch: Batch) -> None:
     batch.append(UNDATED_EVENTS, batch.rows.where(~dated))
     if table := batch.pending(LANDED_EVENTS):
         arrivals = batch.rows.where(dated).withColumn(EVENT_DATE, event_date())
-        landed = batch.candidates(table.read(table.partitions_of(arrivals)), EVENT_IDENTITY)
+        landed = candidates(table.read(table.partitions_of(arrivals)), batch.rows, EVENT_IDENTITY)
         events = arrivals.groupBy(*EVENT_IDENTITY, EVENT_DATE).agg(
             F.min("received_at").alias("received_at")
         )

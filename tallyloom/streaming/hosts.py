@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.events.model import days_late, event_date
+from tallyloom.plans.events.model import day_span, days_late, event_date
 from tallyloom.plans.hosts.model import HITS, MONTHS, VISITORS, hits
 from tallyloom.sources.scratch import cached
 from tallyloom.sources.warehouse import StoredTable
-from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.runner import Batch, StreamJob, candidates
 from tallyloom.streaming.tables import (
     HOST_DAY_VISITORS,
     HOST_MONTH_VISITORS,
@@ -55,7 +55,8 @@ def update_host_months(batch: Batch) -> None:
         if days and (table := batch.pending(LIVE_HOST_MONTHS)):
             # The latest stored month may have to be padded even if the batch has no hit in it.
             touched = _months(days + table.partitions()[-1:])
-            arrays = MONTHS.add(table.read(touched), added, max(days + seen.partitions()))
+            _, stored_through = day_span(table.latest_snapshot(), "date")
+            arrays = MONTHS.add(table.read(touched), added, max({*days, stored_through} - {None}))
             table.replace_partitions(arrays, touched, progress=batch.number)
 
 
@@ -70,7 +71,7 @@ def _increments(
     """Yield the hits and new visitors per host and day, and those days; then store the visitors."""
     dated = hits(events).withColumn("date", event_date())
     days, visit = seen.partitions_of(dated), ["host", "date", "user_id"]
-    known = batch.candidates(seen.read(days), ["host", "user_id"]).withColumn("known", F.lit(True))
+    known = candidates(seen.read(days), events, ["host", "user_id"]).withColumn("known", F.lit(True))
     is_new = F.col("user_id").isNotNull() & F.col("known").isNull()
     with cached(dated.groupBy(*visit).count().join(known, visit, "left")) as visits:
         counts = F.sum("count").alias(HITS), F.count_if(is_new).alias(VISITORS)

@@ -42,17 +42,23 @@ class Batch:
         if stored := self.pending(table):
             stored.append(rows, progress=self.number)
 
-    def candidates(self, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Narrow stored rows down to those that may equal a row of this batch in ``columns``.
 
-        A small batch sends its hashes to the scan, so that a join with it need not shuffle all
-        that is stored. For a larger batch nothing is narrowed, and the join does all the work.
-        """
-        if self.rows.count() > BROADCAST_ROWS:
-            return stored
-        digest = F.xxhash64(*columns)
-        hashes = F.broadcast(self.rows.select(digest.alias("_digest")))
-        return stored.join(hashes, digest == F.col("_digest"), "left_semi")
+def candidates(stored: DataFrame, arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Narrow stored rows down to those that may equal one of the ``arrivals`` in ``columns``.
+
+    A small batch sends its hashes to the scan, so that a join with it need not shuffle all that is
+    stored. For a larger batch nothing is narrowed, and the join does all the work.
+    """
+    if arrivals.count() > BROADCAST_ROWS:
+        return stored
+    digest = F.xxhash64(*columns)
+    hashes = F.broadcast(arrivals.select(digest.alias("_digest")))
+    return stored.join(hashes, digest == F.col("_digest"), "left_semi")
+
+
+def stored_candidates(table: StoredTable, arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`candidates` among the current rows of a table that is amended by ``columns``."""
+    return table.read_narrowed(lambda stored: candidates(stored, arrivals, columns))
 
 
 @dataclass(frozen=True)

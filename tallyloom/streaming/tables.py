@@ -18,7 +18,7 @@ LIVE_DATE_LISTS = Table(
     "live_user_date_lists",
     "user_id string, browser_type string, device_activity_datelist array<date>, last_active date",
     key=("user_id", "browser_type"),
-    bucket_by=("user_id", "browser_type"),
+    amend_by=("user_id", "browser_type"),
 )
 
 LIVE_HOST_DAYS = Table(
@@ -40,10 +40,10 @@ LIVE_WORKING_YEARS = Table(
     "actor string, actorid string, year int, n_films bigint, n_ratings bigint, rating_sum double,"
     " total_votes bigint",
     key=(*ACTOR, "year"),
-    bucket_by=ACTOR,
+    amend_by=(*ACTOR, "year"),
 )
 LIVE_ACTOR_HISTORY = replace(
-    ACTOR_HISTORY, name="live_actor_history", partition_by=None, bucket_by=ACTOR
+    ACTOR_HISTORY, name="live_actor_history", partition_by=None, amend_by=ACTOR
 )
 
 LIVE_ALBUM_LENGTHS = Table(
@@ -51,6 +51,6 @@ LIVE_ALBUM_LENGTHS = Table(
     "album_uri string, fetched_at timestamp_ntz, response_id bigint, year_released string,"
     " album_length bigint, album_name string, artist string",
     key=("album_uri",),
-    bucket_by=("album_uri",),
+    amend_by=("album_uri",),
 )
 LIVE_BAD_RESPONSES = replace(BAD_RESPONSES, name="live_bad_responses", partition_by=None)

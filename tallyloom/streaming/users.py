@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.merge import upsert
+from tallyloom.operators.merge import ACTION, upsert
 from tallyloom.plans.users.model import BROWSER_LISTS, DATES, browser_lists
 from tallyloom.sources.scratch import cached
-from tallyloom.streaming.runner import Batch, StreamJob
+from tallyloom.streaming.runner import Batch, StreamJob, stored_candidates
 from tallyloom.streaming.tables import LIVE_DATE_LISTS
 
 DATE_LIST_JOB_NAME = "user_date_lists"
@@ -19,11 +19,10 @@ def update_date_lists(batch: Batch, devices: DataFrame) -> None:
     if not (table := batch.pending(LIVE_DATE_LISTS)):
         return
     with cached(browser_lists(batch.rows, devices)) as incoming:
-        touched = table.partitions_of(incoming)
-        stored = table.read(touched).drop("last_active")
+        stored = stored_candidates(table, incoming, BROWSER_LISTS.keys).drop("last_active")
         merged = upsert(stored, incoming, BROWSER_LISTS.keys, append=[DATES], distinct=True)
         lists = merged.withColumns({DATES: F.sort_array(DATES), "last_active": F.array_max(DATES)})
-        table.replace_partitions(lists, touched, progress=batch.number)
+        table.amend(lists.where(F.col(ACTION) != "kept"), progress=batch.number)
 
 
 def date_list_job(devices: DataFrame) -> StreamJob:

@@ -2,14 +2,18 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyloom.errors import LoadOrderError
-from tallyloom.sources.raw import read_raw
-from tallyloom.sources.warehouse import StoredTable, Warehouse
+from tallyloom.plans.hosts.model import HITS, MONTHS, VISITORS, host_days
+from tallyloom.sources import warehouse as storage
+from tallyloom.sources.raw import SCHEMAS, read_raw
+from tallyloom.sources.warehouse import StoredTable
 from tallyloom.streaming import actors, albums, events, hosts, runner, sql, tables, users
 from tallyloom.streaming.runner import Batch
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -127,18 +131,59 @@ def test_an_empty_first_batch_leaves_an_empty_table(warehouse, jobs, name):
     assert warehouse.open(jobs[name].table).read().count() == 0
 
 
-def test_a_late_credit_splits_a_version_and_rewrites_one_bucket(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), buckets=4)
+@pytest.mark.parametrize("name", CASES)
+def test_any_cut_into_batches_and_any_order_give_the_same_table(
+    spark, warehouse, jobs, odd_dir, monkeypatch, name
+):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    job, random = jobs[name], Random(name)
+    rows = pq.read_table(Path(odd_dir) / f"{job.source}.parquet")
+
+    def batch_of(row):
+        if job.source != "web_events" or row["event_time"] is None:
+            return random.randrange(4)
+        is_late = row["received_at"].date() > row["event_time"].date()
+        return 0 if row["user_id"] is None else 1 if is_late else random.randint(2, 3)
+
+    dealt = [batch_of(row) for row in rows.to_pylist()]
+    for number, chosen in enumerate(random.sample(range(4), 4)):
+        part = rows.filter([batch == chosen for batch in dealt])
+        job.apply(Batch(warehouse, spark.createDataFrame(part, SCHEMAS[job.source]), number))
+    wanted = run_sql(odd_dir, CASES[name][0])
+    assert_same_rows(warehouse.open(job.table).read().select(*wanted.column_names), wanted)
+
+
+@pytest.mark.parametrize("newest", [datetime(2023, 1, 5), datetime(2023, 2, 1)])
+def test_a_late_batch_keeps_a_newest_day_that_has_only_anonymous_hits(spark, warehouse, newest):
+    visits = [(1, datetime(2023, 1, 3)), (None, newest), (2, datetime(2023, 1, 2))]
+    rows = [(user, 1, "a.test", time, "/", newest) for user, time in visits]
+    feed(warehouse, hosts.HOST_MONTHS_JOB, *enumerate([row] for row in rows))
+    backfilled = MONTHS.backfill(host_days(frame(spark, "web_events", rows), HITS, VISITORS))
+    assert_same_rows(warehouse.open(tables.LIVE_HOST_MONTHS).read(), backfilled)
+
+
+def test_a_small_batch_onto_a_large_table_writes_only_its_own_keys(spark, warehouse):
+    job = users.date_list_job(frame(spark, "devices", [(1, "Owl")]))
+    for number, n_users in enumerate([100_000, 100]):
+        time = F.lit(date(2023, 1, 1 + number)).cast("timestamp_ntz")
+        rows = spark.range(n_users).toDF("user_id")
+        job.apply(Batch(warehouse, rows.withColumns({"device_id": F.lit(1), "event_time": time}), number))
+    table = warehouse.open(job.table)
+    assert spark.read.parquet(table.paths()[-1]).count() == 100
+    lengths = table.read().groupBy(F.size("device_activity_datelist")).count()
+    assert rows_of(lengths) == [(1, 99_900), (2, 100)]
+
+
+def test_a_late_credit_splits_a_version_and_writes_only_that_actor(spark, warehouse):
     others = [(f"Other {n}", "o", "Film", 2004, 1, 5.0) for n in range(20)]
     job, table = actors.ACTOR_HISTORY_JOB, tables.LIVE_ACTOR_HISTORY
     feed(warehouse, job, (0, [("Ann", "a1", "One", 2000, 1, 9.0)]), (1, others))
-    before = warehouse.open(table).paths()
     feed(warehouse, job, (2, [("Ann", "a1", "Two", 2002, 1, None)]))
 
     history = warehouse.open(table)
     ann = history.read().where("actor = 'Ann'").select("start_film_year", "end_film_year")
     assert rows_of(ann) == [(2000, 2000), (2001, 2001), (2002, 2002), (2003, 2004)]
-    assert len(before) == 4 and len(set(history.paths()) - set(before)) == 1
+    assert spark.read.parquet(history.paths()[-1]).count() == 4
 
 
 def test_a_new_month_pads_the_month_before_to_its_end(warehouse):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import ConcurrentWriteError, ConstraintError, LoadOrderError, TallyloomError
 from tallyloom.sources import scratch
+from tallyloom.sources.files import Folder
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import Table, Warehouse
 from tests.support import assert_same_rows, frame, rows_of
@@ -130,6 +131,32 @@ def test_nested_raw_tables_read_the_same_in_every_format(spark, odd_dir, tmp_pat
     assert_same_rows(read_raw(spark, str(tmp_path), "albums", file_format), albums)
 
 
+def test_opening_finds_the_last_commit_without_listing_them(warehouse, monkeypatch):
+    table = warehouse.open(GRADES)
+    monkeypatch.delattr(Folder, "names")
+    for batch in range(20):
+        table._commit({}, batch)
+        assert warehouse.open(GRADES).progress == batch
+
+
+def test_a_draft_is_unseen_until_it_is_committed(spark, warehouse, grades):
+    draft = grades.draft(frame(spark, COLUMNS, [(2, "a", 2001)]), [2001])
+    assert rows_of(warehouse.open(GRADES).read()) == ROWS
+    draft.commit()
+    assert rows_of(warehouse.open(GRADES).read()) == rows_of(draft.read()) != ROWS
+
+
+def test_a_workspace_gives_its_space_back(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    with scratch.Workspace() as work:
+        first = work.store(spark.range(3))
+        second = work.replace(first, first.limit(2))
+        assert not folder_of(first).exists() and second.count() == 2
+    assert not folder_of(second).exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     shared = scratch.shared_folder(spark).uri.removeprefix("file:")
