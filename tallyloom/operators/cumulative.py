@@ -12,6 +12,9 @@ from tallyloom.functions.periods import Period
 from tallyloom.operators.constraints import any_null
 from tallyloom.operators.merge import pair_by_key
 
+# A backfill builds this many snapshots of a key in one task.
+PERIODS_PER_TASK = 6
+
 
 @dataclass(frozen=True)
 class CumulativeDimension:
@@ -73,23 +76,32 @@ class CumulativeDimension:
         """The snapshots from ``first`` through ``last``, by default as far as the facts reach.
 
         Snapshots repeat their items, so they are far larger than the facts. They are only unfolded
-        after the last shuffle, and only for the requested periods.
+        after the last shuffle, and only for the requested periods. That shuffle is by key and range
+        of periods. So several tasks share a hot key, and none writes more than a few times what it
+        reads, which lets adaptive execution size them.
         """
         if last is not None:
             facts = facts.where(F.col(self.fact_period) <= last)
         entry = F.struct(self.fact_period, self.label, self.items)
+        usable = facts.where(~any_null(self.keys))
+        end = usable.agg(F.max(self.fact_period)).scalar() if last is None else F.lit(last)
+        # Ranges are numbered backwards from the end. An increment is needed from its own range on.
+        needed_for = (F.col("_end") - F.greatest(self.fact_period, F.lit(first))).cast("int")
+        ranges = inclusive_range(F.lit(0), F.floor(needed_for / PERIODS_PER_TASK).cast("int"))
         timelines = (
             self.increments(facts)
-            .groupBy(*self.keys)
+            .withColumn("_end", end)
+            .withColumn("_range", F.explode(ranges))
+            .withColumn("_end", F.col("_end") - F.col("_range") * PERIODS_PER_TASK)
+            .repartition(*self.keys, "_end")
+            .groupBy(*self.keys, "_end")
             .agg(F.sort_array(F.collect_list(entry)).alias("_timeline"))
         )
-        usable = facts.where(~any_null(self.keys))
-        end = usable.agg(F.max(self.fact_period)).scalar() if last is None else F.lit(last)
-        start = F.greatest(F.get("_timeline", 0)[self.fact_period], F.lit(first))
+        debut = F.get("_timeline", 0)[self.fact_period]
+        start = F.greatest(debut, F.lit(first), F.col("_end") - (PERIODS_PER_TASK - 1))
         period, so_far = F.col(self.period), F.col("_so_far")
         return (
-            timelines.withColumn("_end", end)
-            .withColumn(self.period, F.explode(inclusive_range(start, F.col("_end"))))
+            timelines.withColumn(self.period, F.explode(inclusive_range(start, F.col("_end"))))
             .withColumn("_so_far", F.filter("_timeline", lambda e: e[self.fact_period] <= period))
             .select(
                 *self.keys,

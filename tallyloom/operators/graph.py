@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.sources.scratch import Workspace, cached, checkpoint, materialize
+from tallyloom.sources.scratch import Workspace, cached, checkpoint, materialize, scratch_folder
 
 NEIGHBOURS_PER_SHARD = 10_000
 
@@ -110,25 +110,49 @@ def nearest_seeds(rows: DataFrame, member: str, shared: str, seeds: DataFrame) -
     """Every member reachable from ``seeds``, with the fewest ``hops`` and the ``seed`` that near.
 
     Ties go to the smallest seed. This is a breadth-first search from all seeds at once, one pass
-    per hop. Links run both ways, so a pass can only meet members of the last two passes again.
+    per hop. Links run both ways, so a pass can only meet members of the last two passes again. The
+    neighbour lists are partitioned once and stay where they are; only the frontier is shuffled.
     """
-    linking = _with_leader(_memberships(rows, member, shared))
-    pairs = materialize(linking.select("member", "shared").distinct())
-    start = seeds.select(F.col(member).alias("member"), F.col(member).alias("seed")).distinct()
-    levels = [materialize(start.withColumn("hops", F.lit(0)))]
-    for hops in count(1):
-        via = levels[-1].join(pairs, "member").groupBy("shared").agg(F.min("seed").alias("seed"))
-        reached = join_lookup(pairs, via, ["shared"]).select("member", "seed", F.lit(hops))
-        level = materialize(
-            reduce(DataFrame.union, [*levels[-2:], reached])
-            .groupBy("member")
-            .agg(F.min("seed").alias("seed"), F.min("hops").alias("hops"))
-            .where(F.col("hops") == hops)
-        )
-        if level.isEmpty():
-            break
-        levels.append(level)
-    return reduce(DataFrame.union, levels).select(F.col("member").alias(member), "hops", "seed")
+    spark, levels = rows.sparkSession, scratch_folder(rows.sparkSession)
+    start = seeds.select(F.col(member).alias("node"), F.col(member).alias("seed")).distinct()
+
+    def store(level: DataFrame, hops: int) -> DataFrame:
+        folder = levels / f"hops={hops}"
+        level.write.parquet(folder.uri)
+        return spark.read.schema(start.schema).parquet(folder.pattern)
+
+    with Workspace() as work:
+        linking = _with_leader(_memberships(rows, member, shared))
+        pairs = work.store(linking.select("member", "shared").distinct())
+        with (
+            cached(_neighbour_lists(pairs)) as outwards,
+            cached(_neighbour_lists(pairs.select("shared", "member"))) as back,
+        ):
+            hot_members, hot_shared = (work.store(_last_shards(side)) for side in (outwards, back))
+            recent = [store(start, 0)]
+            for hops in count(1):
+                reached = _pass_on(_pass_on(recent[-1], outwards, hot_members), back, hot_shared)
+                new = reached.join(reduce(DataFrame.union, recent), "node", "left_anti")
+                recent = [recent[-1], store(new, hops)]
+                if recent[-1].isEmpty():
+                    break
+    found = spark.read.schema(f"{start.schema.toDDL()}, hops int").parquet(levels.pattern)
+    return found.select(F.col("node").alias(member), "hops", "seed")
+
+
+def _last_shards(neighbour_lists: DataFrame) -> DataFrame:
+    """The ``last_shard`` of each ``node`` that has several."""
+    salted = neighbour_lists.where(F.col("shard") > 0)
+    return salted.groupBy("node").agg(F.max("shard").alias("last_shard"))
+
+
+def _pass_on(frontier: DataFrame, neighbour_lists: DataFrame, last_shards: DataFrame) -> DataFrame:
+    """Every neighbour of the frontier, with the smallest ``seed`` that is passed on to it."""
+    shards = F.sequence(F.lit(0), F.coalesce("last_shard", F.lit(0)))
+    per_shard = frontier.join(last_shards, "node", "left").withColumn("shard", F.explode(shards))
+    sent = neighbour_lists.join(per_shard.hint("merge"), ["node", "shard"])
+    neighbours = sent.select(F.explode("neighbours").alias("node"), "seed")
+    return neighbours.groupBy("node").agg(F.min("seed").alias("seed"))
 
 
 def page_rank(

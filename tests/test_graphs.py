@@ -64,6 +64,15 @@ def test_the_nearest_seed_wins_and_the_smallest_on_ties(spark):
     ]
 
 
+def test_the_search_crosses_salted_hubs_and_follows_a_chain_to_its_end(spark, monkeypatch):
+    monkeypatch.setattr(graph, "NEIGHBOURS_PER_SHARD", 4)
+    chain = [(member, member + step) for member in range(13) for step in (0, 1)]
+    hub = [(-member, 0) for member in range(1, 30)]
+    memberships = frame(spark, "member int, link int", chain + hub)
+    found = graph.nearest_seeds(memberships, "member", "link", frame(spark, "member int", [(0,)]))
+    assert rows_of(found) == [(member, member if member >= 0 else 1, 0) for member in range(-29, 13)]
+
+
 def test_costar_rank_solves_the_walk_within_its_tolerance(spark, sample_dir, monkeypatch):
     # Small shards, so that the hub film and the busiest actors are salted.
     monkeypatch.setattr(graph, "NEIGHBOURS_PER_SHARD", 16)

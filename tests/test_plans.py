@@ -17,6 +17,8 @@ from tallyloom.plans.users.tables import DATE_LIST_SNAPSHOTS
 from tallyloom.registry import QUERIES
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.scratch import cached, materialize
+from tallyloom.sources.warehouse import Table
+from tallyloom.streaming.runner import stored_candidates
 from tests.support import frame
 
 DAY = date(2023, 1, 31)
@@ -82,6 +84,7 @@ def test_a_step_filters_at_the_scan_and_shuffles_the_snapshot_once(spark, odd_di
     step = SNAPSHOTS.step(previous, read_raw(spark, odd_dir, "actor_films"), 1978)
     plan = executed_plan(enforce_key(step, ACTORS.key))
     assert count(plan, "Exchange") == 2
+    assert count(executed_plan(step), "Sort ") == 1
     assert "EqualTo(year,1978)" in plan[-1] and "delivery_year" not in plan[-1]
 
 
@@ -100,12 +103,34 @@ def test_unfolded_snapshots_are_never_shuffled(spark, odd_dir):
     assert count(plan, "FileScan") == 2
 
 
-def test_a_page_rank_pass_shuffles_scores_but_not_neighbour_lists(spark):
+def test_several_tasks_build_the_snapshots_of_one_actor(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    credits = frame(spark, "actor_films", [("Ann", "a1", "Film", year) for year in range(1900, 1990)])
+    snapshots = SNAPSHOTS.backfill(credits).select(F.spark_partition_id(), F.size("films"))
+    tasks, sizes = zip(*snapshots.collect(), strict=True)
+    assert len(set(tasks)) > 2 and sorted(sizes) == list(range(1, 91))
+
+
+def test_amendments_are_resolved_only_for_the_keys_of_a_batch(spark, warehouse):
+    table = warehouse.open(Table("amended", "id bigint", key=("id",), amend_by=("id",)))
+    for size in (1000, 10):
+        table.amend(spark.range(size))
+    plan = executed_plan(stored_candidates(table, spark.range(3), ["id"]))
+    shuffle = next(i for i, line in enumerate(plan) if line.startswith("Exchange"))
+    assert count(plan[shuffle:], "BroadcastHashJoin") == 1
+
+
+@pytest.mark.parametrize(
+    "send",
+    [graph._send, lambda nodes, lists: graph._pass_on(nodes, lists, graph._last_shards(lists))],
+    ids=["page_rank", "nearest_seeds"],
+)
+def test_a_pass_over_a_graph_does_not_shuffle_the_neighbour_lists(spark, send):
     edges = materialize(spark.range(900, numPartitions=3).withColumn("to", F.col("id") % 7))
-    scores = spark.range(900).toDF("node").withColumns({"degree": F.lit(1), "score": F.lit(1.0)})
+    scores = spark.range(900).toDF("node").withColumns(dict.fromkeys(["degree", "score", "seed"], F.lit(1)))
     with cached(graph._neighbour_lists(edges)) as lists:
         lists.count()
-        plan = executed_plan(graph._send(scores, lists))
+        plan = executed_plan(send(scores, lists))
     join, scan = (
         next(i for i, line in enumerate(plan) if line.startswith(operator))
         for operator in ("SortMergeJoin", "InMemoryTableScan")
