@@ -1,36 +1,14 @@
-"""Finding albums that were issued more than once, so that the trend counts each only once.
-
-No album is ever compared with another. Each gets a few signatures, and is matched to the first
-album that has one of them. That keeps the cost linear even if one title has a third of all albums.
-"""
+"""Finding copies of one album under several URIs, so that the trend counts each only once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import array_total, inclusive_range
 from tallyloom.functions.parsing import stripped
-from tallyloom.operators.graph import connected_components
 from tallyloom.operators.joins import join_lookup
-from tallyloom.plans.albums.model import durations, first_artist, per_album, release_year
-from tallyloom.sources.scratch import materialize
-
-# Words that mark part of a title as a note on the edition.
-_EDITION_WORDS = (
-    "anniversary|bonus|deluxe|edition|expanded|mono|reissue|remaster|remastered|stereo|version"
-)
-# A note with such a word: in brackets anywhere, or at the end after a dash or a colon.
-_EDITION_NOTE = (
-    rf"(?i)[(\[][^()\[\]]*\b({_EDITION_WORDS})\b[^()\[\]]*[)\]]"
-    rf"|(\s[-–—]|:)\s[^-–—:]*\b({_EDITION_WORDS})\b[^-–—:]*\z"
-)
+from tallyloom.plans.albums.model import first_artist, release_year
 
-# Albums match on this many neighbouring tracks whose lengths agree to within a step. With tracks
-# that vary by a minute or so, unrelated albums do that less than once in a billion pairs.
-_RUN_TRACKS = 6
-_STEP_MS = 2000
 
-
-def _earliest(value: Column | str, *tie_breakers: str) -> Column:
+def earliest(value: Column | str, *tie_breakers: str) -> Column:
     """Aggregate to the value of the album with the earliest known year; ties go by URI."""
     return F.min_by(value, F.struct(F.col("year").isNull(), "year", *tie_breakers, "album_uri"))
 
@@ -48,7 +26,7 @@ def duplicate_editions(albums: DataFrame) -> DataFrame:
     ).distinct()
     repeated = (
         editions.groupBy("work")
-        .agg(_earliest("album_uri").alias("kept_uri"), F.count("*").alias("n_editions"))
+        .agg(earliest("album_uri").alias("kept_uri"), F.count("*").alias("n_editions"))
         .where(F.col("n_editions") > 1)
     )
     return join_lookup(editions, repeated, ["work"], "left").select(
@@ -56,105 +34,3 @@ def duplicate_editions(albums: DataFrame) -> DataFrame:
         F.coalesce("kept_uri", "album_uri").alias("kept_uri"),
         F.coalesce("n_editions", F.lit(1)).alias("n_editions"),
     )
-
-
-def base_title(name: Column | str) -> Column:
-    """A title without edition notes, case, punctuation and spacing; null if nothing is left."""
-    plain = F.lower(F.regexp_replace(name, _EDITION_NOTE, " "))
-    return stripped(F.regexp_replace(plain, r"[\p{P}\p{Z}\s]+", ""))
-
-
-def track_runs(albums: DataFrame) -> DataFrame:
-    """Repeat each album for every ``run`` of neighbouring ``lengths``, rounded on each ``grid``.
-
-    Bonus tracks anywhere leave the other runs intact. The two grids lie half a step apart, so a
-    remaster that moves a track across a boundary of one can still match on the other. Runs of
-    mostly equal lengths say nothing about an album and are left out.
-    """
-    rounded = F.transform("lengths", lambda length: F.floor(length / _STEP_MS + F.col("grid")))
-    starts = inclusive_range(F.lit(1), F.size("lengths") - _RUN_TRACKS + 1)
-    return (
-        albums.withColumn("grid", F.explode(F.lit([0.0, 0.5])))
-        .withColumn("rounded", rounded)
-        .withColumn("start", F.explode(starts))
-        .withColumn("run", F.slice("rounded", F.col("start"), _RUN_TRACKS))
-        .where(F.size(F.array_distinct("run")) >= _RUN_TRACKS - 1)
-    )
-
-
-def _shared_signatures(albums: DataFrame) -> DataFrame:
-    """The signatures that occur more than once: an artist with a base title or a run of tracks."""
-    credited, album = albums.where(F.col("artist_uri").isNotNull()), ("album_uri", "year", "noted")
-    by_title = credited.where(F.col("title").isNotNull()).select(
-        *album, F.xxhash64("artist_uri", "title").alias("signature"), F.lit(True).alias("by_title")
-    )
-    by_tracks = track_runs(credited).select(
-        *album, F.xxhash64("artist_uri", "grid", "run"), F.lit(False)
-    )
-    signatures = by_title.union(by_tracks)
-    # Nearly all signatures occur once, and counting them is far cheaper than moving their URIs.
-    repeated = signatures.groupBy("signature").count().where(F.col("count") > 1).drop("count")
-    return signatures.join(materialize(repeated), "signature", "left_semi")
-
-
-def _best_predecessors(signatures: DataFrame) -> DataFrame:
-    """Per album, the one earlier album it matches best, if any: by title, else by most runs."""
-    first_users = signatures.groupBy("signature").agg(
-        _earliest("album_uri", "noted").alias("predecessor")
-    )
-    strength = F.struct(F.bool_or("by_title"), F.count("*"), "predecessor")
-    return (
-        join_lookup(signatures, first_users, ["signature"])
-        .where(F.col("album_uri") != F.col("predecessor"))
-        .groupBy("album_uri", "predecessor")
-        .agg(strength.alias("match"))
-        .groupBy("album_uri")
-        .agg(F.max("match")["predecessor"].alias("predecessor"))
-    )
-
-
-def match_reissues(albums: DataFrame) -> DataFrame:
-    """Link every album to its original, which is itself unless it is a reissue.
-
-    Albums of one first artist match if they have the same :func:`base_title`, which finds deluxe
-    and remastered editions, or share one of their :func:`track_runs`, which finds renamed ones. An
-    album follows only its best earlier match, so a box set does not merge the albums it contains.
-    Within a year, an album without an edition note counts as the earlier one. ``matched_by`` is
-    ``title`` if a reissue has its original's base title and ``tracks`` otherwise.
-    """
-    described = materialize(
-        per_album(
-            albums,
-            F.col("name").alias("album_name"),
-            base_title("name").alias("title"),
-            F.col("name").rlike(_EDITION_NOTE).alias("noted"),
-            first_artist()["uri"].alias("artist_uri"),
-            release_year().alias("year"),
-            array_total(durations()).alias("album_length"),
-            F.filter(durations(), lambda length: length > 0).alias("lengths"),
-        )
-    )
-    links = materialize(_best_predecessors(materialize(_shared_signatures(described))))
-    ends = links.select("predecessor", F.explode(F.array(*links.columns)).alias("album_uri"))
-    linked = connected_components(ends, "album_uri", "predecessor")
-    editions = described.join(linked, "album_uri")
-
-    edition = F.struct("album_uri", "title", "year", "album_length")
-    originals = editions.groupBy("component").agg(
-        _earliest(edition, "noted").alias("original"), F.count("*").alias("n_editions")
-    )
-    matches = join_lookup(linked, originals, ["component"])
-    is_reissue = F.coalesce(F.col("original.album_uri") != F.col("album_uri"), F.lit(False))
-    same_title = F.col("title") == F.col("original.title")
-    return described.join(matches, "album_uri", "left").select(
-        "album_uri",
-        "album_name",
-        "year",
-        "album_length",
-        F.coalesce("original.album_uri", "album_uri").alias("original_uri"),
-        F.coalesce("original.year", "year").alias("original_year"),
-        F.coalesce("original.album_length", "album_length").alias("original_length"),
-        is_reissue.alias("is_reissue"),
-        F.when(is_reissue, F.when(same_title, "title").otherwise("tracks")).alias("matched_by"),
-        F.coalesce("n_editions", F.lit(1)).alias("n_editions"),
-    )

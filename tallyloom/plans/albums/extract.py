@@ -1,22 +1,13 @@
-"""Jobs that extract album lengths into tables and CSV exports. A rerun replaces their output."""
+"""Jobs that extract album lengths into stored tables. A rerun replaces their output."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.albums import model
 from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection
 from tallyloom.plans.albums.reports import yearly_trend
-from tallyloom.plans.albums.tables import (
-    ALBUM_EXPORT,
-    ALBUM_LENGTHS,
-    CSV_HEADER,
-    PLAYLIST_EXPORTS,
-    YEARLY_TREND,
-)
-from tallyloom.sources.exports import export_name
+from tallyloom.plans.albums.tables import ALBUM_EXPORT, ALBUM_LENGTHS, CSV_HEADER, YEARLY_TREND
 from tallyloom.sources.warehouse import Warehouse
 
 _FROM_HEADER = {title: name for name, title in CSV_HEADER.items()}
@@ -33,7 +24,7 @@ def extract_album_lengths(
 
 
 def export_album_lengths(warehouse: Warehouse, lengths: DataFrame | None = None) -> None:
-    """Write album lengths, by default the stored extract, as one CSV export."""
+    """Write album lengths, by default the stored extract, as CSV within the warehouse."""
     if lengths is None:
         lengths = warehouse.open(ALBUM_LENGTHS).read()
     warehouse.open(ALBUM_EXPORT).overwrite(lengths.withColumnsRenamed(CSV_HEADER))
@@ -44,39 +35,3 @@ def load_yearly_trend(warehouse: Warehouse) -> None:
     exported = warehouse.open(ALBUM_EXPORT).read().withColumnsRenamed(_FROM_HEADER)
     dated = exported.withColumn("year", model.release_year("year_released")).dropna(subset=["year"])
     warehouse.open(YEARLY_TREND).overwrite(yearly_trend(dated))
-
-
-def publish_playlists(
-    destination: Warehouse,
-    catalog: Catalog,
-    names: Sequence[str] | None = None,
-    selection: Selection = DEFAULT_SELECTION,
-) -> None:
-    """Publish one CSV export per named playlist, by default for all, under the playlist's name.
-
-    All exports are written by one job and appear together. A playlist that no longer has any album
-    loses its earlier export; playlists that were not named keep theirs.
-    """
-    catalog = catalog.only(names)
-    facts = model.per_album(catalog.albums, *model.album_facts())
-    albums = join_lookup(model.playlist_albums(catalog, selection), facts, ["album_uri"])
-    records = (
-        model.under_names(albums, catalog)
-        .withColumn("playlist", export_name("playlist_name"))
-        .withColumnsRenamed(CSV_HEADER)
-    )
-    exports = destination.open(PLAYLIST_EXPORTS)
-    if names is None:
-        exports.overwrite(records)
-    else:
-        files = [row[0] for row in catalog.playlists.select(export_name("name")).collect()]
-        exports.replace_partitions(records, files)
-
-
-def read_published(destination: Warehouse, playlists: DataFrame) -> DataFrame:
-    """The published records of the given playlists. CSV turns empty text into null."""
-    names = playlists.select(
-        F.col("name").alias("playlist_name"), export_name("name").alias("playlist")
-    )
-    records = destination.open(PLAYLIST_EXPORTS).read().withColumnsRenamed(_FROM_HEADER)
-    return records.join(names, "playlist").select("playlist_name", *CSV_HEADER)

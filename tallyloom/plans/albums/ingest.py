@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyloom.plans.albums import extract, responses
-from tallyloom.plans.albums.model import DEFAULT_SELECTION, Selection
+from tallyloom.plans.albums import extract, publishing, responses
+from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection
 from tallyloom.plans.albums.responses import ALBUM, BODY_SCHEMAS, LISTING_PAGE, PLAYLIST_PAGE
 from tallyloom.plans.albums.tables import (
     ALBUMS,
@@ -12,6 +12,7 @@ from tallyloom.plans.albums.tables import (
     FETCH_BACKLOG,
     PLAYLIST_ITEMS,
 )
+from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 
@@ -44,6 +45,7 @@ def merge_album_documents(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 def extract_from_responses(
     warehouse: Warehouse,
+    destination: Folder,
     playlists: DataFrame,
     landed: DataFrame,
     selection: Selection = DEFAULT_SELECTION,
@@ -51,7 +53,19 @@ def extract_from_responses(
     """Run the album extract straight from landed responses, through to its CSV export."""
     catalog = responses.as_catalog(playlists, _screen(warehouse, landed, *BODY_SCHEMAS))
     extract.extract_album_lengths(warehouse, catalog, selection=selection)
-    extract.export_album_lengths(warehouse)
+    publishing.publish_album_lengths(warehouse, destination)
+
+
+def refresh_from_responses(
+    warehouse: Warehouse,
+    destination: Folder,
+    catalog: Catalog,
+    landed: DataFrame,
+    selection: Selection = DEFAULT_SELECTION,
+) -> DataFrame:
+    """Bring the published playlist exports up to date with landed album documents."""
+    documents = responses.albums(_screen(warehouse, landed, ALBUM))
+    return publishing.refresh_playlists(warehouse, destination, catalog, documents, selection)
 
 
 def store_fetch_backlog(

@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.arrays import array_length, array_total
 from tallyloom.operators.merge import ACTION
-from tallyloom.plans.albums import editions, extract, ingest, model, reports, tables
+from tallyloom.plans.albums import (
+    editions,
+    extract,
+    ingest,
+    model,
+    publishing,
+    reissues,
+    reports,
+    tables,
+)
 from tallyloom.plans.albums.model import Catalog, Selection
 from tallyloom.sources.raw import read_raw
+from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -40,9 +50,17 @@ def album_lengths_first_listing_rule(spark: SparkSession, data_dir: str) -> Data
 
 def playlist_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one CSV export per playlist, and read the published files back."""
-    destination, catalog = Warehouse.scratch(spark), Catalog.read(spark, data_dir)
-    extract.publish_playlists(destination, catalog)
-    return extract.read_published(destination, catalog.playlists)
+    destination = scratch_folder(spark)
+    publishing.publish_playlists(destination, Catalog.read(spark, data_dir))
+    return publishing.read_published(destination)
+
+
+def playlist_exports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again only those playlist exports that freshly landed album documents change."""
+    destination, catalog = scratch_folder(spark), Catalog.read(spark, data_dir)
+    publishing.publish_playlists(destination, catalog)
+    landed = _landed(spark, data_dir)
+    return ingest.refresh_from_responses(Warehouse.scratch(spark), destination, catalog, landed)
 
 
 def album_length_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +103,8 @@ def album_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def album_lengths_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the album extract from landed JSON responses through to a CSV export."""
     warehouse, playlists = Warehouse.scratch(spark), read_raw(spark, data_dir, "playlists")
-    ingest.extract_from_responses(warehouse, playlists, _landed(spark, data_dir))
+    landed = _landed(spark, data_dir)
+    ingest.extract_from_responses(warehouse, scratch_folder(spark), playlists, landed)
     return warehouse.open(tables.ALBUM_LENGTHS).read()
 
 
@@ -143,7 +162,12 @@ def album_duplicate_editions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def album_reissue_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deluxe, remastered and renamed reissues, linked to their original album."""
-    return editions.match_reissues(read_raw(spark, data_dir, "albums"))
+    return reissues.match_reissues(read_raw(spark, data_dir, "albums"))
+
+
+def release_reissue_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same links among the second supplier's documents, where editions share recordings."""
+    return reissues.match_reissues(read_raw(spark, data_dir, "album_releases"))
 
 
 def album_trend_without_reissues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tallyloom.operators.graph import nearest_seeds
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.statistics import exact_median, least_squares
 from tallyloom.plans.albums import model
-from tallyloom.plans.albums.editions import match_reissues
 from tallyloom.plans.albums.model import DEFAULT_SELECTION, Catalog, Selection
+from tallyloom.plans.albums.reissues import match_reissues
 from tallyloom.sources.scratch import materialize
 
 

@@ -217,3 +217,20 @@ SELECT artist_uri, position, album_uri FROM taken WHERE in_us
 """
 
 PLAYLIST_ALBUM_LINKS = f"{FROM_RAW_TABLES} SELECT * FROM {_PLAYLIST_ALBUMS}"
+
+_RECORD = """[coalesce(year_released, ''), album_length::VARCHAR, coalesce(album_name, ''),
+    coalesce(artist, '')]"""
+
+PLAYLIST_EXPORTS_REFRESH = f"""
+WITH old AS ({FROM_RAW_TABLES} SELECT album_uri, album_length, {_RECORD} AS record FROM facts),
+     fresh AS ({FROM_RESPONSES} SELECT album_uri, album_length, {_RECORD} AS record FROM facts),
+     listed AS ({FROM_RAW_TABLES} FROM {_PLAYLIST_ALBUMS})
+SELECT name AS playlist_name, count(fresh.record) FILTER (old.record IS NULL) AS n_added,
+       count(*) FILTER (fresh.record <> old.record) AS n_changed,
+       n_added + n_changed > 0 AS republished,
+       count(coalesce(fresh.record, old.record)) AS n_records,
+       sum(coalesce(fresh.album_length, old.album_length, 0))::BIGINT AS total_length_ms
+FROM playlists LEFT JOIN listed ON name = listed.playlist_name
+    LEFT JOIN old USING (album_uri) LEFT JOIN fresh USING (album_uri)
+GROUP BY name
+"""

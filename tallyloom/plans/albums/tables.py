@@ -1,5 +1,7 @@
 """The stored album tables and CSV exports."""
 
+from dataclasses import replace
+
 from tallyloom.sources.exports import CSV_OPTIONS
 from tallyloom.sources.raw import SCHEMAS
 from tallyloom.sources.warehouse import Table
@@ -11,17 +13,9 @@ CSV_HEADER = {
     "album_name": "Album Name",
     "artist": "Artist",
 }
-_CSV_COLUMNS = "`Year Released` string, `Album Length` bigint, `Album Name` string, Artist string"
-
-ALBUM_EXPORT = Table("album_lengths_csv", _CSV_COLUMNS, file_format="csv", options=CSV_OPTIONS)
+CSV_COLUMNS = "`Year Released` string, `Album Length` bigint, `Album Name` string, Artist string"
 
-PLAYLIST_EXPORTS = Table(
-    "playlists_csv",
-    f"{_CSV_COLUMNS}, playlist string",
-    partition_by="playlist",
-    file_format="csv",
-    options=CSV_OPTIONS,
-)
+ALBUM_EXPORT = Table("album_lengths_csv", CSV_COLUMNS, file_format="csv", options=CSV_OPTIONS)
 
 ALBUM_LENGTHS = Table(
     "album_lengths",
@@ -29,6 +23,9 @@ ALBUM_LENGTHS = Table(
     key=("album_uri",),
 )
 
+# The albums whose published records come from fresher documents than the catalogue has.
+REFRESHED_ALBUMS = replace(ALBUM_LENGTHS, name="refreshed_albums")
+
 YEARLY_TREND = Table(
     "album_length_trend",
     "year int, n_albums bigint, avg_length_ms double, slope_ms_per_year double",

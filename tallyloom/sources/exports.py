@@ -1,7 +1,20 @@
-"""CSV exports that other tools read back unchanged."""
+"""CSV exports at fixed paths, which other tools read back unchanged."""
 
-from pyspark.sql import Column
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyloom.operators.joins import join_lookup
+from tallyloom.sources.files import Folder
+from tallyloom.sources.scratch import Workspace
 
 # UTF-8 with a header, quotes only where needed, inner quotes doubled and outer spaces kept. Lines
 # end in LF: with CRLF, Spark's writer would also rewrite the line breaks inside values.
@@ -17,16 +30,84 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-_LONGEST_PLAIN_NAME = 100
+EXPORT = "export"
+RECORDS_PER_FILE = 1_000_000
 
 
-def export_name(name: Column | str) -> Column:
-    """``<name>.csv``, made safe for any file system.
+class CsvExports:
+    """Exports of one schema in a folder, each at ``<folder>/<name>.csv/part-00000.csv`` onwards.
 
-    Unusual characters are URL-encoded, and a name too long for a file is shortened and told apart
-    from others by a digest.
+    Characters of a name that some file system might not take are percent-encoded, once. A name too
+    long for one path segment goes on in the next, and all segments but its last end in ``+``.
     """
-    encoded = F.url_encode(name)
-    digest = F.concat(F.lit("-"), F.sha1(name))
-    suffix = F.when(F.length(encoded) > _LONGEST_PLAIN_NAME, digest).otherwise("")
-    return F.concat(F.substring(encoded, 1, _LONGEST_PLAIN_NAME), suffix, F.lit(".csv"))
+
+    def __init__(self, folder: Folder, columns: str) -> None:
+        self.folder = folder
+        self._schema = StructType.fromDDL(columns)
+
+    def publish(self, names: DataFrame, records: DataFrame) -> None:
+        """Make each ``export`` in ``names`` hold exactly its ``records``, even if there are none.
+
+        The executors write the files, and each takes the place of its predecessor in one step.
+        Nothing is deleted: a part that an export no longer needs is left with only the header.
+        Other exports are not touched, and a run that was stopped can simply be repeated.
+        """
+        line = F.to_csv(F.struct(*self._schema.names), CSV_OPTIONS).alias("line")
+        parts = F.greatest(F.ceil(F.count("line") / RECORDS_PER_FILE), F.lit(1)).alias("parts")
+        self.folder.create()
+        with Workspace() as work:
+            named = names.select(EXPORT, F.lit(None))
+            lines = work.store(records.select(EXPORT, line).union(named))
+            sizes = lines.groupBy(EXPORT).agg(parts)
+            dealt = join_lookup(lines.dropna(), sizes, [EXPORT])
+            every_part = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), sizes.parts - 1)))
+            (
+                dealt.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")))
+                .unionByName(every_part, allowMissingColumns=True)
+                .repartition(EXPORT, "part")
+                .sortWithinPartitions(EXPORT, "part", "line")
+                .select(EXPORT, "part", "parts", "line")
+                .mapInArrow(_writer(self.folder.qualified_uri, self._schema.names), "unused int")
+                .write.save(format="noop", mode="append")
+            )
+
+    def read(self) -> DataFrame:
+        """All published records with the name of their ``export``. Empty text comes back null."""
+        reader = self.folder.spark.read.options(recursiveFileLookup=True, **CSV_OPTIONS)
+        below = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{self.folder.depth}}}/(.*)/[^/]*$"
+        in_uri = F.replace(F.regexp_extract("_metadata.file_path", below, 1), F.lit("+/"))
+        # The name is encoded in the path, and the path once more in the file's URI.
+        name = F.regexp_replace(F.url_decode(F.url_decode(in_uri)), r"\.csv\z", "")
+        return reader.schema(self._schema).csv(self.folder.pattern).select(name.alias(EXPORT), "*")
+
+
+def _writer(uri: str, header: list[str]):
+    """The task that writes sorted lines. It is made here so that it is sent along whole."""
+
+    def folder_of(name: str) -> str:
+        segments = re.findall("(?:%..|[^%]){1,80}", quote(name, safe=" !&'(),"))
+        path = f"{'+/'.join(segments)}.csv"
+        # Readers take a leading dot or underscore for a hidden folder.
+        return re.sub("(?<![^/])[._]", lambda mark: f"%{ord(mark[0]):X}", path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+
+        def put(folder: str, part: int, lines: Iterable[str]) -> None:
+            draft = f"{folder}/.{uuid4().hex}.draft"
+            with files.open_output_stream(draft, buffer_size=2**20) as stream:
+                stream.write(f"{','.join(header)}\n".encode())
+                stream.writelines(f"{line}\n".encode() for line in lines)
+            files.move(draft, f"{folder}/part-{part:05d}.csv")
+
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (name, part, parts), own in groupby(rows, key=lambda row: row[:3]):
+            folder = f"{root.rstrip('/')}/{folder_of(name)}"
+            files.create_dir(folder)
+            put(folder, part, (line for *_, line in own if line is not None))
+            while part == 0 and files.get_file_info(f"{folder}/part-{parts:05d}.csv").is_file:
+                put(folder, parts, [])
+                parts += 1
+        return iter(())
+
+    return write

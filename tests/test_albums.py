@@ -1,15 +1,12 @@
-"""The album extract, its exports, the ingest of responses and the matching of editions."""
+"""The album extract, its trend and the ingest of responses."""
 
-import csv
 import json
 from datetime import datetime
-from pathlib import Path
-from random import Random
 
 import pytest
 
 from tallyloom.errors import UnknownPlaylistError
-from tallyloom.plans.albums import editions, extract, ingest, model, queries, tables
+from tallyloom.plans.albums import extract, ingest, model, queries, tables
 from tallyloom.plans.albums.model import Catalog, Selection
 from tests.support import frame, rows_of, write_raw_tables
 
@@ -49,7 +46,6 @@ TABLES = {
         album("x5", "Short", "2010", [RAE], [700]),
     ],
 }
-HEADER = ["Year Released", "Album Length", "Album Name", "Artist"]
 
 
 @pytest.fixture
@@ -97,29 +93,6 @@ def test_the_trend_is_loaded_from_the_export_of_the_stored_extract(warehouse, ca
     assert rows_of(trend) == [(1999, 1, 3000.0, -1500.0), (2001, 1, 0.0, -1500.0)]
 
 
-def test_published_files_are_plain_csv(warehouse, catalog):
-    extract.publish_playlists(warehouse, catalog)
-    (folder,) = warehouse.open(tables.PLAYLIST_EXPORTS).paths(["jazz.csv"])
-    (path,) = Path(folder).glob("*.csv")
-    assert b'\n1999,3000,"Live, ""Loud""",Rae\n' in path.read_bytes()
-    with path.open(encoding="utf-8", newline="") as lines:
-        header, *records = csv.reader(lines)
-    assert header == HEADER
-    assert sorted(records)[1] == ["2001", "0", " Si\\lent\r\nnight\n😀 ", "Sol"]
-
-
-def test_publishing_again_replaces_only_the_named_exports(warehouse, catalog):
-    def published():
-        records = extract.read_published(warehouse, catalog.playlists)
-        return rows_of(records.select("playlist_name", "album_length"))
-
-    extract.publish_playlists(warehouse, catalog)
-    extract.publish_playlists(warehouse, catalog, ["solo"], Selection(market="GB"))
-    assert published() == [("jazz", 0), ("jazz", 3000), ("solo", 3000), ("solo", 4000)]
-    extract.publish_playlists(warehouse, catalog, ["jazz"], Selection(market="nowhere"))
-    assert published() == [("solo", 3000), ("solo", 4000)]
-
-
 def test_merging_documents_twice_keeps_the_latest_good_one_and_quarantines_the_rest(
     spark, warehouse, catalog
 ):
@@ -139,61 +112,6 @@ def test_merging_documents_twice_keeps_the_latest_good_one_and_quarantines_the_r
     assert rows_of(warehouse.open(tables.BAD_RESPONSES).read()) == bad
 
 
-@pytest.mark.parametrize(
-    ("names", "base"),
-    [
-        (["Blue Sky", " BLUE  sky! ", "Blue Sky (Deluxe)", "Blue Sky - 2011 Remaster"], "bluesky"),
-        (["Blue [Expanded Edition]: Sky", "Blue: Sky: Anniversary Edition"], "bluesky"),
-        (["Blue Sky (Part 2)", "Blue Sky - Part 2 - Remastered"], "blueskypart2"),
-        ([None, "", "(Deluxe)", "..."], None),
-    ],
-)
-def test_base_titles_drop_only_edition_notes(spark, names, base):
-    titles = frame(spark, "name string", [(name,) for name in names])
-    assert rows_of(titles.select(editions.base_title("name"))) == [(base,)] * len(names)
-
-
-def test_reissues_are_found_by_title_or_by_tracks_and_nothing_else_is(spark):
-    random = Random(5)
-
-    def lengths(count):
-        return [random.randrange(120_000, 420_000) for _ in range(count)]
-
-    rows, expected = [album("bare", None, None, [], [])], {"bare": ("bare", None)}
-    for number in range(40):
-        uri, tracks = f"original{number}", lengths(12)
-        remastered = [*lengths(1), *(ms + random.randint(-150, 150) for ms in tracks), None, 0]
-        variants = {
-            uri: (f"Title {number}", "1990", RAE, tracks, (uri, None)),
-            f"deluxe{number}": (f"TITLE{number} (Deluxe)", "1990", RAE, lengths(9), (uri, "title")),
-            f"renamed{number}": (f"Renamed {number}", "2005", RAE, remastered, (uri, "tracks")),
-            f"namesake{number}": (f"Title {number}", "1980", SOL, [180_000] * 12, None),
-        }
-        for name, (title, year, artist, durations, match) in variants.items():
-            rows.append(album(name, title, year, [artist], durations))
-            expected[name] = match or (name, None)
-    matches = editions.match_reissues(frame(spark, "albums", rows * 2)).collect()
-    assert len(matches) == len(expected)
-    assert {row.album_uri: (row.original_uri, row.matched_by) for row in matches} == expected
-
-
-def test_a_box_set_does_not_merge_its_albums_but_reissues_of_reissues_chain(spark):
-    short, long = range(100_000, 170_000, 10_000), range(200_000, 300_000, 10_000)
-    rows = [
-        album("debut", "Debut", "1990", [RAE], short),
-        album("second", "Second", "1992", [RAE], long),
-        album("box", "Complete Works", "2010", [RAE], [*short, *long]),
-        album("box again", "Complete Works (Remastered)", None, [RAE], []),
-    ]
-    matches = editions.match_reissues(frame(spark, "albums", rows))
-    assert dict(rows_of(matches.select("album_uri", "original_uri"))) == {
-        "debut": "debut",
-        "second": "second",
-        "box": "second",
-        "box again": "second",
-    }
-
-
 def test_a_reissue_counts_as_its_original_in_the_trend(spark, tmp_path):
     deluxe = album("x6", "Import (Deluxe Edition)", "2020", [RAE], [4000, 90_000])
     rows = TABLES | {
