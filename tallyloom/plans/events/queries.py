@@ -6,10 +6,15 @@ Jobs write to a scratch warehouse, and their result is read back from the stored
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import shift
-from tallyloom.plans.events import daily_run, reports, staging
+from tallyloom.plans.events import daily_run, repair, reports, staging
+from tallyloom.plans.events.model import EVENT_DATE, days_late, event_date, events_through
+from tallyloom.plans.hosts import loads as hosts
+from tallyloom.plans.users import loads as users
 from tallyloom.sources.raw import read_raw
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -40,6 +45,24 @@ def traffic_tables_resumable_run(
     return daily_run.stored_days_report(warehouse, shift(day, 1), shift(day, 3))
 
 
+def traffic_tables_late_repair(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = date(2023, 1, 31),
+    received_since: date = date(2023, 1, 1),
+) -> DataFrame:
+    """Repair all three tables, stored through ``day`` without the recently received late events."""
+    warehouse = Warehouse.scratch(spark)
+    events, devices = _inputs(spark, data_dir)
+    dated = events_through(events, day).drop("url").withColumn(EVENT_DATE, event_date())
+    landed = materialize(dated, EVENT_DATE)
+    known = landed.where((days_late() <= 0) | (F.col("received_at").cast("date") < received_since))
+    users.backfill_date_lists(warehouse, known, devices, last_day=day)
+    hosts.backfill_hits(warehouse, known, day)
+    hosts.backfill_months(warehouse, known, day)
+    return repair.repair_traffic(warehouse, landed, devices, received_since=received_since)
+
+
 def traffic_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every event of every day: where it is loaded, or why it is not."""
     return reports.load_reconciliation(*_inputs(spark, data_dir))

@@ -105,3 +105,33 @@ SELECT user_id, host, visit_number, min(event_time) AS visit_start, max(event_ti
        sum(n)::BIGINT AS hits
 FROM numbered GROUP BY ALL
 """
+
+
+def _traffic_tables(condition: str) -> str:
+    """All three tables through January, built from the events that meet a condition."""
+    return f"""
+    WITH web_events AS (FROM main.web_events WHERE {condition})
+    FROM ({ACTIVITY}
+          SELECT 'user_devices_cumulated' AS table_name, user_id AS entity, browser_type, row_date,
+                 list(day ORDER BY day) AS active_dates, NULL::BIGINT[] AS daily_hits,
+                 NULL::BIGINT[] AS daily_visitors
+          FROM (SELECT *, day + unnest(range(age + 1))::INT AS row_date FROM aged)
+          GROUP BY user_id, browser_type, row_date)
+    UNION ALL SELECT 'hosts_cumulated', host, NULL, host_activity_datelist, NULL, metric_array, NULL
+    FROM ({hit_arrays_through("2023-01-31")})
+    UNION ALL SELECT 'host_activity_reduced', host, NULL, month_start, NULL, daily_hits_array,
+                     daily_unique_visitors
+    FROM ({months_through("2023-01-31")})
+    """
+
+
+TRAFFIC_TABLES_LATE_REPAIR = f"""
+WITH repaired AS ({_traffic_tables("true")}), stored AS (
+    {_traffic_tables("received_at::DATE <= event_time::DATE OR received_at < '2023-01-01'")}
+)
+SELECT *, if(EXISTS (
+    FROM stored WHERE (table_name, entity, row_date) = (new.table_name, new.entity, new.row_date)
+                      AND browser_type IS NOT DISTINCT FROM new.browser_type
+), 'updated', 'inserted') AS action
+FROM (FROM repaired EXCEPT FROM stored) AS new
+"""

@@ -7,6 +7,7 @@ from tallyloom.errors import ConstraintError
 from tallyloom.functions.parsing import once, parse_bigint, parse_timestamp, stripped
 from tallyloom.plans.events.model import EVENT_DATE, event_date
 from tallyloom.plans.events.tables import REJECTED_LINES, TYPED_EVENTS
+from tallyloom.sources.scratch import Workspace
 from tallyloom.sources.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -32,15 +33,20 @@ def with_typed_values(lines: DataFrame) -> DataFrame:
 
 
 def load_staged_events(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the typed table and its quarantine by the given feed, and check that none is lost."""
-    checked, accepted = with_typed_values(lines), F.col("status") == LOADED
-    events = checked.where(accepted).select("typed.*").withColumn(EVENT_DATE, event_date())
-    warehouse.open(TYPED_EVENTS).overwrite(events)
-    warehouse.open(REJECTED_LINES).overwrite(checked.where(~accepted))
-
-    n_lines, n_stored = lines.count(), staged_line_outcomes(warehouse).count()
+    """Replace the typed table and its quarantine by the given feed, if together they hold it all."""
+    accepted = F.col("status") == LOADED
+    with Workspace() as work:
+        checked = work.store(with_typed_values(lines))
+        events = checked.where(accepted).select("typed.*").withColumn(EVENT_DATE, event_date())
+        drafts = [
+            warehouse.open(TYPED_EVENTS).draft(events),
+            warehouse.open(REJECTED_LINES).draft(checked.where(~accepted)),
+        ]
+    n_lines, n_stored = lines.count(), sum(draft.read().count() for draft in drafts)
     if n_stored != n_lines:
         raise ConstraintError(f"{n_lines} lines were staged but {n_stored} loaded or quarantined")
+    for draft in drafts:
+        draft.commit()
 
 
 def staged_line_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -11,3 +11,11 @@ TYPED_EVENTS = Table(
 )
 
 REJECTED_LINES = Table("rejected_event_lines", f"{SCHEMAS['staged_events']}, status string")
+
+# What the last repair changed. Its progress is the last day of receipt that repairs have covered.
+REPAIRED_ROWS = Table(
+    "traffic_repairs",
+    "table_name string, entity string, browser_type string, row_date date,"
+    " active_dates array<date>, daily_hits array<bigint>, daily_visitors array<bigint>,"
+    " action string",
+)

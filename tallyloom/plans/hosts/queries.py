@@ -11,7 +11,7 @@ from tallyloom.functions.periods import shift
 from tallyloom.plans.events.model import day_span, days_late, events_through
 from tallyloom.plans.hosts import loads, reports, visitors
 from tallyloom.plans.hosts.forecast import forecast_hits
-from tallyloom.plans.hosts.model import ARRAYS, HITS, METRICS, MONTHS, VISITORS, hits, host_days
+from tallyloom.plans.hosts.model import ARRAYS, HITS, METRICS, hits, host_days
 from tallyloom.plans.hosts.tables import (
     ALIGNED_HOST_ARRAYS,
     HOST_ARRAYS,
@@ -33,8 +33,10 @@ def _hit_arrays(spark: SparkSession, data_dir: str, last_day: date | None = None
     return ARRAYS.backfill(host_days(events, HITS), last_day)
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MONTHS.backfill(host_days(_events(spark, data_dir), HITS, VISITORS))
+def _stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    loads.backfill_months(warehouse, _events(spark, data_dir))
+    return warehouse.open(HOST_MONTHS).read()
 
 
 def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,7 @@ def host_monthly_daily_load(spark: SparkSession, data_dir: str, day: date = LOAD
 
 def host_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all events to one stored row per month and host."""
-    warehouse = Warehouse.scratch(spark)
-    loads.backfill_months(warehouse, _events(spark, data_dir))
-    return warehouse.open(HOST_MONTHS).read()
+    return _stored_months(spark, data_dir)
 
 
 def late_events_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,12 @@ def late_events_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of all hosts together, unfolded from the monthly arrays."""
-    return reports.network_totals(_months(spark, data_dir))
+    return reports.network_totals(_stored_months(spark, data_dir))
 
 
 def host_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's month, summarised from its arrays and compared with the month before."""
-    return reports.month_over_month(_months(spark, data_dir))
+    return reports.month_over_month(_stored_months(spark, data_dir))
 
 
 def top_hosts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that store date lists, activity masks and the browser history. Each can be run again."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ def load_date_lists(warehouse: Warehouse, events: DataFrame, devices: DataFrame,
     """Store one day's date-list snapshot, from the day before and that day's events alone."""
     table = warehouse.open(DATE_LIST_SNAPSHOTS)
     active = model.activity(events_on(events, day), devices)
-    table.advance(day, lambda previous: BROWSER_LISTS.step(previous, active, day))
+    table.advance(day, partial(BROWSER_LISTS.step, active=active, day=day), keys_checked=True)
 
 
 def append_date_lists(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -49,6 +50,11 @@ def append_date_lists(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     return merged.replace("updated", "appended", ACTION)
 
 
+def append_events(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Catch the keyed date-list table up with a delivery of events from later days."""
+    return append_date_lists(warehouse, model.browser_lists(events, devices))
+
+
 def stored_day_masks(warehouse: Warehouse, day: date) -> DataFrame:
     """Each user's 30-day activity mask, from the stored date-list snapshot of a day."""
     return model.activity_masks(warehouse.open(DATE_LIST_SNAPSHOTS).snapshot(day), day)

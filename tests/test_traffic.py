@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ConstraintError, LoadOrderError
-from tallyloom.plans.events import daily_run, reports, staging
+from tallyloom.plans.events import daily_run, repair, reports, staging
 from tallyloom.plans.events.model import days_late, events_after, events_on, events_through
 from tallyloom.plans.events.tables import REJECTED_LINES, TYPED_EVENTS
 from tallyloom.plans.hosts import loads as host_loads
@@ -17,7 +17,8 @@ from tallyloom.plans.users.model import BROWSER_LISTS, activity_masks, browser_l
 from tallyloom.plans.users.reports import summed_weight_masks
 from tallyloom.plans.users.tables import DATE_LIST_SNAPSHOTS, DATE_LISTS
 from tallyloom.sources.raw import read_raw
-from tests.support import assert_same_rows, frame, rows_of
+from tallyloom.sources.warehouse import Warehouse
+from tests.support import assert_refused, assert_same_rows, frame, rows_of
 
 JAN_1, JAN_29, JAN_30, JAN_31 = (date(2023, 1, day) for day in (1, 29, 30, 31))
 FEB_1 = date(2023, 2, 1)
@@ -168,6 +169,46 @@ def test_a_batch_of_lists_may_come_twice_but_not_with_repeated_keys(warehouse, e
     assert_same_rows(warehouse.open(DATE_LISTS).read(), browser_lists(events, devices))
 
 
+def test_monthly_arrays_refuse_to_end_before_a_stored_day(spark):
+    daily = host_days(frame(spark, "web_events", [hit(1, 1, "a.test", "01-30 10:00")]), HITS, VISITORS)
+    assert_refused(MONTHS.add(MONTHS.backfill(daily), daily, JAN_29), "would cut")
+
+
+def store_traffic(warehouse, events, devices):
+    user_loads.backfill_date_lists(warehouse, events, devices, last_day=FEB_1)
+    host_loads.backfill_hits(warehouse, events, FEB_1)
+    host_loads.backfill_months(warehouse, events, FEB_1)
+
+
+def test_a_repair_equals_the_backfill_and_changes_nothing_when_repeated(spark, warehouse, tmp_path):
+    def event(user, host, day, received):
+        return user, 1, host, datetime(2023, *day), "/", datetime(2023, *received)
+
+    rows = [event(1, "a", (1, 29), (1, 29)), event(1, "b", (2, 1), (2, 1))]
+    rows += [event(1, "b", (1, 30), (2, 2)), event(2, "a", (1, 31), (2, 3))]
+    events, devices = frame(spark, "web_events", rows), frame(spark, "devices", [(1, "Owl")])
+    complete = Warehouse(spark, str(tmp_path / "complete"))
+    store_traffic(complete, events, devices)
+    store_traffic(warehouse, events.where(days_late() == 0), devices)
+    untouched = warehouse.open(DATE_LIST_SNAPSHOTS).paths([JAN_29])
+
+    affected_days = events.where(days_late() > 0)
+    changed = repair.repair_traffic(warehouse, affected_days, devices)
+    moved = changed.where("table_name = 'hosts_cumulated'").select("entity", "row_date", "action")
+    assert rows_of(moved) == [("a", JAN_29, "updated"), ("b", JAN_30, "inserted")]
+    repaired = warehouse.open(DATE_LIST_SNAPSHOTS).paths([JAN_30])
+    assert repair.repair_traffic(warehouse, events, devices).count() == 0
+    assert warehouse.open(DATE_LIST_SNAPSHOTS).paths([JAN_29, JAN_30]) == untouched + repaired
+    for table in (DATE_LIST_SNAPSHOTS, HOST_ARRAYS, HOST_MONTHS):
+        assert_same_rows(warehouse.open(table).read(), complete.open(table).read())
+
+    host_loads.backfill_hits(warehouse, affected_days, FEB_1)
+    before = warehouse.open(DATE_LIST_SNAPSHOTS).paths()
+    with pytest.raises(ConstraintError, match="disagree on a for 2023-01-29"):
+        repair.repair_traffic(warehouse, events, devices, days=[JAN_31])
+    assert warehouse.open(DATE_LIST_SNAPSHOTS).paths() == before
+
+
 def test_staged_lines_are_stored_once_with_raw_text_in_quarantine(spark, warehouse):
     # The second line is broken on purpose; made up for the test.
     lines = [
