@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.errors import TallyloomError
 from tallyloom.plans.actors import deliveries
 from tallyloom.plans.actors import loads as actors
-from tallyloom.plans.albums import extract, ingest
+from tallyloom.plans.albums import extract, ingest, publishing
 from tallyloom.plans.albums.model import MARKET_RULES, Catalog, Selection, playlist_artists
-from tallyloom.plans.events import daily_run, staging
+from tallyloom.plans.events import daily_run, repair, staging
 from tallyloom.plans.hosts import loads as hosts
 from tallyloom.plans.hosts import visitors
+from tallyloom.plans.stored_reports import STORED_REPORTS, stored_report
 from tallyloom.plans.users import loads as users
 from tallyloom.registry import QUERIES, TABLES
 from tallyloom.session import build_session
+from tallyloom.sources.files import Folder
 from tallyloom.sources.raw import read_raw
-from tallyloom.sources.warehouse import DEFAULT_BUCKETS, Warehouse
+from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.actors import ACTOR_HISTORY_JOB
 from tallyloom.streaming.albums import ALBUM_LENGTHS_JOB
 from tallyloom.streaming.events import EVENT_LANDING_JOB
@@ -39,14 +41,17 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "actors-backfill": actors.backfill_snapshots,
     "actors-load": actors.load_snapshot,
     "history-backfill": actors.backfill_history,
+    "history-rebuild": actors.rebuild_history,
     "history-advance": actors.advance_history,
     "history-restate": actors.restate_history,
     "credits-merge": deliveries.merge_deliveries,
     "traffic-run": daily_run.run_daily,
     "traffic-backfill": daily_run.backfill_traffic,
+    "traffic-repair": repair.repair_traffic,
     "staged-load": staging.load_staged_events,
     "datelists-backfill": users.backfill_date_lists,
     "datelists-load": users.load_date_lists,
+    "datelists-append": users.append_events,
     "masks-show": users.stored_day_masks,
     "masks-backfill": users.backfill_masks,
     "masks-roll": users.roll_masks,
@@ -60,16 +65,19 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "months-repair": hosts.repair_months,
     "sketches-store": visitors.store_sketches,
     "playlist-artists": playlist_artists,
-    "playlists-publish": extract.publish_playlists,
+    "playlists-publish": publishing.publish_playlists,
+    "playlists-refresh": ingest.refresh_from_responses,
     "playlists-ingest": ingest.ingest_playlist_pages,
     "listings-ingest": ingest.ingest_listing_pages,
     "albums-extract": extract.extract_album_lengths,
     "albums-export": extract.export_album_lengths,
+    "albums-publish": publishing.publish_album_lengths,
     "albums-trend": extract.load_yearly_trend,
     "albums-store": ingest.store_albums,
     "albums-merge": ingest.merge_album_documents,
     "responses-extract": ingest.extract_from_responses,
     "responses-backlog": ingest.store_fetch_backlog,
+    "report": stored_report,
 }
 
 STREAMS = {
@@ -100,6 +108,8 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     **dict.fromkeys(("year", "first_year", "last_year", "last_delivery", "delivered_after"), _YEAR),
     **dict.fromkeys(("day", "first_day", "last_day", "received_since"), _DAY),
+    "days": {**_DAY, "nargs": "+"},
+    "report": {"choices": STORED_REPORTS},
     "max_loads": {"type": int, "metavar": "N"},
     "names": {"nargs": "+", "metavar": "PLAYLIST"},
 }
@@ -143,7 +153,6 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files land")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '10 minutes'")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for a new table")
     stream.add_argument("--input", help=f"folder with the devices, for {DATE_LIST_JOB_NAME}")
     _add_warehouse(stream)
     stream.set_defaults(run=_run_stream)
@@ -174,8 +183,8 @@ def _add_output(command: ArgumentParser) -> None:
     command.add_argument("--output", help="new folder for the result; by default it is previewed")
 
 
-def _add_warehouse(command: ArgumentParser, name: str = "warehouse") -> None:
-    command.add_argument(f"--{name}", required=True, help="folder of stored tables")
+def _add_warehouse(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of stored tables")
 
 
 def _add_job_options(command: ArgumentParser, signature: inspect.Signature) -> None:
@@ -184,7 +193,9 @@ def _add_job_options(command: ArgumentParser, signature: inspect.Signature) -> N
         command.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
     for name, parameter in signature.parameters.items():
         if parameter.annotation is Warehouse:
-            _add_warehouse(command, name)
+            _add_warehouse(command)
+        elif parameter.annotation is Folder:
+            command.add_argument(f"--{name}", required=True, help="folder of published exports")
         elif name in _OPTIONS:
             required = parameter.default is parameter.empty
             command.add_argument(f"--{name.replace('_', '-')}", required=required, **_OPTIONS[name])
@@ -205,8 +216,8 @@ def _add_job_options(command: ArgumentParser, signature: inspect.Signature) -> N
 def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFrame | None:
     arguments = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.annotation is Warehouse:
-            arguments[name] = Warehouse(spark, getattr(options, name))
+        if parameter.annotation in (Warehouse, Folder):
+            arguments[name] = parameter.annotation(spark, getattr(options, name))
         elif name == "events" and options.landed_events:
             arguments[name] = arguments["warehouse"].open(LANDED_EVENTS).read()
         elif name in _RAW_TABLES:
@@ -243,5 +254,5 @@ def _run_stream(spark: SparkSession, options: Namespace) -> None:
         job = date_list_job(read_raw(spark, options.input, "devices"))
     else:
         raise TallyloomError(f"{options.name} needs --input to find the devices")
-    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    warehouse = Warehouse(spark, options.warehouse)
     job.start(warehouse, options.inbox, options.every, options.files_per_batch).awaitTermination()

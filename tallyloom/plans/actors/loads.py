@@ -36,12 +36,13 @@ def backfill_snapshots(
         last_year = latest if last_year is None else last_year
     if years := period_range(first_year, last_year):
         snapshots = SNAPSHOTS.backfill(credits, first_year, last_year)
-        warehouse.open(ACTORS).replace_partitions(snapshots, years)
+        warehouse.open(ACTORS).draft(snapshots, years, keys_checked=True).commit()
 
 
 def load_snapshot(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Store one year's actor snapshot, from the year before and that year's credits alone."""
-    warehouse.open(ACTORS).advance(year, lambda previous: SNAPSHOTS.step(previous, credits, year))
+    step = partial(SNAPSHOTS.step, facts=credits, period=year)
+    warehouse.open(ACTORS).advance(year, step, keys_checked=True)
 
 
 def backfill_history(warehouse: Warehouse, credits: DataFrame, year: int | None = None) -> None:
@@ -53,6 +54,18 @@ def backfill_history(warehouse: Warehouse, credits: DataFrame, year: int | None
         warehouse.open(ACTOR_HISTORY).store_snapshot(history, year)
 
 
+def rebuild_history(warehouse: Warehouse) -> None:
+    """Store the actor history as of the latest year from the stored snapshots alone.
+
+    Their film arrays are not read. Null or repeated keys and missing years are refused.
+    """
+    snapshots = warehouse.open(ACTORS)
+    if years := snapshots.partitions():
+        history = HISTORY.backfill(snapshots.read(), "current_year")
+        history = HISTORY.enforce_continuity(history, years[-1])
+        warehouse.open(ACTOR_HISTORY).store_snapshot(history, years[-1])
+
+
 def advance_history(warehouse: Warehouse, year: int, snapshot: DataFrame | None = None) -> None:
     """Store one year's actor history, from the history of the year before and that year's snapshot.
 
@@ -60,8 +73,8 @@ def advance_history(warehouse: Warehouse, year: int, snapshot: DataFrame | None
     """
     if snapshot is None:
         snapshot = warehouse.open(ACTORS).snapshot(year)
-    history = warehouse.open(ACTOR_HISTORY)
-    history.advance(year, lambda previous: HISTORY.advance(previous, snapshot, year))
+    step = partial(HISTORY.advance, snapshot=snapshot, period=year)
+    warehouse.open(ACTOR_HISTORY).advance(year, step, keys_checked=True)
 
 
 def restate_history(

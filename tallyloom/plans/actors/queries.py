@@ -12,6 +12,7 @@ from tallyloom.plans.actors.deliveries import merge_deliveries
 from tallyloom.plans.actors.forecast import forecast_ratings
 from tallyloom.plans.actors.model import ACTOR, HISTORY, SNAPSHOTS
 from tallyloom.plans.actors.tables import ACTOR_HISTORY, ACTORS, FILM_CREDITS
+from tallyloom.plans.stored_reports import stored_report
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import Warehouse
 
@@ -72,6 +73,14 @@ def actor_history_restatement(spark: SparkSession, data_dir: str, year: int = 19
     return loads.restate_history(warehouse, credits, year, delivered_after=year)
 
 
+def actor_warehouse_tenure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long actors keep each class, by a history that is built from stored snapshots alone."""
+    warehouse = Warehouse.scratch(spark)
+    loads.backfill_snapshots(warehouse, _credits(spark, data_dir))
+    loads.rebuild_history(warehouse)
+    return stored_report(warehouse, "actor_class_tenures")
+
+
 def film_credits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest delivery into the keyed credits table built from all earlier ones."""
     warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
@@ -110,9 +119,10 @@ def actor_career_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_filmography_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole careers, summarised from the film arrays of the latest snapshot."""
-    credits = _credits(spark, data_dir)
+    warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
     _, latest = model.year_span(credits)
-    return reports.filmography_summary(SNAPSHOTS.backfill(credits, latest, latest))
+    loads.backfill_snapshots(warehouse, credits, latest, latest)
+    return stored_report(warehouse, "actor_filmography_summary")
 
 
 def top_actors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

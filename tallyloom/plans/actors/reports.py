@@ -1,5 +1,7 @@
 """Reports on actors' classes and careers. ``years`` are the rows of ``model.working_years``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyloom.functions.arrays import array_total, consecutive_runs, longest_ru
 from tallyloom.functions.labels import stable_score
 from tallyloom.operators.constraints import any_null
 from tallyloom.operators.graph import page_rank
+from tallyloom.operators.history import VERSION_NUMBER
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.plans.actors.model import (
@@ -97,6 +100,34 @@ def class_transitions(years: DataFrame) -> DataFrame:
     )
 
 
+def class_tenures(history: DataFrame) -> DataFrame:
+    """How long actors keep each class, from one year's history, with Kaplan-Meier ``survival``.
+
+    A tenure is a run of years in one class, working or idle. One that includes the history's year
+    is still open: it counts among those that reached its length, but not as having ended there.
+    """
+    length = F.col(HISTORY.end) - F.col(HISTORY.start) + 1
+    tenure = replace(
+        HISTORY, keys=(*ACTOR, "current_year"), tracked=("quality_class",), observed="active_years"
+    )
+    versions = history.withColumn("active_years", F.when(F.col("is_active"), length).otherwise(0))
+    is_open = F.col(HISTORY.end) == F.col("current_year")
+    of_class = Window.partitionBy("quality_class")
+    reached = F.sum(F.col("n_ended") + F.col("n_open")).over(of_class.orderBy(F.desc("years")))
+    survival = F.product(1 - F.col("n_ended") / F.col("n_reached")).over(of_class.orderBy("years"))
+    return (
+        tenure.collapse(versions.drop(VERSION_NUMBER))
+        .groupBy(_shown("quality_class").alias("quality_class"), length.alias("years"))
+        .agg(
+            F.count_if(~is_open).alias("n_ended"),
+            F.count_if(is_open).alias("n_open"),
+            F.sum("active_years").alias("active_years"),
+        )
+        .withColumn("n_reached", reached)
+        .withColumn("survival", survival)
+    )
+
+
 def cast_prior_classes(credits: DataFrame) -> DataFrame:
     """Per film and year, its cast counted by the class they held the year before."""
     standing = F.when(F.col("is_debut"), "debut").otherwise(_shown("prior_class"))

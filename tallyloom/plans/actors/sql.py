@@ -204,3 +204,22 @@ FROM (
     FROM ({ACTOR_HISTORY_BACKFILL})
 )
 """
+
+ACTOR_WAREHOUSE_TENURE_REPORT = f"""{_states()}, tenures AS (
+    SELECT coalesce(quality_class, 'unrated') AS class, count(*)::INT AS years,
+           max(year) = (SELECT max(year) FROM credits) AS is_open,
+           count(*) FILTER (is_active) AS worked_in
+    FROM (SELECT *, year - row_number() OVER (
+                     PARTITION BY actor, actorid, quality_class ORDER BY year) AS run FROM states)
+    GROUP BY actor, actorid, quality_class, run
+), lengths AS (
+    SELECT class AS quality_class, years, count(*) FILTER (NOT is_open) AS n_ended,
+           count(*) FILTER (is_open) AS n_open, sum(worked_in)::BIGINT AS active_years,
+           (SELECT count(*) FROM tenures AS other
+            WHERE other.class = own.class AND other.years >= own.years) AS n_reached
+    FROM tenures AS own GROUP BY class, years
+)
+SELECT *, product(1 - n_ended / n_reached) OVER (PARTITION BY quality_class ORDER BY years)
+          AS survival
+FROM lengths
+"""

@@ -68,3 +68,19 @@ def test_a_query_writes_its_result(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "album_summaries", "--input", odd_dir, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), run_sql(odd_dir, STATEMENTS["album_summaries"]))
+
+
+def test_history_and_reports_need_no_raw_folder(spark, warehouse, odd_dir, tmp_path):
+    stored = ["--warehouse", warehouse.folder.uri]
+    for command in ("actors-backfill", "datelists-backfill", "hits-backfill"):
+        assert cli.main([command, "--input", odd_dir, *stored]) == 0
+    assert cli.main(["history-rebuild", *stored]) == 0
+    for report, query in [
+        ("actor_class_tenures", "actor_warehouse_tenure_report"),
+        ("user_growth_accounting", "user_growth_accounting"),
+        ("browser_audience_overlap", "browser_audience_overlap"),
+        ("top_hosts_per_day", "top_hosts_per_day"),
+    ]:
+        output = str(tmp_path / report)
+        assert cli.main(["report", "--report", report, *stored, "--output", output]) == 0
+        assert_same_rows(spark.read.parquet(output), run_sql(odd_dir, STATEMENTS[query]))
