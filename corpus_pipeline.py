@@ -19,7 +19,7 @@ from tallyloom.sources.warehouse import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from the labelled documents rejects. Null and empty texts stay."""
+    """Drop what a lexicon learned from the labels rejects. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, training_labels(spark, sf_dir)))
 
 

@@ -1,10 +1,10 @@
 """Benchmark decontamination by winnowing, with built-in functions only.
 
-Of every ``w`` consecutive ``k``-word grams, the one of least hash is a fingerprint. Texts that share
-``w + k - 1`` words therefore share a fingerprint, at the same place within those words (Schleimer,
-Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003). Documents and
-benchmark items are joined on fingerprints, and each hit is extended both ways by comparing the words
-themselves. No shared window is missed, and no hash collision is taken for one.
+Of every ``w`` consecutive ``k``-word grams, the one of least hash is a fingerprint. Texts that
+share ``w + k - 1`` words therefore share a fingerprint, at the same place within those words
+(Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003).
+Documents and benchmark items are joined on fingerprints, and each hit is extended both ways by
+comparing the words themselves. No shared window is missed, and no hash collision is taken for one.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,7 @@ def find_contamination(
     """How much of each document occurs in the ``text`` of a ``benchmark`` item with an ``item_id``.
 
     Words are runs of digits, letters (A to Z in either case) and non-ASCII characters. A word is
-    *hit* if it lies within ``window`` consecutive words of an item, or within the whole of a shorter
+    *hit* if it lies within ``window`` consecutive words of an item, or within a whole shorter
     item. The result has the id, ``n_words``, ``n_hit``, the hit ``spans`` of words, the sorted
     ``items`` that occur, and ``contaminated``: some words are hit, and at least ``min_percent``.
 

@@ -97,7 +97,7 @@ def mix(
 def mix_tempered(
     docs: DataFrame, exponent: float = 0.5, epochs: float = 1.0, seed: int = 0
 ) -> DataFrame:
-    """:func:`mix` a table of ``doc_id``, ``text`` and ``source`` to tempered shares of characters."""
+    """:func:`mix` a table of ``doc_id``, ``text`` and ``source`` to tempered shares by length."""
     sizes = source_sizes(docs, F.length(text_of("text")))
     return mix(docs, repetition_rates(sizes, tempered_weights(sizes, exponent), epochs), seed)
 

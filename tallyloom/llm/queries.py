@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_ledger_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document, from a new ledger in which every distinct text is scanned once."""
+    """The secrets in each document, from a new ledger that scans each distinct text once."""
     docs = read_table(spark, sf_dir, "documents")
     ledger = secret_scan.SecretLedger(Warehouse.scratch(spark))
     ledger.scan(docs)

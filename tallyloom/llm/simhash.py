@@ -196,10 +196,11 @@ def _mask(bits: int) -> Column:
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     opposite = F.col("side").bitwiseXOR(F.col("flip")).alias("side")
+    partners = members.select("bucket", opposite, F.col("fingerprint").alias("b"))
     a, b = F.col("a"), F.col("b")
     return (
         members.select("bucket", "side", F.col("fingerprint").alias("a"))
-        .join(members.select("bucket", opposite, F.col("fingerprint").alias("b")), ["bucket", "side"])
+        .join(partners, ["bucket", "side"])
         .where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance))
         .select(a, b)
     )

@@ -1,7 +1,7 @@
 """Substring deduplication: removing long passages that an earlier document already has.
 
 Recompression gives every window of words a high-level symbol that depends on its words alone.
-Neighbouring windows mostly get the same one, so a document is a short list of *stretches*, about one
+Neighbouring windows mostly get the same one, so a document is a list of *stretches*, about one
 per twenty words. The search then narrows in three steps, none of which forms pairs:
 
 1. A stretch whose symbol no other document has repeats nothing.

@@ -62,8 +62,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add to ``start`` the words that mark documents whose ``labels`` say ``toxic``, and refit it.
 
-    The fit uses at most ``max_examples`` distinct labelled texts, chosen by hash. Spark counts their
-    words and matches the candidates. Only those hits are collected, for a logistic regression
+    The fit uses at most ``max_examples`` distinct labelled texts, chosen by hash. Spark counts
+    their words and matches the candidates. Only those hits are collected, for a logistic regression
     without negative weights in which both classes count equally. Words that merely accompany toxic
     ones lose their weight there.
 
@@ -138,7 +138,7 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> dict[str,
 
 
 def _hits(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
-    """Each distinct combination of ``toxic`` and ``hits`` among the examples, with its ``count``."""
+    """Each combination of ``toxic`` and ``hits`` among the examples, with its ``count``."""
     matcher = Matcher(terms, exceptions)
     hits_type = pa.list_(pa.struct({"term": pa.int32(), "strength": pa.float64()}))
 

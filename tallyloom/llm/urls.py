@@ -177,7 +177,8 @@ def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     A rule is filed under the token that the fewest rules have, and checked for the others there.
     """
     postings = rules.select(
-        F.explode("tokens").alias("token"), F.struct("confidence", "support", "tokens").alias("mined")
+        F.explode("tokens").alias("token"),
+        F.struct("confidence", "support", "tokens").alias("mined"),
     )
     index = (
         join_lookup(postings, postings.groupBy("token").count(), ["token"])

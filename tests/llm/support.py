@@ -18,7 +18,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 # Texts without words, and with separators, cases and code points that are easy to get wrong.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É\u00a0é İ\x1cx 😀 a\x00b \u2028 ß\x85k"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS"]
+ODD_TEXTS += ["É\u00a0é İ\x1cx 😀 a\x00b \u2028 ß\x85k"]
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu".split()
 

@@ -23,7 +23,8 @@ def by_all_windows(text, items):
             if tuple(words[at : at + size]) in windows:
                 hit.update(range(at, at + size))
                 found.add(item_id)
-    return len(words), len(hit), sorted(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
+    contaminated = bool(hit) and 20 * len(hit) >= len(words)
+    return len(words), len(hit), sorted(hit), sorted(found), contaminated
 
 
 def benchmark(spark, items):

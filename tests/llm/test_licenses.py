@@ -1,4 +1,4 @@
-"""MinHash bands retrieve the notices that exact containment confirms, and only those are reported."""
+"""MinHash bands retrieve the notices that exact containment confirms."""
 
 import random
 import re
@@ -56,7 +56,8 @@ def test_edited_notices_are_missed_no_more_often_than_promised(spark):
         for _ in range(chance.randint(0, 1 + len(words) // 10)):
             at = chance.randrange(len(words))
             words[at : at + chance.randint(0, 1)] = ["edit"] * chance.randint(0, 2)
-        text = " ".join(prose(number + 1000, chance.randint(0, 30)) + words + prose(number + 5000, 9))
+        lead = prose(number + 1000, chance.randint(0, 30))
+        text = " ".join(lead + words + prose(number + 5000, 9))
         cases.append((text, template.license, containment(template.text, text)))
     found = rows_of(find_licenses(documents(spark, [text for text, *_ in cases]), templates))
     reported = {(doc_id, *match[2:]) for doc_id, _, matches in found for match in matches}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import queries, sql
+from tallyloom.llm.__main__ import main
 from tallyloom.llm.tables import read_table
 from tallyloom.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, SCHEMAS, prose, write_tables
@@ -15,11 +16,12 @@ from tests.support import assert_same_rows, frame, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 # Every name that some operator gives to a result or a helper column.
-CLASHING = (
-    "at band blob block bucket copy count digest doc domain end fields fingerprint found hash held_out"
-    " holder host id items kept key law match matched_url n_words path personal_data position rate"
-    " removed rule score secrets shuffle_key size spans start symbol token verdict weight words _DOC"
-).split()
+CLASHING = """
+    at band blob block bucket copy count digest doc domain end fields fingerprint found hash
+    held_out holder host id items kept key law match matched_url n_words path personal_data position
+    rate removed rule score secrets shuffle_key size spans start symbol token verdict weight words
+    _DOC
+""".split()
 
 LONG_TEXT = " ".join(f"the {word}" for word in prose(1, 100_000))
 AWKWARD_DOCUMENTS = [
@@ -134,3 +136,9 @@ def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, corpus)
     assert rows_of(docs["doc_id", "text"]) == [*enumerate(clean), (43, "a [SECRET] b")]
     mixture = corpus_pipeline.run(spark, folder).collect()
     assert mixture == corpus_pipeline.mix_sources(spark, docs, folder).collect() != []
+
+
+def test_a_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    # The address is made up for the test.
+    main(["personal_data_scan", corpus(["ann@mail.test"]), str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().spans == "email:0:13"

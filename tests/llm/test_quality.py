@@ -65,7 +65,8 @@ def test_thresholds_and_stop_words_are_the_callers(spark):
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
-    judged = queries.quality_rules(spark, sample_dir).where("not base_failed").join(labels, "doc_id")
+    judged = queries.quality_rules(spark, sample_dir).join(labels, "doc_id")
+    judged = judged.where("not base_failed")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98
     assert kept[0] < 0.2

@@ -43,9 +43,10 @@ def test_query_equals_brute_force(spark, corpus, sample_texts):
 @pytest.mark.parametrize(("max_distance", "bucket_size"), [(1, 999), (2, 2), (5, 40)])
 def test_no_link_is_lost_even_in_crowded_buckets(spark, max_distance, bucket_size):
     chance = random.Random(max_distance)
+    clusters = [(0, range(64)), (2**64 - 1, range(64)), (chance.getrandbits(64), range(9))]
     values = {
         (centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4)))) - 2**63
-        for centre, bits in [(0, range(64)), (2**64 - 1, range(64)), (chance.getrandbits(64), range(9))]
+        for centre, bits in clusters
         for _ in range(120)
     }
     prints = frame(spark, "fingerprint bigint", zip(values))
@@ -59,5 +60,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = frame(spark, "doc_id bigint, text string", rows)
     kept = [(doc_id, text.lower()) for doc_id, text in rows_of(drop_near_duplicates(docs))]
     assert kept == [(2, ""), (7, "a b c"), (7, "same id, other text"), (None, "no id")]
-    groups = near_duplicate_groups(docs).drop("fingerprint")
-    assert rows_of(groups) == [(2, 2), (3, 2), *[(7, 7)] * 3, (9, 7), (None, 7), *[(None, None)] * 2]
+    groups = rows_of(near_duplicate_groups(docs).drop("fingerprint"))
+    assert groups == [(2, 2), (3, 2), *[(7, 7)] * 3, (9, 7), (None, 7), *[(None, None)] * 2]

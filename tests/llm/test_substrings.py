@@ -30,9 +30,8 @@ def test_equal_windows_get_equal_symbols_wherever_they_stand():
         alphabet = chance.integers(0, 2**64, chance.integers(1, 6), np.uint64)
         window = int(chance.integers(1, 40))
         passage = np.resize(chance.choice(alphabet, chance.integers(1, 60)), window + 5)
-        words = np.concatenate(
-            [part for _ in range(5) for part in (chance.choice(alphabet, chance.integers(9)), passage)]
-        )
+        leads = [chance.choice(alphabet, chance.integers(9)) for _ in range(5)]
+        words = np.concatenate([part for lead in leads for part in (lead, passage)])
         symbols, named = window_symbols(words, window, rounds=8), {}
         assert len(symbols) == len(words) - window + 1
         for at, symbol in enumerate(symbols):
@@ -68,7 +67,7 @@ def test_only_a_smaller_id_takes_words_and_layout_survives(spark):
     rows += [(2, "x\ty\na  b c\nz\n"), (2, " p q r"), (None, "a b c")]
     cleaned = remove_repeats(frame(spark, "doc_id bigint, text string", rows), window=3)
     assert rows_of(cleaned.where("n_removed > 0")) == [(2, 6, 3, [(2, 5)], "x\ty\nz\n")]
-    untouched = [tuple(row) for row in cleaned.where("n_removed = 0").select("doc_id", "text").collect()]
+    untouched = rows_of(cleaned.where("n_removed = 0").select("doc_id", "text"))
     assert sorted(untouched, key=repr) == sorted(rows[:5] + rows[6:], key=repr)
 
 

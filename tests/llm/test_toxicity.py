@@ -56,8 +56,8 @@ def test_terms_match_whole_words_outside_exceptions():
 
 def test_scores_weigh_hits_against_the_length_of_the_whole_text(spark):
     filler = " ".join(prose(1, 5000))
-    texts = [None, "", "you stupid l0ser", f"{filler} you stupid l0ser", filler + " stupid scum" * 40]
-    docs = documents(spark, texts)
+    texts = [None, "", "you stupid l0ser", f"{filler} you stupid l0ser"]
+    docs = documents(spark, [*texts, filler + " stupid scum" * 40])
     scores = [score for _, score in rows_of(docs.select("doc_id", toxicity_score("text")))]
     assert 0 < scores[0] == scores[1] < scores[3] < 0.5 < min(scores[2], scores[4]) <= 1
     assert rows_of(drop_toxic(docs).select("doc_id")) == [(0,), (1,), (3,)]
@@ -89,7 +89,8 @@ def test_held_out_labels_change_no_score(spark, corpus):
 def test_accuracy_on_held_out_sample_documents(spark, sample_dir):
     folder = sample_dir.removesuffix("sf0.01") + "sf0.1"
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    pairs = rows_of(scored.join(read_table(spark, folder, "labels"), "doc_id")["toxic", "predicted"])
+    labels = read_table(spark, folder, "labels")
+    pairs = rows_of(scored.join(labels, "doc_id")["toxic", "predicted"])
     caught = pairs.count((1, 1))
     assert caught >= 0.85 * (caught + pairs.count((1, 0)))
     assert caught >= 0.95 * (caught + pairs.count((0, 1)))

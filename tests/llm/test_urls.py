@@ -58,7 +58,8 @@ def test_query_follows_the_list(spark, corpus, sample_dir):
     urls = [*sample_column(sample_dir, "pages", "url"), *ODD_URLS, *ODD_URLS]
     labels = [(doc_id, 1, 0) for doc_id in range(1000)]
     found = rows_of(queries.url_filter(spark, corpus(pages=enumerate(urls), labels=labels)))
-    for (_, *row, mined), (host, path, rule, verdict) in zip(found, map(by_list, urls), strict=True):
+    for (_, *row, mined), url in zip(found, urls, strict=True):
+        host, path, rule, verdict = by_list(url)
         assert row == [host, path, rule, verdict or ("block" if mined else "allow")]
     assert any(mined for *_, mined in found)
 
@@ -81,7 +82,8 @@ def test_mined_rules_equal_counting_all_combinations_and_fit_new_urls(spark):
     ]
     unseen = [example[1:] for example in labelled_urls(2, 300)]
     unseen += [("https://casino.test/rules", False), ("https://news.test/tie", True)]
-    listed = [("allow", "casino.test", "/rules"), ("allow", "test", "/tie"), ("block", "TEST", "/tie")]
+    listed = [("allow", "casino.test", "/rules")]
+    listed += [("allow", "test", "/tie"), ("block", "TEST", "/tie")]
     judged = judge_urls(frame(spark, EXAMPLES, unseen), url_list(spark, listed), rules)
     assert rows_of(judged.select("url", judged.verdict == "block")) == sorted(unseen)
 
