@@ -5,4 +5,4 @@
 ``streaming`` keeps the same tables current from streams.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

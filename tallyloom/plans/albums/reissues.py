@@ -114,7 +114,8 @@ def _signatures(albums: DataFrame) -> DataFrame:
     Lengths are rounded on two grids half a step apart, so two timings agree on at least one.
     """
     album = ("album_uri", "year", "noted")
-    words = F.array_compact(F.array_append(_title_words("album_name"), F.concat("title", F.lit(" "))))
+    whole_title = F.concat("title", F.lit(" "))
+    words = F.array_compact(F.array_append(_title_words("album_name"), whole_title))
     by_title = albums.withColumn("word", F.explode(words))
     rounded = F.transform("lengths", lambda length: F.floor(length / _STEP_MS + F.col("grid")))
     starts = inclusive_range(F.lit(1), F.size("rounded") - F.col("tracks") + 1)
@@ -124,7 +125,7 @@ def _signatures(albums: DataFrame) -> DataFrame:
         .withColumn("tracks", F.explode(F.lit(_RUN_TRACKS)))
         .withColumn("start", F.explode(starts))
     )
-    # A single length is sought among albums of about the same size, or long ones would hold them all.
+    # A single length is sought among albums of similar size, or long ones would hold them all.
     size_class = F.when(F.col("tracks") == 1, F.floor(F.log(4.0, F.size("rounded"))))
     run = F.slice("rounded", F.col("start"), F.col("tracks"))
     return by_title.select(*album, F.xxhash64("artist_uri", "word").alias("signature")).union(
@@ -196,7 +197,7 @@ def _partner_evidence(lengths: Column, others: Column) -> Column:
 
 
 def _links(matches: DataFrame) -> DataFrame:
-    """All matches by tracks, and one by title for each album that has no earlier match by tracks."""
+    """All matches by tracks, and one by title for each album without an earlier match by tracks."""
     by_title = (
         matches.groupBy("album_uri")
         .agg(F.min("predecessor").alias("predecessor"), F.bool_or("by_tracks").alias("by_tracks"))

@@ -82,7 +82,8 @@ def repair_traffic(
 
         grown = work.store(mended.join(latest, [*pair, DATES], "left_anti").select(*pair))
         before, after = (
-            rows.join(grown, pair, "left_semi") for rows in (old_lists, new_lists.read(snapshot_days))
+            rows.join(grown, pair, "left_semi")
+            for rows in (old_lists, new_lists.read(snapshot_days))
         )
         changed = _changed(DATE_LIST_SNAPSHOTS, before, after)
         for rows in (

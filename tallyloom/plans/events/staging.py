@@ -33,7 +33,7 @@ def with_typed_values(lines: DataFrame) -> DataFrame:
 
 
 def load_staged_events(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the typed table and its quarantine by the given feed, if together they hold it all."""
+    """Replace the typed table and its quarantine by a feed, if together they hold it all."""
     accepted = F.col("status") == LOADED
     with Workspace() as work:
         checked = work.store(with_typed_values(lines))

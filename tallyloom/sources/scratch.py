@@ -54,7 +54,7 @@ def _through_parquet(rows: DataFrame, folder: Folder, partition_by: str | None =
 
 
 class Workspace:
-    """Materialized tables whose space is given back, at the end of a ``with`` block at the latest."""
+    """Materialized tables whose space is given back on request or when a ``with`` block ends."""
 
     def __init__(self) -> None:
         self._folders: dict[DataFrame, TemporaryFolder] = {}

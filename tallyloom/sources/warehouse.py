@@ -187,7 +187,7 @@ class StoredTable:
         partitions: Iterable[Partition] | None = None,
         keys_checked: bool = False,
     ) -> Draft:
-        """Write what is to replace the whole table, or the given partitions and any with a row here.
+        """Write what will replace the whole table, or the given partitions and any with a row here.
 
         With ``keys_checked``, the caller vouches that the operator which made the rows gives each
         key once. That spares sorting them again to prove it.

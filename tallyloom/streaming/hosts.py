@@ -71,7 +71,8 @@ def _increments(
     """Yield the hits and new visitors per host and day, and those days; then store the visitors."""
     dated = hits(events).withColumn("date", event_date())
     days, visit = seen.partitions_of(dated), ["host", "date", "user_id"]
-    known = candidates(seen.read(days), events, ["host", "user_id"]).withColumn("known", F.lit(True))
+    known = candidates(seen.read(days), events, ["host", "user_id"])
+    known = known.withColumn("known", F.lit(True))
     is_new = F.col("user_id").isNotNull() & F.col("known").isNull()
     with cached(dated.groupBy(*visit).count().join(known, visit, "left")) as visits:
         counts = F.sum("count").alias(HITS), F.count_if(is_new).alias(VISITORS)

@@ -61,8 +61,8 @@ def test_a_rerun_replaces_the_named_exports_at_their_paths(destination, catalog)
 
 
 def test_whole_names_can_be_recovered_from_the_paths(spark, destination):
-    names = ["best blues 2021", "", ".", "..", "_a", "a/b", "a%2Fb", "a+b", "k=v", "a.csv", "x" * 80]
-    names += ["x" * 80 + ".", "x" * 400, "x" * 401, "プレイリスト😀" * 30, "a\n*?[:]\\"]
+    names = ["best blues 2021", "", ".", "..", "_a", "a/b", "a%2Fb", "a+b", "k=v", "a.csv"]
+    names += ["x" * 80, "x" * 80 + ".", "x" * 400, "x" * 401, "プレイリスト😀" * 30, "a\n*?[:]\\"]
     rows = frame(spark, "export string, n int", [(name, n) for n, name in enumerate(names)])
     files = CsvExports(destination, "n int")
     files.publish(rows, rows)
@@ -85,7 +85,8 @@ def test_a_large_export_has_several_parts_and_none_outlives_its_records(
 def test_a_refresh_rewrites_only_what_changes_and_only_once(spark, warehouse, destination, catalog):
     # Responses made up for the test; the second is broken on purpose.
     bodies = [("x4", json.dumps({"name": "Fresh"})), ("x1", "<html>")]
-    rows = [(n, "album", uri, 0, datetime(2023, 1, 1), body) for n, (uri, body) in enumerate(bodies)]
+    fetched_at = datetime(2023, 1, 1)
+    rows = [(n, "album", uri, 0, fetched_at, body) for n, (uri, body) in enumerate(bodies)]
     landed = frame(spark, "catalog_responses", rows)
     publishing.publish_playlists(destination, catalog)
     first = written_at(destination)

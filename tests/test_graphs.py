@@ -70,7 +70,7 @@ def test_the_search_crosses_salted_hubs_and_follows_a_chain_to_its_end(spark, mo
     hub = [(-member, 0) for member in range(1, 30)]
     memberships = frame(spark, "member int, link int", chain + hub)
     found = graph.nearest_seeds(memberships, "member", "link", frame(spark, "member int", [(0,)]))
-    assert rows_of(found) == [(member, member if member >= 0 else 1, 0) for member in range(-29, 13)]
+    assert rows_of(found) == [(n, n if n >= 0 else 1, 0) for n in range(-29, 13)]
 
 
 def test_costar_rank_solves_the_walk_within_its_tolerance(spark, sample_dir, monkeypatch):

@@ -105,7 +105,8 @@ def test_unfolded_snapshots_are_never_shuffled(spark, odd_dir):
 
 def test_several_tasks_build_the_snapshots_of_one_actor(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    credits = frame(spark, "actor_films", [("Ann", "a1", "Film", year) for year in range(1900, 1990)])
+    rows = [("Ann", "a1", "Film", year) for year in range(1900, 1990)]
+    credits = frame(spark, "actor_films", rows)
     snapshots = SNAPSHOTS.backfill(credits).select(F.spark_partition_id(), F.size("films"))
     tasks, sizes = zip(*snapshots.collect(), strict=True)
     assert len(set(tasks)) > 2 and sorted(sizes) == list(range(1, 91))
@@ -127,7 +128,8 @@ def test_amendments_are_resolved_only_for_the_keys_of_a_batch(spark, warehouse):
 )
 def test_a_pass_over_a_graph_does_not_shuffle_the_neighbour_lists(spark, send):
     edges = materialize(spark.range(900, numPartitions=3).withColumn("to", F.col("id") % 7))
-    scores = spark.range(900).toDF("node").withColumns(dict.fromkeys(["degree", "score", "seed"], F.lit(1)))
+    ones = dict.fromkeys(["degree", "score", "seed"], F.lit(1))
+    scores = spark.range(900).toDF("node").withColumns(ones)
     with cached(graph._neighbour_lists(edges)) as lists:
         lists.count()
         plan = executed_plan(send(scores, lists))

@@ -166,8 +166,8 @@ def test_a_small_batch_onto_a_large_table_writes_only_its_own_keys(spark, wareho
     job = users.date_list_job(frame(spark, "devices", [(1, "Owl")]))
     for number, n_users in enumerate([100_000, 100]):
         time = F.lit(date(2023, 1, 1 + number)).cast("timestamp_ntz")
-        rows = spark.range(n_users).toDF("user_id")
-        job.apply(Batch(warehouse, rows.withColumns({"device_id": F.lit(1), "event_time": time}), number))
+        rows = spark.range(n_users).select("id", F.lit(1), time)
+        job.apply(Batch(warehouse, rows.toDF("user_id", "device_id", "event_time"), number))
     table = warehouse.open(job.table)
     assert spark.read.parquet(table.paths()[-1]).count() == 100
     lengths = table.read().groupBy(F.size("device_activity_datelist")).count()

@@ -170,7 +170,8 @@ def test_a_batch_of_lists_may_come_twice_but_not_with_repeated_keys(warehouse, e
 
 
 def test_monthly_arrays_refuse_to_end_before_a_stored_day(spark):
-    daily = host_days(frame(spark, "web_events", [hit(1, 1, "a.test", "01-30 10:00")]), HITS, VISITORS)
+    events = frame(spark, "web_events", [hit(1, 1, "a.test", "01-30 10:00")])
+    daily = host_days(events, HITS, VISITORS)
     assert_refused(MONTHS.add(MONTHS.backfill(daily), daily, JAN_29), "would cut")
 
 
