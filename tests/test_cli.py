@@ -34,6 +34,7 @@ def test_every_job_gets_all_its_arguments(spark, odd_dir, tmp_path, monkeypatch,
         cli.main([name])
     required = capsys.readouterr().err.rpartition("required: ")[2].strip().split(", ")
     values = {"--input": odd_dir, "--warehouse": str(tmp_path), "--destination": str(tmp_path)}
+    values["--report"] = "top_hosts_per_day"
     options = [f"{o}={values.get(o, '2023-01-31' if 'day' in o else 1978)}" for o in required]
     assert cli.main([name, *options]) == 0
     assert len(calls) == 1
