@@ -62,9 +62,10 @@ def mine_rules(
     and are bad, which must also be ``min_examples`` in number. Its ``confidence`` is the share of
     bad ones among those that have them. A rule that merely adds a token to another is pruned.
 
-    An example enters with the ``basket_size`` tokens that are most often bad, since n tokens that
-    always come together would make 2^n frequent combinations. Repeated examples count once, and
-    those without a URL or a label not at all. Without examples there are no rules.
+    FP-growth gets each example's ``basket_size`` tokens that are most often bad, since n tokens
+    that always come together would make 2^n frequent combinations. What it proposes is then counted
+    on the whole URLs. Repeated examples count once, and those without a URL or a label not at all.
+    Without examples there are no rules.
     """
     with Workspace() as work:
         labelled = work.store(examples.select("url", "bad").dropna().distinct())
@@ -77,11 +78,18 @@ def mine_rules(
             minConfidence=min_confidence,
             numPartitions=int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         )
-        rules = work.store(
+        proposed = work.store(
             miner.fit(baskets)
             .associationRules.where(F.col("consequent") == F.array(F.lit(_BAD)))
             .select(F.sort_array("antecedent").alias("tokens"), "support", "confidence")
         )
+        n_bad = F.count_if("bad")
+        rules = work.store(
+            _mined_matches(labelled, proposed)
+            .groupBy("mined.tokens")
+            .agg((n_bad / count).alias("support"), (n_bad / F.count("*")).alias("confidence"))
+            .where(F.col("confidence") >= min_confidence)
+        )
         shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
         implied = rules.select("tokens", F.explode(shortened).alias("general")).join(
             rules.select(F.col("tokens").alias("general")), "general", "left_semi"
@@ -190,5 +198,5 @@ def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("token", F.explode_outer("own"))
         .join(materialize(index), "token")
         .where(F.size(F.array_except("mined.tokens", "own")) == 0)
-        .select("url", "mined")
+        .select(*urls.columns, "mined")
     )

@@ -94,3 +94,11 @@ def test_many_tokens_that_always_come_together_stay_cheap(spark):
     rows += [(f"http://fine.test/{number}", False) for number in range(20)]
     rules = rows_of(mine_rules(frame(spark, EXAMPLES, rows)))
     assert [(len(tokens), confidence) for tokens, _, confidence in rules] == [(1, 1.0)] * 10
+
+
+def test_confidence_counts_the_tokens_that_a_basket_leaves_out(spark):
+    rows = [(f"http://news/{number}", True) for number in range(20)]
+    rows += [(f"http://news/sale/{number}", False) for number in range(20)]
+    rows += [(f"http://spam/sale/{number}", True) for number in range(40)]
+    rules = mine_rules(frame(spark, EXAMPLES, rows), basket_size=1)
+    assert rows_of(rules) == [(["host:spam"], 0.5, 1.0)]
