@@ -82,12 +82,12 @@ def mix(
         starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_BLOCK))
         return counted.drop(law).withColumn(block, F.explode(F.when(F.col(count) > 0, starts)))
 
-    dealt = blocks(laws.where(is_heavy)).repartition(identity, F.col(block))
+    dealt, heavy = blocks(laws.where(~is_heavy)), laws.where(is_heavy)
+    if not heavy.isEmpty():
+        dealt = dealt.union(blocks(heavy).repartition(identity, F.col(block)))
     last = F.least(F.col(block) + COPIES_PER_BLOCK, F.col(count)) - 1
     return (
-        blocks(laws.where(~is_heavy))
-        .union(dealt)
-        .withColumn("copy", F.explode(F.sequence(block, last)))
+        dealt.withColumn("copy", F.explode(F.sequence(block, last)))
         .withColumn("shuffle_key", F.xxhash64(identity, "copy"))
         .drop(count, block)
         .orderBy("shuffle_key")
