@@ -78,8 +78,10 @@ def drop_near_duplicates(
     """
     _, leaders = _group(docs, max_distance, shingle_words, id_column, text_column)
     key = spare_name(docs, "doc")
+    # With the very type of the stored keys, the join needs no cast and so no second shuffle.
+    own_key = text_key(id_column, text_column).cast(leaders.schema["leader"].dataType)
     return (
-        docs.withColumn(key, text_key(id_column, text_column))
+        docs.withColumn(key, own_key)
         .dropDuplicates([key])
         .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi")
         .drop(key)

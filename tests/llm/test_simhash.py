@@ -8,7 +8,7 @@ import xxhash
 
 from tallyloom.llm import queries
 from tallyloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
-from tests.llm.support import ODD_TEXTS, ascii_lower, prose, words_of
+from tests.llm.support import ODD_TEXTS, ascii_lower, final_plan, prose, words_of
 from tests.support import frame, rows_of
 
 
@@ -62,3 +62,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept == [(2, ""), (7, "a b c"), (7, "same id, other text"), (None, "no id")]
     groups = rows_of(near_duplicate_groups(docs).drop("fingerprint"))
     assert groups == [(2, 2), (3, 2), *[(7, 7)] * 3, (9, 7), (None, 7), *[(None, None)] * 2]
+
+
+def test_texts_are_shuffled_once(spark, corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{corpus(['a', 'a', 'b'])}/documents.parquet")
+    above_the_texts, _, _ = final_plan(drop_near_duplicates(docs)).partition("FileScan")
+    assert above_the_texts.count("Exchange") == 1
