@@ -6,7 +6,8 @@ association rule mining", 1998). List and rules are tables, so neither has to fi
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,41 +61,36 @@ def mine_rules(
 
     A rule is a sorted array of ``tokens``. Its ``support`` is the share of examples that have them
     and are bad, which must also be ``min_examples`` in number. Its ``confidence`` is the share of
-    bad ones among those that have them. A rule that merely adds a token to another is pruned.
+    bad ones among those that have them. A rule that merely adds tokens to another is pruned.
 
-    FP-growth gets each example's ``basket_size`` tokens that are most often bad, since n tokens
-    that always come together would make 2^n frequent combinations. What it proposes is then counted
-    on the whole URLs. Repeated examples count once, and those without a URL or a label not at all.
-    Without examples there are no rules.
+    FP-growth lists every frequent combination, and n tokens that come together have 2^n. So it gets
+    the examples with up to ``basket_size`` frequent tokens, and the rules within longer ones are
+    built up token by token. Both kinds are counted on all examples, so ``basket_size`` affects only
+    the cost. Repeated examples count once, and those without a URL or a label not at all. Without
+    examples there are no rules.
     """
+    is_confident = F.col("n_bad") / F.col("n") >= min_confidence
     with Workspace() as work:
         labelled = work.store(examples.select("url", "bad").dropna().distinct())
-        count = max(labelled.count(), min_examples, 1)
-        least = max(min_support * count, min_examples)
-        baskets = work.store(_baskets(labelled, least, basket_size))
-        miner = FPGrowth(
-            # Half an example less, so that rounding cannot raise the number needed.
-            minSupport=max(math.ceil(least) - 0.5, 0) / count,
-            minConfidence=min_confidence,
-            numPartitions=int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        count = max(labelled.count(), 1)
+        least = math.ceil(max(min_support * count, min_examples, 1))
+        baskets = work.store(_baskets(labelled, least))
+        # A rule that no long bad example has is as frequent and as confident among the short ones.
+        is_long = F.size("items") > basket_size
+        proposed = work.store(_fp_growth(baskets.where(~is_long), least, min_confidence))
+        long_bad = baskets.where(is_long & F.col("bad")).select("items")
+        levels = _levels(baskets, long_bad, least, is_confident, work)
+        counted = reduce(DataFrame.unionByName, levels, _counted(baskets, proposed))
+        rules = work.store(counted.where(is_confident).distinct())
+        nested = _contained(rules.select("tokens"), F.col("tokens"), rules.select("tokens"))
+        implied = nested.where(F.col("mined.tokens") != F.col("tokens"))
+        return materialize(
+            rules.join(implied, "tokens", "left_anti").select(
+                "tokens",
+                (F.col("n_bad") / count).alias("support"),
+                (F.col("n_bad") / F.col("n")).alias("confidence"),
+            )
         )
-        proposed = work.store(
-            miner.fit(baskets)
-            .associationRules.where(F.col("consequent") == F.array(F.lit(_BAD)))
-            .select(F.sort_array("antecedent").alias("tokens"), "support", "confidence")
-        )
-        n_bad = F.count_if("bad")
-        rules = work.store(
-            _mined_matches(labelled, proposed)
-            .groupBy("mined.tokens")
-            .agg((n_bad / count).alias("support"), (n_bad / F.count("*")).alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
-        )
-        shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-        implied = rules.select("tokens", F.explode(shortened).alias("general")).join(
-            rules.select(F.col("tokens").alias("general")), "general", "left_semi"
-        )
-        return materialize(rules.join(implied, "tokens", "left_anti"))
 
 
 def judge_urls(
@@ -113,7 +109,9 @@ def judge_urls(
     urls = materialize(pages.select(text_of(url_column).alias("url")).distinct())
     found = _listed_matches(urls, listed)
     if rules is not None:
-        found = found.unionByName(_mined_matches(urls, rules), allowMissingColumns=True)
+        ranked = rules.select("confidence", "support", "tokens")
+        matches = _contained(urls, tokens_of("url"), ranked)
+        found = found.unionByName(matches, allowMissingColumns=True)
     mined = F.lit(None).cast("array<string>") if rules is None else F.max("mined")["tokens"]
     key, match = spare_name(pages, "matched_url"), spare_name(pages, "match")
     best = found.groupBy(F.col("url").alias(key)).agg(
@@ -132,21 +130,69 @@ def judge_urls(
     return with_fields(joined, judged).drop(key, match)
 
 
-def _baskets(labelled: DataFrame, least: float, size: int) -> DataFrame:
-    """Per example, as ``items``, its label and those frequent tokens that are most often bad."""
+def _baskets(labelled: DataFrame, least: int) -> DataFrame:
+    """Per example, whether it is ``bad``, and as ``items`` its tokens that are frequently so."""
     tokens = labelled.select("url", "bad", F.explode(tokens_of("url")).alias("token"))
-    frequent = (
-        tokens.groupBy("token")
-        .agg(F.count_if("bad").alias("n_bad"), F.avg(F.col("bad").cast("int")).alias("share"))
-        .where(F.col("n_bad") >= least)
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("share", "token")), asc=False)["token"]
-    label = F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array())
+    frequent = tokens.where("bad").groupBy("token").count().where(F.col("count") >= least)
     return (
-        join_lookup(tokens, frequent, ["token"], "left")
+        join_lookup(tokens, frequent, ["token"])
         .groupBy("url", "bad")
-        .agg(F.slice(ranked, 1, F.least(F.count("share"), F.lit(size)).cast("int")).alias("items"))
-        .select(F.concat("items", label).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .drop("url")
+    )
+
+
+def _fp_growth(baskets: DataFrame, least: int, min_confidence: float) -> DataFrame:
+    """The ``tokens`` of all rules that hold among these baskets."""
+    labelled = F.when(F.col("bad"), F.array_append("items", _BAD)).otherwise(F.col("items"))
+    miner = FPGrowth(
+        # Half an example less, so that rounding cannot raise the number needed.
+        minSupport=(least - 0.5) / max(baskets.count(), least),
+        minConfidence=min_confidence,
+        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    return (
+        miner.fit(baskets.select(labelled.alias("items")))
+        .associationRules.where(F.col("consequent") == F.array(F.lit(_BAD)))
+        .select(F.sort_array("antecedent").alias("tokens"))
+    )
+
+
+def _levels(
+    baskets: DataFrame, long_bad: DataFrame, least: int, is_confident: Column, work: Workspace
+) -> Iterator[DataFrame]:
+    """The frequent combinations of one, two and more ``tokens`` within the long bad baskets.
+
+    One that is a rule already is not extended, nor is one that has the same examples without one of
+    its tokens: any rule that grew from either would be pruned. Tokens that always come together
+    therefore end the search at pairs.
+    """
+    if long_bad.isEmpty():
+        return
+    long_bad = work.store(long_bad.distinct())
+    singles = long_bad.select(F.explode("items").alias("token")).distinct()
+    counted = _counted(baskets, singles.select(F.array("token").alias("tokens")))
+    while not (level := work.store(counted.where(F.col("n_bad") >= least))).isEmpty():
+        yield level
+        grown = work.store(
+            _contained(long_bad, F.col("items"), level.where(~is_confident))
+            .select("mined", F.explode(F.array_except("items", "mined.tokens")).alias("token"))
+            .distinct()
+            .groupBy(F.sort_array(F.array_append("mined.tokens", F.col("token"))).alias("tokens"))
+            .agg(F.count("*").alias("parents"), F.min("mined.n").alias("fewest"))
+            .where(F.col("parents") == F.size("tokens"))
+        )
+        counted = _counted(baskets, grown).where("n < fewest").select(*level.columns)
+
+
+def _counted(baskets: DataFrame, combinations: DataFrame) -> DataFrame:
+    """The combinations with the number ``n`` of baskets that have their tokens, and ``n_bad``."""
+    distinct = baskets.groupBy("items").agg(F.count("*").alias("n"), F.count_if("bad").alias("bad"))
+    return (
+        _contained(distinct, F.col("items"), combinations)
+        .groupBy("mined")
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("n_bad"))
+        .select("mined.*", "n", "n_bad")
     )
 
 
@@ -179,14 +225,13 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``url`` with every ``mined`` rule whose tokens it has, through an inverted index.
+def _contained(rows: DataFrame, own_tokens: Column, rules: DataFrame) -> DataFrame:
+    """Each row with every ``mined`` rule whose ``tokens`` it has, through an inverted index.
 
     A rule is filed under the token that the fewest rules have, and checked for the others there.
     """
     postings = rules.select(
-        F.explode("tokens").alias("token"),
-        F.struct("confidence", "support", "tokens").alias("mined"),
+        F.explode("tokens").alias("token"), F.struct(*rules.columns).alias("mined")
     )
     index = (
         join_lookup(postings, postings.groupBy("token").count(), ["token"])
@@ -194,9 +239,9 @@ def _mined_matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("count", "token"))["token"].alias("token"))
     )
     return (
-        urls.withColumn("own", tokens_of("url"))
+        rows.withColumn("own", own_tokens)
         .withColumn("token", F.explode_outer("own"))
         .join(materialize(index), "token")
         .where(F.size(F.array_except("mined.tokens", "own")) == 0)
-        .select(*urls.columns, "mined")
+        .select(*rows.columns, "mined")
     )

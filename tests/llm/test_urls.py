@@ -93,10 +93,40 @@ def test_many_tokens_that_always_come_together_stay_cheap(spark):
     rows = [(f"http://spam.test/{path}/{number}", True) for number in range(20)]
     rows += [(f"http://fine.test/{number}", False) for number in range(20)]
     rules = rows_of(mine_rules(frame(spark, EXAMPLES, rows)))
-    assert [(len(tokens), confidence) for tokens, _, confidence in rules] == [(1, 1.0)] * 10
+    assert [(len(tokens), confidence) for tokens, _, confidence in rules] == [(1, 1.0)] * 61
+
+
+def test_a_rule_hidden_among_many_likelier_tokens_is_found(spark):
+    path = "/".join(prose(1, 30))
+    rows = [(f"http://a/{path}/free/prize/{number}", True) for number in range(20)]
+    for word in ("free", "prize"):
+        rows += [(f"http://a/{path}/{word}/{number}", False) for number in range(5)]
+        rows += [(f"http://a/{word}/{number}", False) for number in range(50)]
+    rules = mine_rules(frame(spark, EXAMPLES, rows))
+    assert rows_of(rules["tokens", "confidence"]) == [(["path:free", "path:prize"], 1.0)]
+
+
+@pytest.mark.parametrize("basket_size", [4, 10])
+def test_the_basket_size_changes_no_rule(spark, basket_size):
+    chance, rows, having, bad = random.Random(3), [], Counter(), Counter()
+    for number in range(500):
+        path = sorted(chance.sample("abcdefg", chance.randint(1, 6)))
+        is_bad = chance.random() < (0.92 if {*"ab"} <= {*path} or {*"cde"} <= {*path} else 0.1)
+        rows.append((f":///{'/'.join(path)}/{number}", is_bad))
+        subsets = [subset for size in range(1, 7) for subset in combinations(path, size)]
+        having.update(subsets)
+        bad.update(subsets * is_bad)
+    good = [subset for subset in bad if bad[subset] >= 10 and bad[subset] / having[subset] >= 0.9]
+    expected = [
+        ([f"path:{word}" for word in subset], bad[subset] / 500, bad[subset] / having[subset])
+        for subset in sorted(good)
+        if not any({*other} < {*subset} for other in good)
+    ]
+    assert len({len(tokens) for tokens, *_ in expected}) > 1
+    assert rows_of(mine_rules(frame(spark, EXAMPLES, rows), basket_size=basket_size)) == expected
 
 
-def test_confidence_counts_the_tokens_that_a_basket_leaves_out(spark):
+def test_confidence_counts_the_examples_of_long_baskets_too(spark):
     rows = [(f"http://news/{number}", True) for number in range(20)]
     rows += [(f"http://news/sale/{number}", False) for number in range(20)]
     rows += [(f"http://spam/sale/{number}", True) for number in range(40)]
