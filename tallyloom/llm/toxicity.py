@@ -8,14 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import inclusive_range
 from tallyloom.llm.columns import text_key, text_of
 from tallyloom.llm.lexicon import STARTER_LEXICON, Lexicon, Matcher, fold
 from tallyloom.sources.scratch import Workspace
 
 THRESHOLD = 0.5
 
-# A word is a candidate if it leans towards toxic texts by this many standard deviations.
+# A term is a candidate if it leans towards toxic texts by this many standard deviations.
 _SIGNIFICANCE = 3
+# A stem has between so many letters, and begins at least so many different words of toxic texts.
+_SHORTEST_STEM, _LONGEST_STEM, _STEM_FORMS = 4, 12, 3
 # How strongly the fit pulls weights towards zero, and towards their first estimates.
 _SPARSITY, _LOYALTY = 0.02, 0.01
 _STEPS, _STEP_SIZE = 300, 2.0
@@ -60,11 +63,14 @@ def learn_lexicon(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Lexicon:
-    """Add to ``start`` the words that mark documents whose ``labels`` say ``toxic``, and refit it.
+    """Add to ``start`` the terms that mark documents whose ``labels`` say ``toxic``, and refit it.
+
+    A term is a word, or a stem that several words share. A stem pools the evidence of forms that
+    are each too rare to tell, and also matches forms that no example has.
 
     The fit uses at most ``max_examples`` distinct labelled texts, chosen by hash. Spark counts
     their words and matches the candidates. Only those hits are collected, for a logistic regression
-    without negative weights in which both classes count equally. Words that merely accompany toxic
+    without negative weights in which both classes count equally. Terms that merely accompany toxic
     ones lose their weight there.
 
     Copies of a text count once per label. Rows with a null id or label are ignored, as are other
@@ -95,7 +101,7 @@ def learn_lexicon(
         examples = single.union(repeated.distinct())
         estimates = _candidates(examples, n_toxic / n_examples, max_new_terms)
         known = Matcher(list(start.weights))
-        estimates = {word: value for word, value in estimates.items() if not known.strengths(word)}
+        estimates = {term: value for term, value in estimates.items() if not known.strengths(term)}
         estimates = {**start.weights, **estimates}
         hits = _hits(examples, list(estimates), start.exceptions)
     weights, bias = _fit(hits, np.array(list(estimates.values()), float))
@@ -104,7 +110,7 @@ def learn_lexicon(
 
 
 def _candidates(examples: DataFrame, base_rate: float, limit: int) -> dict[str, float]:
-    """The words that lean most clearly towards toxic texts, with their smoothed log odds ratio."""
+    """The terms that lean most clearly towards toxic texts, with their smoothed log odds ratio."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,18 +131,42 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> dict[str,
     n, n_toxic, clean_rate = F.col("n"), F.col("n_toxic"), 1 - base_rate
     leaning = (n_toxic - n * base_rate) / F.sqrt(n * base_rate * clean_rate)
     odds = (n_toxic + base_rate) / (n - n_toxic + clean_rate)
-    return dict(
+    words = (
         examples.mapInArrow(count_words, "word string, n int, n_toxic int")
         .groupBy("word")
         .agg(F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic"))
+    )
+    return dict(
+        _terms(words)
         .where((n_toxic > 1) & (2 * n_toxic >= n * (1 + base_rate)) & (leaning >= _SIGNIFICANCE))
-        .orderBy(leaning.desc(), "word")
+        # Of stems that begin the very same words, the longest is the least likely to match others.
+        .groupBy("first_word", n, n_toxic)
+        .agg(F.max_by("term", F.length("term")).alias("term"))
+        .orderBy(leaning.desc(), "term")
         .limit(limit)
-        .select("word", F.log(odds * clean_rate / base_rate))
+        .select("term", F.log(odds * clean_rate / base_rate))
         .collect()
     )
 
 
+def _terms(words: DataFrame) -> DataFrame:
+    """Each word and stem as a ``term``, with the summed counts and the first of its words."""
+    word = F.col("word")
+    lengths = inclusive_range(F.lit(_SHORTEST_STEM), F.least(F.length(word), F.lit(_LONGEST_STEM)))
+    stems = F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit("*")))
+    return (
+        words.withColumn("term", F.explode(F.array_append(F.coalesce(stems, F.array()), word)))
+        .groupBy("term")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("n_toxic").alias("n_toxic"),
+            F.count_if(F.col("n_toxic") > 0).alias("toxic_forms"),
+            F.min(word).alias("first_word"),
+        )
+        .where(~F.col("term").endswith("*") | (F.col("toxic_forms") >= _STEM_FORMS))
+    )
+
+
 def _hits(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
     """Each combination of ``toxic`` and ``hits`` among the examples, with its ``count``."""
     matcher = Matcher(terms, exceptions)

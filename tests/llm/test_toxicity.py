@@ -73,6 +73,18 @@ def test_learning_finds_the_words_behind_the_labels(spark):
     assert learn_lexicon(docs, labels.where("toxic = 0")) is STARTER_LEXICON
 
 
+def test_a_stem_is_learned_from_rare_forms_and_matches_new_ones(spark):
+    filler, endings = " ".join(prose(1, 30)), prose(2, 20)
+    texts = [f"{filler} skarn{ending}" for ending in endings]
+    texts += [f"{filler} {word}" for word in prose(3, 60)]
+    labels = frame(spark, SCHEMAS["labels"], [(n, 1, int(n < 20)) for n in range(len(texts))])
+    lexicon = learn_lexicon(documents(spark, texts), labels, Lexicon({}))
+    assert max(lexicon.weights, key=lexicon.weights.get) == "skarn*"
+    assert all(term.startswith("skarn") for term in lexicon.weights)
+    unseen = documents(spark, [f"{filler} {word}" for word in ("5karnish", "skarp", "unskarn")])
+    assert rows_of(drop_toxic(unseen, lexicon).select("doc_id")) == [(1,), (2,)]
+
+
 def test_held_out_labels_change_no_score(spark, corpus):
     texts, marks = zip(*labelled_texts(300), strict=True)
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(300)]
