@@ -73,6 +73,15 @@ def test_the_search_crosses_salted_hubs_and_follows_a_chain_to_its_end(spark, mo
     assert rows_of(found) == [(n, n if n >= 0 else 1, 0) for n in range(-29, 13)]
 
 
+def test_the_search_has_no_limit_on_hops(spark, configure):
+    # Each pass has one row, so planning it anew after every stage would only cost time.
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
+    chain = [(member, member + step) for member in range(201) for step in (0, 1)]
+    memberships = frame(spark, "member int, link int", chain)
+    found = graph.nearest_seeds(memberships, "member", "link", frame(spark, "member int", [(0,)]))
+    assert rows_of(found) == [(hops, hops, 0) for hops in range(201)]
+
+
 def test_costar_rank_solves_the_walk_within_its_tolerance(spark, sample_dir, monkeypatch):
     # Small shards, so that the hub film and the busiest actors are salted.
     monkeypatch.setattr(graph, "NEIGHBOURS_PER_SHARD", 16)
