@@ -13,6 +13,9 @@ from tallyloom.functions.bits import TOP_BIT, WINDOW_DAYS, bit, day_mask, low_bi
 from tallyloom.operators.constraints import any_null
 from tallyloom.operators.merge import pair_by_key
 
+# A task of a backfill writes about this many listed dates at most.
+DATES_PER_TASK = 50_000_000
+
 _BLOCK_DAYS = 64
 
 
@@ -71,6 +74,24 @@ class DateLists:
             *self.keys, grown.alias(self.dates), F.lit(day).alias(self.day)
         )
 
+    def spread(
+        self, lists: DataFrame, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """Deal stored lists to as many tasks as their :meth:`backfill` calls for.
+
+        Adaptive execution would go by the size of the lists, though each is written once per day.
+        """
+        n_dates, earliest, latest = lists.agg(
+            F.sum(F.size(self.dates)),
+            F.min(F.array_min(self.dates)),
+            F.max(F.array_max(self.dates)),
+        ).first()
+        if not n_dates:
+            return lists
+        n_days = ((last or latest) - (first or earliest)).days + 1
+        cores = lists.sparkSession.sparkContext.defaultParallelism
+        return lists.repartition(max(n_dates * n_days // DATES_PER_TASK, cores), *self.keys)
+
     def backfill(
         self, lists: DataFrame, first: date | None = None, last: date | None = None
     ) -> DataFrame:

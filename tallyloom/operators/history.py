@@ -9,6 +9,8 @@ from tallyloom.functions.periods import Period
 from tallyloom.operators.constraints import any_null, refuse
 
 VERSION_NUMBER = "streak_identifier"
+# Marks the last version of each key, which is the only one that a later period can change.
+IS_LATEST = "is_latest"
 
 
 @dataclass(frozen=True)
@@ -40,25 +42,35 @@ class History:
         """Add the snapshot of ``period`` to a history that ends before it.
 
         Closed versions and those of absent keys stay, an unchanged key's latest version is
-        extended, and a changed or new key gains a version. All of it takes one shuffle.
+        extended, and a changed or new key gains a version. Only the snapshot and the latest
+        versions are shuffled, once. A version that was stored without the mark may be the latest.
         """
         spans = self._as_spans(snapshot, F.lit(period))
-        return self.collapse(history.select(*spans.columns).unionByName(spans))
+        stored = history.select(*spans.columns, VERSION_NUMBER, IS_LATEST)
+        is_closed = F.col(IS_LATEST).eqNullSafe(False)
+        is_ahead = F.col(self.end) >= F.lit(period)
+        latest = refuse(stored.where(~is_closed), is_ahead, "period already stored for", self.keys)
+        advanced = self.collapse(latest.unionByName(spans, allowMissingColumns=True))
+        return advanced.unionByName(stored.where(is_closed))
 
     def collapse(self, spans: DataFrame) -> DataFrame:
         """Merge each key's neighbouring spans of equal state into versions."""
         bounds = {self.start: F.min(self.start), self.end: F.max(self.end)}
         if self.observed:
             bounds[self.observed] = F.sum(self.observed).cast("int")
+        merged = {**bounds, IS_LATEST: F.bool_or(IS_LATEST)}
         return (
-            self.number_versions(spans)
+            self.number_versions(spans.withColumn(IS_LATEST, self._next_start.isNull()))
             .groupBy(*self.keys, VERSION_NUMBER, *self.tracked)
-            .agg(*(value.alias(name) for name, value in bounds.items()))
-            .select(*self.keys, *self.tracked, *bounds, VERSION_NUMBER)
+            .agg(*(value.alias(name) for name, value in merged.items()))
+            .select(*self.keys, *self.tracked, *bounds, VERSION_NUMBER, IS_LATEST)
         )
 
     def number_versions(self, spans: DataFrame) -> DataFrame:
-        """Give each span the number of its version, from 1. Refuses null keys and overlaps."""
+        """Give each span the number of its version. Refuses null keys and overlaps.
+
+        Numbers start at 1, or at the number that the key's first span already has.
+        """
         state = F.struct(*self.tracked)
         compared = spans.withColumns(
             {
@@ -68,14 +80,15 @@ class History:
         )
         identity = [*self.keys, self.start]
         broken = any_null(identity) | F.col("_overlaps")
-        changes_so_far = F.sum(F.col("_changed").cast("int")).over(self._in_order)
-        return refuse(compared, broken, "null or repeated key", identity).select(
-            *spans.columns, changes_so_far.alias(VERSION_NUMBER)
-        )
+        number = F.sum(F.col("_changed").cast("int")).over(self._in_order)
+        if VERSION_NUMBER in spans.columns:
+            number += F.coalesce(F.first(VERSION_NUMBER).over(self._in_order) - 1, F.lit(0))
+        checked = refuse(compared, broken, "null or repeated key", identity)
+        return checked.withColumn(VERSION_NUMBER, number).drop("_changed", "_overlaps")
 
     def enforce_continuity(self, history: DataFrame, as_of: Period) -> DataFrame:
         """Refuse a history unless each key's versions follow one another right up to ``as_of``."""
-        due_end = F.coalesce(F.lead(self.start).over(self._in_order) - 1, F.lit(as_of))
+        due_end = F.coalesce(self._next_start - 1, F.lit(as_of))
         broken = (F.col(self.end) != F.col("_due_end")) | (F.col(self.start) > F.col(self.end))
         return refuse(
             history.withColumn("_due_end", due_end),
@@ -88,6 +101,10 @@ class History:
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self.start)
 
+    @property
+    def _next_start(self) -> Column:
+        return F.lead(self.start).over(self._in_order)
+
     def _as_spans(self, snapshots: DataFrame, period: Column) -> DataFrame:
         seen = [F.lit(1).alias(self.observed)] if self.observed else []
         return snapshots.select(

@@ -111,12 +111,6 @@ def years_of_span() -> Column:
     return F.explode(inclusive_range(F.col(HISTORY.start), F.col(HISTORY.end)))
 
 
-def states_in(years: DataFrame, year: int) -> DataFrame:
-    """The snapshot of one year without the film arrays."""
-    latest = state_spans(years, year).where(F.col(HISTORY.end) == year)
-    return latest.select(*ACTOR, *HISTORY.tracked)
-
-
 def history_as_of(years: DataFrame, as_of: int | None) -> DataFrame:
     """The whole history as it stands in year ``as_of``."""
     versions = HISTORY.collapse(state_spans(years, as_of))

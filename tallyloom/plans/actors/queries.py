@@ -6,7 +6,7 @@ Jobs write to a scratch warehouse, and their result is read back from the stored
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.history import VERSION_NUMBER
+from tallyloom.operators.history import IS_LATEST, VERSION_NUMBER
 from tallyloom.plans.actors import loads, model, reports
 from tallyloom.plans.actors.deliveries import merge_deliveries
 from tallyloom.plans.actors.forecast import forecast_ratings
@@ -44,15 +44,16 @@ def actor_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of class and activity as of the latest year, and list it by actor."""
     warehouse = Warehouse.scratch(spark)
     loads.backfill_history(warehouse, _credits(spark, data_dir))
-    return warehouse.open(ACTOR_HISTORY).read().orderBy(*ACTOR, HISTORY.start)
+    return warehouse.open(ACTOR_HISTORY).read().drop(IS_LATEST).orderBy(*ACTOR, HISTORY.start)
 
 
 def actor_history_incremental(spark: SparkSession, data_dir: str, year: int = 1971) -> DataFrame:
-    """Advance the stored history of the year before with one year's actor states."""
+    """Advance the stored history of the year before with one year's stored snapshot."""
     warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
     loads.backfill_history(warehouse, credits, year - 1)
-    loads.advance_history(warehouse, year, model.states_in(model.working_years(credits), year))
-    return warehouse.open(ACTOR_HISTORY).snapshot(year).drop(VERSION_NUMBER)
+    loads.backfill_snapshots(warehouse, credits, year, year)
+    loads.advance_history(warehouse, year)
+    return warehouse.open(ACTOR_HISTORY).snapshot(year).drop(VERSION_NUMBER, IS_LATEST)
 
 
 def actor_tables_resumable_run(spark: SparkSession, data_dir: str, year: int = 1977) -> DataFrame:

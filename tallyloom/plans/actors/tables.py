@@ -17,7 +17,8 @@ ACTORS = Table(
 ACTOR_HISTORY = Table(
     "actors_history_scd",
     "actor string, actorid string, quality_class string, is_active boolean,"
-    " start_film_year int, end_film_year int, current_year int, streak_identifier bigint",
+    " start_film_year int, end_film_year int, current_year int, streak_identifier bigint,"
+    " is_latest boolean",
     key=(*ACTOR, "current_year", "start_film_year"),
     domains={"quality_class": QUALITY_CLASSES.labels},
     partition_by="current_year",

@@ -16,6 +16,7 @@ from tallyloom.plans.users.tables import (
     DATE_LIST_SNAPSHOTS,
     DATE_LISTS,
 )
+from tallyloom.sources.scratch import Workspace
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -27,10 +28,12 @@ def backfill_date_lists(
     last_day: date | None = None,
 ) -> None:
     """Store the date-list snapshots of a range of days in one job, by default of all days."""
-    lists = model.browser_lists(events_through(events, last_day), devices)
-    warehouse.open(DATE_LIST_SNAPSHOTS).replace_partitions(
-        BROWSER_LISTS.backfill(lists, first_day, last_day), period_range(first_day, last_day)
-    )
+    with Workspace() as work:
+        lists = work.store(model.browser_lists(events_through(events, last_day), devices))
+        lists = BROWSER_LISTS.spread(lists, first_day, last_day)
+        warehouse.open(DATE_LIST_SNAPSHOTS).replace_partitions(
+            BROWSER_LISTS.backfill(lists, first_day, last_day), period_range(first_day, last_day)
+        )
 
 
 def load_date_lists(warehouse: Warehouse, events: DataFrame, devices: DataFrame, day: date) -> None:
@@ -88,4 +91,5 @@ def advance_browser_history(
     """Store one day's browser history, from the day before and that day's events alone."""
     table = warehouse.open(BROWSER_HISTORY)
     today = model.main_browsers(events_on(events, day), devices)
-    table.advance(day, lambda previous: MAIN_BROWSER_HISTORY.advance(previous, today, day))
+    step = partial(MAIN_BROWSER_HISTORY.advance, snapshot=today, period=day)
+    table.advance(day, step, keys_checked=True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.bits import WINDOW_DAYS
 from tallyloom.functions.periods import shift
+from tallyloom.operators.history import IS_LATEST
 from tallyloom.plans.events.model import day_span, events_after, events_through
 from tallyloom.plans.users import learning, loads, model, reports
 from tallyloom.plans.users.model import BROWSER_LISTS
@@ -86,8 +87,7 @@ def user_browser_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_day is not None:
         loads.backfill_browser_history(warehouse, events, devices, shift(last_day, -1))
         loads.advance_browser_history(warehouse, events, devices, last_day)
-    history = warehouse.open(BROWSER_HISTORY)
-    return history.read(history.partitions()[-1:]).drop("date")
+    return warehouse.open(BROWSER_HISTORY).latest_snapshot().drop("date", IS_LATEST)
 
 
 def user_bitmask_summed_weights(

@@ -25,7 +25,7 @@ ACTIVITY_MASKS = Table(
 BROWSER_HISTORY = Table(
     "user_browser_history",
     "user_id string, browser_type string, start_date date, end_date date, active_days int,"
-    " streak_identifier bigint, date date",
+    " streak_identifier bigint, is_latest boolean, date date",
     key=("user_id", "start_date", "date"),
     partition_by="date",
 )

@@ -6,7 +6,7 @@ from the table that the job keeps in a scratch warehouse.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.history import VERSION_NUMBER
+from tallyloom.operators.history import IS_LATEST, VERSION_NUMBER
 from tallyloom.sources.raw import read_raw
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import actors, albums, events, hosts, users
@@ -42,7 +42,7 @@ def stream_user_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_actor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor history, from credits that arrive out of year order."""
-    return _replayed(spark, data_dir, actors.ACTOR_HISTORY_JOB).drop(VERSION_NUMBER)
+    return _replayed(spark, data_dir, actors.ACTOR_HISTORY_JOB).drop(VERSION_NUMBER, IS_LATEST)
 
 
 def stream_album_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

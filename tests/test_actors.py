@@ -101,6 +101,18 @@ def test_advancing_equals_the_backfill_even_when_keys_vanish(spark, states):
     assert_same_rows(advanced, HISTORY.backfill(snapshots, "year"))
 
 
+def test_advancing_checks_its_keys_and_accepts_unmarked_versions(spark):
+    rows = [("Ann", "a1", "star", year % 2 == 0, year) for year in range(2000, 2004)]
+    snapshots = frame(spark, f"{STATE}, year int", rows)
+    earlier = HISTORY.backfill(snapshots.where("year < 2003"), "year")
+    last = snapshots.where("year = 2003")
+    unmarked = earlier.selectExpr("* EXCEPT (is_latest)", "CAST(NULL AS boolean) AS is_latest")
+    assert_same_rows(HISTORY.advance(unmarked, last, 2003), HISTORY.backfill(snapshots, "year"))
+    assert_refused(HISTORY.advance(earlier, last, 2001), "period already stored")
+    for broken in (last.union(last), last.replace("Ann", None)):
+        assert_refused(HISTORY.advance(earlier, broken, 2003), "null or repeated key")
+
+
 def test_a_stopped_run_resumes_without_loading_anything_twice(warehouse, credits, monkeypatch):
     advance = loads.advance_history
 

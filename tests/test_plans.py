@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import graph
+from tallyloom.operators import datelists, graph
 from tallyloom.operators.constraints import enforce_key
 from tallyloom.operators.joins import join_lookup
 from tallyloom.plans.actors.model import HISTORY, SNAPSHOTS
@@ -88,10 +88,24 @@ def test_a_step_filters_at_the_scan_and_shuffles_the_snapshot_once(spark, odd_di
     assert "EqualTo(year,1978)" in plan[-1] and "delivery_year" not in plan[-1]
 
 
-def test_advancing_and_checking_a_history_is_one_shuffle(spark):
-    history = frame(spark, ACTOR_HISTORY.columns, [("Ann", "a1", "star", True, 2000, 2000)])
-    advanced = HISTORY.advance(history, history, 2001).withColumn("current_year", F.lit(2001))
-    assert count(executed_plan(enforce_key(advanced, ACTOR_HISTORY.key)), "Exchange") == 1
+def test_advancing_a_history_is_one_shuffle_that_closed_versions_stay_out_of(spark):
+    rows = [("Ann", "a1", year, None, "star", year % 2 == 0) for year in range(1951, 2001)]
+    snapshots = frame(spark, ACTORS.columns, rows)
+    history = materialize(HISTORY.backfill(snapshots, "current_year"))
+    advanced = HISTORY.advance(history, snapshots.where("current_year = 1999"), 2001)
+    plan = executed_plan(advanced)
+    assert count(plan, "Exchange") == 1 and count(plan, "Sort ") == 1
+    assert plan.index("Union") < next(i for i, line in enumerate(plan) if "Window" in line)
+    assert re.search(r"DataFilters: \[[^]]*is_latest", plan[-1])
+    assert sorted(row.streak_identifier for row in advanced.collect()) == list(range(1, 52))
+
+
+def test_a_longer_backfill_of_the_same_lists_gets_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(datelists, "DATES_PER_TASK", 2)
+    layout = datelists.DateLists(keys=("key",))
+    lists = frame(spark, "key int, dates array<date>", [(1, [DAY]), (2, [DAY])])
+    spread = (layout.spread(lists, last=date(year, 1, 30)) for year in (2024, 2025))
+    assert [rows.rdd.getNumPartitions() for rows in spread] == [365, 731]
 
 
 def test_unfolded_snapshots_are_never_shuffled(spark, odd_dir):
