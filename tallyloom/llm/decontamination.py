@@ -24,12 +24,13 @@ from tallyloom.llm.columns import (
     text_of,
     words,
 )
+from tallyloom.llm.sieve import join_sparse, sift
 from tallyloom.llm.spans import covered, merge_spans, span
 from tallyloom.sources.scratch import materialize
 
 WINDOW = 13
 MIN_PERCENT = 5
-# The benchmark's fingerprints are broadcast up to this size, and shuffled beyond it.
+# The benchmark's fingerprints are broadcast up to this size, and only their sieve beyond it.
 BROADCAST_BYTES = 64 * 2**20
 
 # Any ASCII character but a letter or digit. A list of characters matches faster than ranges do.
@@ -71,7 +72,8 @@ def drop_contaminated(
     report = _report(docs, benchmark, window, min_percent, id_column, text_column)
     key = spare_name(docs, "doc")
     rejected = materialize(report.where("contaminated").select(F.col("doc").alias(key)))
-    return docs.join(rejected, text_key(id_column, text_column) == F.col(key), "left_anti")
+    keyed = docs.withColumn(key, text_key(id_column, text_column))
+    return join_sparse(keyed, rejected, key, "left_anti").drop(key)
 
 
 def _report(
@@ -83,14 +85,18 @@ def _report(
     text_column: str,
 ) -> DataFrame:
     index, guarantees = _index(benchmark, window)
+    is_small = _bytes_of(index, window) <= BROADCAST_BYTES
     texts = docs.select(text_key(id_column, text_column).alias("doc"), _words(text_column))
 
     def hits(guarantee: int) -> DataFrame:
         # Generated code builds a fingerprint's context only after the join has found it a partner.
         # A document's first fingerprint stays in any case, so that the document is reported.
+        prints = _fingerprints(texts, guarantee, window)
+        if not is_small:
+            prints = sift(prints, index, "hash", "passes").where("passes or is_first")
+            prints = prints.withColumn("context", F.when(F.col("passes"), F.col("context")))
         return (
-            _fingerprints(texts, guarantee, window)
-            .join(index, "hash", "left")
+            prints.join(F.broadcast(index) if is_small else index, "hash", "left")
             .where(F.col("needed").isNotNull() | F.col("is_first"))
             .select("doc", "n_words", "item_id", _extend().alias("span"))
         )
@@ -137,10 +143,14 @@ def _index(benchmark: DataFrame, window: int) -> tuple[DataFrame, Sequence[int]]
         .select("hash", "item_id", needed, F.col("context").alias("item"))
         .distinct()
     )
+    return index, guarantees
+
+
+def _bytes_of(index: DataFrame, window: int) -> int:
+    """A generous estimate of what the index takes in memory."""
     context = F.concat_ws("", "item.before", "item.onwards", F.col("item_id").cast("string"))
     row_bytes = F.octet_length(context) + 32 * window + 128
-    size = index.agg(F.sum(row_bytes)).first()[0] or 0
-    return (F.broadcast(index) if size <= BROADCAST_BYTES else index), guarantees
+    return index.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _words(text_column: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.columns import let, running_sums, spare_name, text_of
+from tallyloom.llm.sieve import join_sparse
 from tallyloom.llm.spans import redact
 from tallyloom.sources.scratch import Workspace, materialize
 from tallyloom.sources.warehouse import Table, Warehouse
@@ -173,7 +174,9 @@ class SecretLedger:
             .groupBy(F.col("blob").alias(blob))
             .agg(F.transform(current, named).alias(column))
         )
-        joined = versions.withColumn(blob, self._blob).drop(column).join(leaks, blob, "left")
+        addressed = versions.withColumn(blob, self._blob).drop(column)
+        # Most versions hold no secret, and those are not shuffled.
+        joined = join_sparse(addressed, leaks, blob, "left")
         return joined.withColumn(column, F.coalesce(column, F.array())).drop(blob)
 
 

@@ -63,3 +63,13 @@ def test_winnowing_and_join_are_one_generated_loop(spark):
     stages = re.findall(r"\*\((\d+)\) (?:BroadcastHashJoin|Generate)", plan)
     assert len(stages) == 2 and len(set(stages)) == 1
     assert "Python" not in plan
+
+
+def test_a_large_benchmark_is_sifted_before_the_shuffle(spark, monkeypatch, configure):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = " ".join(prose(1, 20))
+    plan = final_plan(find_contamination(documents(spark, [text]), benchmark(spark, [text])))
+    stages = re.findall(r"\*\((\d+)\) (?:BroadcastHashJoin|Generate)", plan)
+    assert len(stages) == 2 and len(set(stages)) == 1
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
