@@ -1,14 +1,16 @@
 """Linking deluxe, remastered and renamed reissues to their original album.
 
-Each album gets signatures from its artist, title and track lengths, and is compared only with the
-earliest holder of each. Single lengths find short albums and those whose tracks were moved. Runs of
-lengths stay telling even for an artist who has a third of all albums. So the cost is linear.
+Albums with equal track lengths share one track list. Every two lists of an artist meet once, where
+bit masks rule out most pairs that cannot overlap enough, and never one that can. The rest are
+compared exactly. The work grows with the square of an artist's lists, so it is dealt out in blocks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import array_total, inclusive_range
+from tallyloom.functions.arrays import array_total
 from tallyloom.functions.parsing import once, stripped
 from tallyloom.operators.graph import linked_components
 from tallyloom.operators.joins import join_lookup
@@ -26,9 +28,10 @@ _EDITION_NOTE = (
     rf"|(\s[-–—]|:)\s[^-–—:]*\b({_EDITION_WORDS})\b[^-–—:]*\z"
 )
 
-# Signatures are runs of so many neighbouring tracks, with their lengths rounded to this step.
-_RUN_TRACKS = [1, 2, 4]
-_STEP_MS = 4000
+# An artist's track lists are dealt to blocks of about this size, and every two blocks are joined.
+_BLOCK_LISTS = 2000
+# A mask has a bit for each step of track length, and wraps around after so many 64-bit words.
+_STEP_MS, _MASK_WORDS = 500, 8
 # Two timings of one recording differ by at most this, and unrelated tracks spread over about that.
 _TOLERANCE_MS = 2000
 _SPREAD_MS = 150_000
@@ -72,12 +75,13 @@ def match_reissues(albums: DataFrame) -> DataFrame:
             first_artist()["uri"].alias("artist_uri"),
             release_year().alias("year"),
             array_total(durations()).alias("album_length"),
-            F.coalesce(timed, F.array()).alias("lengths"),
+            F.sort_array(F.coalesce(timed, F.array())).alias("lengths"),
         )
     )
     credited = described.where(F.col("artist_uri").isNotNull())
     with Workspace() as work:
-        links = _links(work.store(_compared(_candidates(credited, work), credited)))
+        by_tracks = work.store(_links_by_tracks(credited, work))
+        links = by_tracks.union(_links_by_title(credited).join(by_tracks, "album_uri", "left_anti"))
         linked = linked_components(links, "album_uri", "predecessor").toDF("album_uri", "component")
 
     edition = F.struct("album_uri", "title", "year", "album_length")
@@ -108,78 +112,137 @@ def _title_words(name: Column | str) -> Column:
     return F.array_remove(F.split(plain, r"[\p{P}\p{Z}\s]+"), "")
 
 
-def _signatures(albums: DataFrame) -> DataFrame:
-    """A row per album and hash of its artist with its title, a word of that, or a run of tracks.
+def _links_by_title(albums: DataFrame) -> DataFrame:
+    """Each ``album_uri`` with the first of its title as ``predecessor``, if it may follow that."""
+    titled = albums.where(F.col("title").isNotNull()).withColumn("bare", F.size("lengths") == 0)
+    firsts = titled.groupBy("artist_uri", "title").agg(
+        earliest(F.struct("album_uri", "bare"), "noted").alias("first")
+    )
+    return (
+        join_lookup(titled, firsts, ["artist_uri", "title"])
+        .where(F.col("noted") | F.col("bare") | F.col("first.bare"))
+        .select("album_uri", F.col("first.album_uri").alias("predecessor"))
+        .where(F.col("album_uri") != F.col("predecessor"))
+    )
 
-    Lengths are rounded on two grids half a step apart, so two timings agree on at least one.
+
+def _links_by_tracks(albums: DataFrame, work: Workspace) -> DataFrame:
+    """Links from ``album_uri`` to an earlier ``predecessor`` that connect all matches by tracks.
+
+    Whatever matches an album matches all with the same track list and title, or with any title if
+    the tracks are evidence enough. So a link to the first of those stands for links to them all.
     """
-    album = ("album_uri", "year", "noted")
-    whole_title = F.concat("title", F.lit(" "))
-    words = F.array_compact(F.array_append(_title_words("album_name"), whole_title))
-    by_title = albums.withColumn("word", F.explode(words))
-    rounded = F.transform("lengths", lambda length: F.floor(length / _STEP_MS + F.col("grid")))
-    starts = inclusive_range(F.lit(1), F.size("rounded") - F.col("tracks") + 1)
-    by_tracks = (
-        albums.withColumn("grid", F.explode(F.lit([0.0, 0.5])))
-        .withColumn("rounded", rounded)
-        .withColumn("tracks", F.explode(F.lit(_RUN_TRACKS)))
-        .withColumn("start", F.explode(starts))
-    )
-    # A single length is sought among albums of similar size, or long ones would hold them all.
-    size_class = F.when(F.col("tracks") == 1, F.floor(F.log(4.0, F.size("rounded"))))
-    run = F.slice("rounded", F.col("start"), F.col("tracks"))
-    return by_title.select(*album, F.xxhash64("artist_uri", "word").alias("signature")).union(
-        by_tracks.select(*album, F.xxhash64("artist_uri", "grid", "tracks", size_class, run))
+    pairs = work.store(_compared(_candidates(_track_lists(albums, work))))
+    mirrored = pairs.where(F.col("lengths") != F.col("others")).withColumns(
+        {"lengths": F.col("others"), "others": F.col("lengths")}
     )
+    pairs = pairs.union(mirrored).withColumn("needs_title", F.col("lacking") > 0)
 
+    order = F.struct(F.col("year").isNull().alias("undated"), "year", "noted", "album_uri")
+    editions = albums.select("artist_uri", "lengths", "title", order.alias("own"))
+    firsts = (
+        editions.withColumn("needs_title", F.explode(F.lit([False, True])))
+        .withColumn("other_title", F.when(F.col("needs_title"), F.col("title")))
+        .groupBy("artist_uri", F.col("lengths").alias("others"), "needs_title", "other_title")
+        .agg(F.min("own").alias("other"))
+    )
+    pairs = join_lookup(pairs, editions, ["artist_uri", "lengths"])
+    pairs = join_lookup(pairs, firsts, ["artist_uri", "others", "needs_title"])
 
-def _candidates(albums: DataFrame, work: Workspace) -> DataFrame:
-    """Each ``album_uri`` with every ``predecessor`` that is the first to have a signature of it."""
-    signatures = _signatures(albums)
-    # Most signatures occur once, and counting them is far cheaper than moving their URIs.
-    repeated = signatures.groupBy("signature").count().where(F.col("count") > 1).drop("count")
-    shared = work.store(signatures.join(work.store(repeated), "signature", "left_semi"))
-    firsts = shared.groupBy("signature").agg(earliest("album_uri", "noted").alias("predecessor"))
+    longer_title = F.greatest(F.length("title"), F.length("other_title"))
+    likeness = F.greatest(1 - 2 * F.levenshtein("title", "other_title") / longer_title, F.lit(0))
     return (
-        join_lookup(shared, firsts, ["signature"])
-        .where(F.col("album_uri") != F.col("predecessor"))
-        .select("album_uri", "predecessor")
-        .distinct()
+        pairs.where(F.col("own.album_uri") != F.col("other.album_uri"))
+        .where(_TITLE_EVIDENCE * likeness >= F.col("lacking"))
+        .select(
+            F.greatest("own", "other")["album_uri"].alias("album_uri"),
+            F.least("own", "other")["album_uri"].alias("predecessor"),
+        )
     )
 
 
-def _compared(candidates: DataFrame, albums: DataFrame) -> DataFrame:
-    """The candidates that match ``by_tracks``, or else on their title alone."""
-    earlier = albums.select(
-        F.col("album_uri").alias("predecessor"), F.struct("title", "lengths").alias("earlier")
+def _track_lists(albums: DataFrame, work: Workspace) -> DataFrame:
+    """Each artist's distinct ``lengths``, with masks of the steps that they hold and reach."""
+    lists = albums.groupBy("artist_uri", "lengths").agg(F.count("*").alias("copies"))
+    artists = lists.groupBy("artist_uri").agg(
+        F.sum("copies").alias("n_albums"), F.ceil(F.count("*") / _BLOCK_LISTS).alias("n_blocks")
     )
-    pairs = candidates.join(albums, "album_uri")
-    pairs = join_lookup(pairs, albums.groupBy("artist_uri").count(), ["artist_uri"])
-    pairs = join_lookup(pairs, earlier, ["predecessor"])
-
-    title, earlier_title = F.col("title"), F.col("earlier.title")
-    longer_title = F.greatest(F.length(title), F.length(earlier_title))
-    likeness = F.greatest(1 - 2 * F.levenshtein(title, earlier_title) / longer_title, F.lit(0))
-    sizes = F.size("lengths"), F.size("earlier.lengths")
+    reach = math.ceil(_TOLERANCE_MS / _STEP_MS)
+    held = F.transform("lengths", lambda length: F.floor(length / _STEP_MS))
+    reached = F.flatten(F.transform("held", lambda step: F.sequence(step - reach, step + reach)))
+    return work.store(
+        join_lookup(lists.where(F.size("lengths") > 0), artists, ["artist_uri"])
+        .withColumns({"tracks": F.size("lengths"), "held": held})
+        .withColumn("reached", reached)
+        .withColumns(_mask("held") | _mask("reached"))
+        .drop("held", "reached")
+    )
+
+
+def _mask(steps: str) -> dict[str, Column]:
+    """The words of the bit mask of the column ``steps``, named after it and numbered."""
+
+    def word(number: int) -> Column:
+        def with_bit(bits: Column, step: Column) -> Column:
+            place = F.pmod(step, 64 * _MASK_WORDS).cast("int") - 64 * number
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+            return F.when(place.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
+
+        return F.aggregate(steps, F.lit(0).cast("bigint"), with_bit)
+
+    return {f"{steps}{number}": word(number) for number in range(_MASK_WORDS)}
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """Every two track lists of an artist that may overlap enough, as ``lengths`` and ``others``.
+
+    Each pair comes once. A list that several albums have is also paired with itself.
+    """
+    block, last = F.pmod(F.xxhash64("lengths"), F.col("n_blocks")), F.col("n_blocks") - 1
+    own = lists.withColumn("low", block).withColumn("high", F.explode(F.sequence(block, last)))
+    other = lists.withColumn("high", block).withColumn(
+        "low", F.explode(F.sequence(F.lit(0), block))
+    )
+    enough = _MIN_OVERLAP * F.greatest("own.tracks", "other.tracks")
+
+    def most_partners(one: str, another: str) -> Column:
+        """Each step that one list holds and another does not reach has a track with no partner."""
+        unreached = (
+            F.col(f"{one}.held{word}").bitwiseAND(F.bitwise_not(f"{another}.reached{word}"))
+            for word in range(_MASK_WORDS)
+        )
+        return F.col(f"{one}.tracks") - sum(map(F.bit_count, unreached))
+
+    lengths, others = F.col("own.lengths"), F.col("other.lengths")
+    is_shared_list = (lengths == others) & (F.col("own.copies") > 1)
+    return (
+        # A broadcast would leave all blocks to the few tasks that read the lists.
+        own.alias("own")
+        .join(other.alias("other").hint("merge"), ["artist_uri", "low", "high"])
+        .where(F.least("own.tracks", "other.tracks") >= enough)
+        .where(most_partners("own", "other") >= enough)
+        .where(most_partners("other", "own") >= enough)
+        .where((F.col("low") < F.col("high")) | (lengths < others) | is_shared_list)
+        .select("artist_uri", "own.n_albums", lengths, others.alias("others"))
+    )
+
+
+def _compared(candidates: DataFrame) -> DataFrame:
+    """The candidates that match, provided that titles give the evidence still ``lacking``."""
+    sizes = F.size("lengths"), F.size("others")
     fewer, more = F.least(*sizes), F.greatest(*sizes)
     partners = F.struct(
-        _partner_evidence(F.col("lengths"), F.col("earlier.lengths")).alias("own"),
-        _partner_evidence(F.col("earlier.lengths"), F.col("lengths")).alias("earlier"),
+        _partner_evidence(F.col("lengths"), F.col("others")).alias("own"),
+        _partner_evidence(F.col("others"), F.col("lengths")).alias("other"),
     )
-    shared = F.least(F.size("partners.own"), F.size("partners.earlier"))
-    evidence = (
-        F.least(array_total("partners.own", "double"), array_total("partners.earlier", "double"))
-        - _MISSING_TRACK * (fewer - shared)
-        + _TITLE_EVIDENCE * likeness
-    )
-    by_tracks = (shared >= _MIN_OVERLAP * more) & (evidence >= _NEEDED + F.log("count"))
-    by_title = (title == earlier_title) & (F.col("noted") | (fewer == 0))
-    may_overlap = (fewer > 0) & (fewer >= _MIN_OVERLAP * more)
+    shared = F.least(F.size("partners.own"), F.size("partners.other"))
+    totals = array_total("partners.own", "double"), array_total("partners.other", "double")
+    evidence = F.least(*totals) - _MISSING_TRACK * (fewer - shared)
     return (
-        pairs.withColumn("partners", once(F.when(may_overlap, partners)))
-        .withColumn("by_tracks", may_overlap & by_tracks)
-        .where(F.col("by_tracks") | by_title)
-        .select("album_uri", "predecessor", "by_tracks")
+        candidates.withColumn("partners", once(partners))
+        .withColumn("lacking", _NEEDED + F.log("n_albums") - evidence)
+        .where((shared >= _MIN_OVERLAP * more) & (F.col("lacking") <= _TITLE_EVIDENCE))
+        .select("artist_uri", "lengths", "others", "lacking")
     )
 
 
@@ -194,13 +257,3 @@ def _partner_evidence(lengths: Column, others: Column) -> Column:
         return F.when(gap <= _TOLERANCE_MS, -F.log(chance) - 1)
 
     return F.array_compact(F.transform(lengths, evidence))
-
-
-def _links(matches: DataFrame) -> DataFrame:
-    """All matches by tracks, and one by title for each album without an earlier match by tracks."""
-    by_title = (
-        matches.groupBy("album_uri")
-        .agg(F.min("predecessor").alias("predecessor"), F.bool_or("by_tracks").alias("by_tracks"))
-        .where(~F.col("by_tracks"))
-    )
-    return matches.where("by_tracks").union(by_title)

@@ -1,7 +1,10 @@
 """Reissues are linked to their original, and look-alikes are not."""
 
+import math
 from random import Random
 
+import duckdb
+import numpy as np
 import pytest
 
 from tallyloom.plans.albums.reissues import base_title, match_reissues
@@ -97,3 +100,69 @@ def test_precision_and_recall_on_planted_reissues_of_2_to_20_tracks(spark):
     found = {(uri, first) for uri, first in originals(spark, rows).items() if uri != first}
     assert len(found & planted) >= 0.98 * len(found)
     assert len(found & planted) >= 0.95 * len(planted)
+
+
+def prolific_artist(count):
+    """Title and track lengths of ``count`` albums and of some reissues, the earliest first."""
+    random = Random(3)
+
+    def title():
+        return "".join(random.choices("aeioubdgklmnprst", k=10))
+
+    albums = [(title(), lengths(random, random.randint(1, 12))) for _ in range(count)]
+    for _ in range(count // 4):
+        name, tracks = random.choice(albums[-count // 4 :])
+        noise, unit = random.choice([0, 0, 50, 900, 2000]), random.choice([1, 1, 1000])
+        again = [(ms + random.randint(-noise, noise)) // unit * unit for ms in tracks]
+        again += lengths(random, random.choice([0, 0, 1, 4]))
+        random.shuffle(again)
+        albums.append((random.choice([name, f"{name}s", title()]), list(dict.fromkeys(again))))
+    return albums
+
+
+def originals_by_brute_force(albums):
+    """The position of each album's original, from comparing it with every earlier album."""
+
+    def partners(tracks, others):
+        gaps = [(ms, min(abs(ms - other) for other in others)) for ms in tracks]
+        widths = [2 * gap + (20 if ms % 1000 else 1000) for ms, gap in gaps if gap <= 2000]
+        return [-math.log(-math.expm1(-len(others) * width / 150_000)) - 1 for width in widths]
+
+    sizes = np.array([len(tracks) for _, tracks in albums])
+    every_track = np.concatenate([tracks for _, tracks in albums])
+    first = np.arange(len(albums))
+    holder = np.repeat(first, sizes)
+    for later, (name, tracks) in enumerate(albums):
+        near = (abs(every_track - np.array(tracks)[:, None]) <= 2000).any(axis=0)
+        enough = 0.6 * np.maximum(sizes, len(tracks))
+        for earlier in np.flatnonzero((np.bincount(holder, near) >= enough)[:later]):
+            other_name, others = albums[earlier]
+            own, other = partners(tracks, others), partners(others, tracks)
+            shared = min(len(own), len(other))
+            evidence = min(sum(own), sum(other)) - 2 * (min(len(tracks), len(others)) - shared)
+            (edits,) = duckdb.execute("select levenshtein(?, ?)", [name, other_name]).fetchone()
+            evidence += 8 * max(1 - 2 * edits / max(len(name), len(other_name)), 0)
+            if shared >= enough[earlier] and evidence >= 6 + math.log(len(albums)):
+                low, high = sorted(first[[earlier, later]])
+                first[first == high] = low
+    return first.tolist()
+
+
+def test_an_artist_with_thousands_of_albums_matches_as_by_brute_force(spark):
+    albums = prolific_artist(2400)
+    rows = [
+        album(f"{number:04}", name, str(1960 + number // 50), [RAE], tracks)
+        for number, (name, tracks) in enumerate(albums)
+    ]
+    found = {int(uri): int(first) for uri, first in originals(spark, rows).items()}
+    assert found == dict(enumerate(originals_by_brute_force(albums)))
+
+
+def test_an_older_album_with_the_same_rounded_lengths_hides_no_original(spark):
+    rows = [
+        album("older", "Unrelated", "1970", [RAE], [200_010, 240_010, 300_010]),
+        album("original", "Debut", "1990", [RAE], [201_900, 241_900, 301_900]),
+        album("renamed", "Early Days", "2000", [RAE], [301_910, 201_910, 241_910]),
+    ]
+    expected = {"older": "older", "original": "original", "renamed": "original"}
+    assert originals(spark, rows) == expected
