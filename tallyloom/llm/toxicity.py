@@ -59,7 +59,6 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_examples: int = 100_000,
-    max_new_terms: int = 20_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Lexicon:
@@ -99,7 +98,7 @@ def learn_lexicon(
             for chosen in ("not is_repeated", "is_repeated")
         )
         examples = single.union(repeated.distinct())
-        estimates = _candidates(examples, n_toxic / n_examples, max_new_terms)
+        estimates = _candidates(examples, n_toxic / n_examples)
         known = Matcher(list(start.weights))
         estimates = {term: value for term, value in estimates.items() if not known.strengths(term)}
         estimates = {**start.weights, **estimates}
@@ -109,8 +108,8 @@ def learn_lexicon(
     return Lexicon(learned, start.exceptions, bias)
 
 
-def _candidates(examples: DataFrame, base_rate: float, limit: int) -> dict[str, float]:
-    """The terms that lean most clearly towards toxic texts, with their smoothed log odds ratio."""
+def _candidates(examples: DataFrame, base_rate: float) -> dict[str, float]:
+    """All terms that lean clearly towards toxic texts, with their smoothed log odds ratio."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,17 +135,17 @@ def _candidates(examples: DataFrame, base_rate: float, limit: int) -> dict[str,
         .groupBy("word")
         .agg(F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic"))
     )
-    return dict(
+    candidates = (
         _terms(words)
         .where((n_toxic > 1) & (2 * n_toxic >= n * (1 + base_rate)) & (leaning >= _SIGNIFICANCE))
         # Of stems that begin the very same words, the longest is the least likely to match others.
         .groupBy("first_word", n, n_toxic)
         .agg(F.max_by("term", F.length("term")).alias("term"))
-        .orderBy(leaning.desc(), "term")
-        .limit(limit)
-        .select("term", F.log(odds * clean_rate / base_rate))
+        .select(-leaning, "term", F.log(odds * clean_rate / base_rate))
         .collect()
     )
+    # A fixed order numbers the terms alike under any partitioning.
+    return {term: estimate for _, term, estimate in sorted(candidates)}
 
 
 def _terms(words: DataFrame) -> DataFrame:

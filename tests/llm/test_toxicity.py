@@ -85,6 +85,18 @@ def test_a_stem_is_learned_from_rare_forms_and_matches_new_ones(spark):
     assert rows_of(drop_toxic(unseen, lexicon).select("doc_id")) == [(1,), (2,)]
 
 
+def test_the_weakest_of_very_many_significant_terms_is_learned(spark):
+    filler = " ".join(prose(1, 30))
+    texts = [" ".join(prose(2, 25_000)) + f" {word}" for word in prose(3, 3)]
+    texts += [f"{filler} grux {word}" for word in prose(4, 2)]
+    texts += [f"{filler} {word}" for word in prose(5, 45)]
+    labels = frame(spark, SCHEMAS["labels"], [(n, 1, int(n < 5)) for n in range(len(texts))])
+    docs = documents(spark, texts)
+    lexicon = learn_lexicon(docs, labels, Lexicon({}))
+    assert lexicon.weights.get("grux", 0) > 0
+    assert rows_of(drop_toxic(docs, lexicon).select("doc_id")) == [(n,) for n in range(5, 50)]
+
+
 def test_held_out_labels_change_no_score(spark, corpus):
     texts, marks = zip(*labelled_texts(300), strict=True)
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(300)]
